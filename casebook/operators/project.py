@@ -99,7 +99,7 @@ def filter_dates(df: DataFrame, left: str, op: str, right, fmt: str | None = Non
     """
     def parse(c):
         if fmt:
-            return F.try_to_date(c.cast("string"), F.lit(fmt))
+            return F.try_to_date(c.cast("string"), fmt)
         return c
     lhs = parse(F.col(left))
     rhs = parse(F.col(right)) if right in df.columns else F.lit(right).cast("date")
@@ -117,7 +117,7 @@ def coerce_with_defaults(df: DataFrame, spec: Mapping[str, tuple[str, object]],
     for c, (dtype, default) in spec.items():
         raw = F.nullif(F.trim(F.col(c).cast("string")), F.lit(""))
         if dtype == "date":
-            val = F.coalesce(F.try_to_date(raw, F.lit("yyyy-MM-dd")), F.try_to_date(raw, F.lit("M/d/yyyy")))
+            val = F.coalesce(F.try_to_date(raw, "yyyy-MM-dd"), F.try_to_date(raw, "M/d/yyyy"))
             if min_year is not None:
                 val = F.when(F.year(val) >= min_year, val)
         else:
