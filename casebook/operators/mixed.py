@@ -74,6 +74,9 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
     spark = df.sparkSession
     checkpoint_dir(spark)
     by = list(by)
+    if not by:
+        df = df.withColumn("_key", F.lit(0))
+        by = ["_key"]
     xs = ["_x0"] + [f"_x{i + 1}" for i in range(len(features))]
     p = len(xs)
     base = df.select(*by, F.col(group).alias("_g"), F.col(label).cast("double").alias("_y"),
@@ -88,9 +91,9 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
         return F.broadcast(spark.createDataFrame(data, cols))
 
     def attach(frame, small):
-        return frame.join(small, by, "inner") if by else frame.crossJoin(small)
+        return frame.join(small, by, "inner")
 
-    keys = [tuple(r) for r in rows.select(*by).distinct().collect()] if by else [()]
+    keys = [tuple(r) for r in rows.select(*by).distinct().collect()]
     beta = {k: np.zeros(p) for k in keys}
     var = {k: init_variance for k in keys}
     u = None
@@ -125,7 +128,7 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
                F.sum(F.log1p(F.col("var") * F.col("W"))).alias("logdet"),
                F.count(F.lit(1)).alias("groups"), F.sum("nobs").alias("nobs")]
         gl += [F.max(F.abs(F.col(f"a{k}"))).alias(f"used{k}") for k in range(p)]
-        tot = g.groupBy(*by).agg(*gl).collect() if by else g.agg(*gl).collect()
+        tot = g.groupBy(*by).agg(*gl).collect()
         delta = 0.0
         new_beta = {}
         for row in tot:
@@ -175,6 +178,9 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
             c = s["cov"][j, j]
             out.append((*k, names[i], float(beta[k][i]), math.sqrt(c) if c > 0 else None, float(s["var"]),
                         float(s["loglik"]), int(s["nobs"]), int(s["groups"]), it))
+    if by == ["_key"]:
+        out = [row[1:] for row in out]
+        by = []
     schema_by = [f"{b} {dict(rows.dtypes)[b]}" for b in by]
     schema = ", ".join(schema_by + ["term string", "estimate double", "std_error double", "variance double",
                                     "loglik double", "n_obs bigint", "n_groups bigint", "iterations int"])
