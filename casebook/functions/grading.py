@@ -97,3 +97,18 @@ def rank_status(rank) -> Column:
     rank = _c(rank)
     return (F.when(rank == 3, F.lit(ERROR)).when(rank == 2, F.lit(WARNING))
             .when(rank == 1, F.lit(PASS)))
+
+
+def sql_pct_change(current: str, prior: str) -> str:
+    """SQL text of :func:`pct_change` in exact integer arithmetic (for reference queries)."""
+    d = f"({current} - {prior})"
+    return (f"CASE WHEN {prior} > 0 THEN sign({d}) * ((abs({d}) * 20000 + {prior}) // (2 * {prior})) / 100.0 END")
+
+
+def sql_grade(pct: str, threshold: float = DEFAULT_THRESHOLD) -> tuple[str, str]:
+    """SQL text of :func:`grade`: (status, severity) expressions."""
+    status = (f"CASE WHEN {pct} IS NULL THEN 'PASS' WHEN abs({pct}) > {threshold} THEN 'ERROR' "
+              f"WHEN abs({pct}) <= {PASS_LIMIT} THEN 'PASS' WHEN abs({pct}) <= {WARNING_LIMIT} THEN 'WARNING' "
+              f"ELSE 'ERROR' END")
+    severity = (f"CASE {status} WHEN 'PASS' THEN 'LOW' WHEN 'WARNING' THEN 'MEDIUM' ELSE 'HIGH' END")
+    return status, severity

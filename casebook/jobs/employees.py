@@ -127,3 +127,37 @@ def churn_model_path(spark: SparkSession, data_dir: str) -> str:
         parts.append(f"{st.st_size}:{int(st.st_mtime)}")
     key = hashlib.sha1("|".join(parts + [repr(sorted(CH.BOOSTED_SETTINGS.items()))]).encode()).hexdigest()[:16]
     return os.path.join(output_root(spark), "models", f"churn_boosted_trees_{key}")
+
+
+# --- reference SQL (DuckDB, tables as views) used to test the jobs above ---------------------
+
+SALARY_LEFT_CROSSTAB_SQL = """
+SELECT lower(trim(salary)) AS salary, count(*) FILTER (WHERE "left" = 0)::BIGINT AS left_0,
+       count(*) FILTER (WHERE "left" = 1)::BIGINT AS left_1
+FROM employees GROUP BY 1
+"""
+
+CHURN_RATE_BY_DIMENSION_SQL = """
+WITH d AS (
+  SELECT 'salary' AS dimension, lower(trim(salary)) AS value, "left" FROM employees
+  UNION ALL SELECT 'number_project', number_project::VARCHAR, "left" FROM employees
+  UNION ALL SELECT 'time_spend_company', time_spend_company::VARCHAR, "left" FROM employees)
+SELECT dimension, value, count(*)::BIGINT AS employees, avg(CASE WHEN "left" = 1 THEN 1.0 ELSE 0.0 END) AS rate
+FROM d WHERE "left" IS NOT NULL GROUP BY 1, 2
+"""
+
+MEAN_IMPUTE_SQL = """
+SELECT empid,
+  coalesce(satisfaction_level, avg(satisfaction_level) OVER ())::DOUBLE AS satisfaction_level,
+  coalesce(last_evaluation, avg(last_evaluation) OVER ())::DOUBLE AS last_evaluation,
+  coalesce(average_montly_hours, avg(average_montly_hours) OVER ())::DOUBLE AS average_montly_hours
+FROM employees
+"""
+
+SATISFACTION_HISTOGRAM_SQL = """
+WITH e AS (SELECT "left", least(floor(satisfaction_level * 10), 9)::INTEGER AS bin FROM employees
+           WHERE satisfaction_level IS NOT NULL AND "left" IS NOT NULL),
+g AS (SELECT DISTINCT "left", unnest(range(0, 10))::INTEGER AS bin FROM e)
+SELECT g."left", g.bin, g.bin * 0.1::DOUBLE AS lower, (g.bin + 1) * 0.1::DOUBLE AS upper, count(e.bin)::BIGINT AS count
+FROM g LEFT JOIN e ON e."left" = g."left" AND e.bin = g.bin GROUP BY 1, 2
+"""

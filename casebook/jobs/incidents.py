@@ -34,3 +34,25 @@ def police_engagement_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role counts and ratios per staff and police-involved incident."""
     return S.engagement_score(_incidents(spark, data_dir)).select(
         "staff", "scm_incident_number", "involved", "witness", "not_involved", "ratio_witness", "ratio_not_involved")
+
+
+# --- reference SQL (DuckDB, tables as views) used to test the jobs above ---------------------
+
+INCIDENT_PEER_SCORE_SQL = """
+WITH r AS (SELECT scm_incident_number, staff,
+  CASE upper(trim(int_level)) WHEN 'L0 NONE' THEN 0 WHEN 'L1 VERBAL' THEN 1 WHEN 'L2 ESCORT' THEN 2
+    WHEN 'L3 HOLD' THEN 3 WHEN 'L4 SECLUSION' THEN 4 WHEN 'L5 RESTRAINT' THEN 5 WHEN 'L6 MECHANICAL' THEN 6 END AS lvl
+  FROM incidents),
+m AS (SELECT scm_incident_number, staff, max(lvl) AS lvl FROM r
+      WHERE lvl IS NOT NULL AND staff IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT scm_incident_number, sum(lvl) AS s, count(*) AS n FROM m GROUP BY 1)
+SELECT m.scm_incident_number, m.staff, m.lvl::INTEGER AS lvl, (m.lvl - (t.s - m.lvl) / (t.n - 1))::DOUBLE AS score
+FROM m JOIN t USING (scm_incident_number) WHERE t.n >= 2
+"""
+
+POLICE_ENGAGEMENT_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM incidents WHERE scm_incident_number LIKE '%/P%' AND staff IS NOT NULL)
+SELECT staff, scm_incident_number, coalesce(sum(actual_involved_flag), 0)::BIGINT AS involved,
+  coalesce(sum(witness_flag), 0)::BIGINT AS witness, coalesce(sum(not_involved_flag), 0)::BIGINT AS not_involved
+FROM d GROUP BY 1, 2
+"""

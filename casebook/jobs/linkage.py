@@ -165,3 +165,37 @@ def match_extract_outbound(spark: SparkSession, data_dir: str, fy: int | None =
     write_fixed_width(extract, L.extract_record_fields(extract), os.path.join(root, stamp_name("outbound", period)))
     roster.write.mode("errorifexists").parquet(os.path.join(root, stamp_name("roster", period)))
     return extract
+
+
+# --- reference SQL (DuckDB, tables as views) used to test the jobs above ---------------------
+
+FIRST_EXIT_PER_ENTRY_SQL = """
+SELECT id_episode, id_pp_person, dt_enter_care, dt_exit_care FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_pp_person, dt_enter_care
+                               ORDER BY dt_exit_care ASC NULLS LAST, id_episode) AS rn
+  FROM episodes) WHERE rn = 1
+"""
+
+OPEN_IN_PERIOD_FILTER_SQL = """
+SELECT id_episode, id_pp_person, dt_enter_care, dt_exit_care FROM episodes
+WHERE dt_enter_care <= DATE '2024-11-30'
+  AND (dt_enter_care >= DATE '2024-09-01' OR dt_exit_care IS NULL OR dt_exit_care >= DATE '2024-09-01')
+"""
+
+COUNTY_REGION_ENRICH_SQL = """
+WITH r AS (SELECT upper(trim(cnty_name)) AS county, min(region) AS region FROM county_regions GROUP BY 1)
+SELECT e.id_episode, upper(trim(e.cd_legal_cnty)) AS county, r.region
+FROM episodes e LEFT JOIN r ON r.county = upper(trim(e.cd_legal_cnty))
+"""
+
+FISCAL_CALENDAR_SQL = """
+WITH f AS (SELECT id_episode, dt_enter_care AS d,
+  (year(dt_enter_care) + CASE WHEN month(dt_enter_care) >= 9 THEN 1 ELSE 0 END)::INTEGER AS fiscal_year,
+  ((month(dt_enter_care) + 3) % 12 // 3 + 1)::INTEGER AS fiscal_quarter
+  FROM episodes WHERE dt_enter_care IS NOT NULL)
+SELECT id_episode, fiscal_year, fiscal_quarter, make_date(fiscal_year - 1, 9, 1) AS fy_start,
+  make_date(fiscal_year, 8, 31) AS fy_end,
+  (make_date(fiscal_year - 1, 9, 1) + to_months(3 * (fiscal_quarter - 1)))::DATE AS q_start,
+  last_day((make_date(fiscal_year - 1, 9, 1) + to_months(3 * (fiscal_quarter - 1) + 2))::DATE) AS q_end
+FROM f
+"""

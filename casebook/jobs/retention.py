@@ -90,3 +90,23 @@ def stuck_findings_reset(spark: SparkSession, data_dir: str, hours: int = 24) ->
 def findings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger entries, records, oldest, newest and mean retries by status and category."""
     return R.summarize_findings(findings_ledger_merge(spark, data_dir))
+
+
+# --- reference SQL (DuckDB, tables as views) used to test the jobs above ---------------------
+
+RETENTION_AUDIT_SQL = """
+WITH ids AS (SELECT DISTINCT upper(trim(category)) AS category, id_value FROM purge_list
+             WHERE dt_mrs_process IS NOT NULL),
+cats AS (SELECT * FROM (VALUES ('CASE'), ('PERSON'), ('STAGE')) AS c(category)),
+tabs AS (SELECT * FROM (VALUES ('care_snapshots'), ('care_archive')) AS t(table_name)),
+rows AS (SELECT 'care_snapshots' AS table_name, id_case, id_pp_person, id_stage FROM care_snapshots
+         WHERE ind_purged IS NULL OR ind_purged <> 1
+         UNION ALL SELECT 'care_archive', id_case, id_pp_person, id_stage FROM care_archive
+         WHERE ind_purged IS NULL OR ind_purged <> 1),
+keys AS (SELECT DISTINCT table_name, 'CASE' AS category, id_case AS id_value FROM rows
+         UNION SELECT DISTINCT table_name, 'PERSON', id_pp_person FROM rows
+         UNION SELECT DISTINCT table_name, 'STAGE', id_stage FROM rows),
+hits AS (SELECT k.table_name, k.category, count(*) AS n FROM keys k JOIN ids i USING (category, id_value) GROUP BY 1, 2)
+SELECT c.category, t.table_name, coalesce(h.n, 0)::BIGINT AS violations
+FROM cats c CROSS JOIN tabs t LEFT JOIN hits h ON h.category = c.category AND h.table_name = t.table_name
+"""

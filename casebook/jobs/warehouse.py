@@ -215,3 +215,120 @@ def validation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One HTML report per recipient and run date, from a full validation run."""
     results, _ = _run(spark, data_dir)
     return build_reports(results)
+
+
+# --- reference SQL (DuckDB, tables as views) used to test the jobs above ---------------------
+
+def _graded_sql(counts_cte: str, lo: str, hi: str) -> str:
+    from casebook.functions.grading import sql_grade, sql_pct_change
+    status, severity = sql_grade("pct_change")
+    return f"""
+WITH b AS (SELECT {lo} AS lo, {hi} AS hi),
+g AS (SELECT unnest(range(lo, hi + 1)) AS time_load FROM b),
+c AS ({counts_cte}),
+x AS (SELECT g.time_load, coalesce(c.n, 0)::BIGINT AS count_value FROM g LEFT JOIN c ON c.t = g.time_load),
+y AS (SELECT x.time_load, x.count_value, p.count_value AS prior_count
+      FROM x LEFT JOIN x AS p ON p.time_load = x.time_load - 1),
+z AS (SELECT *, ({sql_pct_change('count_value', 'prior_count')})::DOUBLE AS pct_change FROM y)
+SELECT time_load, count_value, prior_count, pct_change, {status} AS status, {severity} AS severity FROM z
+"""
+
+
+ROW_COUNT_CHECK_SQL = _graded_sql(
+    "SELECT id_time_load AS t, count(*) AS n FROM care_snapshots GROUP BY 1",
+    "(SELECT min(id_time_load) FROM care_snapshots)", "(SELECT max(id_time_load) FROM care_snapshots)")
+
+DISTINCT_COUNT_CHECK_SQL = _graded_sql(
+    "SELECT id_time_load AS t, count(DISTINCT id_pp_person) AS n FROM care_snapshots GROUP BY 1",
+    "(SELECT min(id_time_load) FROM care_snapshots)", "(SELECT max(id_time_load) FROM care_snapshots)")
+
+GROUPED_ROW_COUNT_CHECK_SQL = """
+WITH b AS (SELECT min(id_time_load) AS lo, max(id_time_load) AS hi FROM care_snapshots),
+c AS (SELECT id_time_load AS t, cd_svc_type AS g, count(*) AS n FROM care_snapshots GROUP BY 1, 2),
+grid AS (SELECT DISTINCT c.g, unnest(range(b.lo, b.hi + 1)) AS time_load FROM c, b),
+x AS (SELECT grid.time_load, grid.g, coalesce(c.n, 0)::BIGINT AS count_value
+      FROM grid LEFT JOIN c ON c.t = grid.time_load AND c.g IS NOT DISTINCT FROM grid.g),
+y AS (SELECT x.*, p.count_value AS prior_count FROM x LEFT JOIN x AS p
+      ON p.time_load = x.time_load - 1 AND p.g IS NOT DISTINCT FROM x.g),
+z AS (SELECT *, (CASE WHEN prior_count > 0 THEN sign(count_value - prior_count)
+      * ((abs(count_value - prior_count) * 20000 + prior_count) // (2 * prior_count)) / 100.0 END)::DOUBLE AS pct_change FROM y)
+SELECT time_load, g AS group_by_value, count_value, prior_count, pct_change,
+  CASE WHEN pct_change IS NULL OR abs(pct_change) <= 5 THEN 'PASS' WHEN abs(pct_change) <= 10 THEN 'WARNING' ELSE 'ERROR' END AS status,
+  CASE WHEN pct_change IS NULL OR abs(pct_change) <= 5 THEN 'LOW' WHEN abs(pct_change) <= 10 THEN 'MEDIUM' ELSE 'HIGH' END AS severity
+FROM z
+"""
+
+TABLE_COUNT_COMPARE_SQL = """
+WITH g AS (SELECT unnest(range(217, 313)) AS time_load),
+a AS (SELECT id_time_load AS t, count(*) AS n FROM care_snapshots GROUP BY 1),
+b AS (SELECT id_time_load AS t, count(*) AS n FROM care_archive GROUP BY 1)
+SELECT g.time_load, coalesce(a.n, 0)::BIGINT AS count_value, coalesce(b.n, 0)::BIGINT AS compare_count,
+  CASE WHEN coalesce(a.n, 0) = coalesce(b.n, 0) THEN 'MATCH' ELSE 'NO_MATCH' END AS match_status,
+  CASE WHEN coalesce(a.n, 0) = coalesce(b.n, 0) THEN 'PASS' ELSE 'ERROR' END AS status
+FROM g LEFT JOIN a ON a.t = g.time_load LEFT JOIN b ON b.t = g.time_load
+"""
+
+ARCHIVE_COUNT_COMPARE_SQL = """
+WITH g AS (SELECT unnest(range(217, 313)) AS time_load),
+a AS (SELECT id_time_load AS t, count(*) AS n FROM care_snapshots GROUP BY 1),
+b AS (SELECT id_time_load AS t, count(*) AS n FROM care_archive GROUP BY 1),
+x AS (SELECT g.time_load, coalesce(a.n, 0)::BIGINT AS count_value, coalesce(b.n, 0)::BIGINT AS compare_count
+      FROM g LEFT JOIN a ON a.t = g.time_load LEFT JOIN b ON b.t = g.time_load),
+y AS (SELECT *, CASE WHEN count_value = compare_count AND count_value > 0 THEN 'PASS'
+                     WHEN count_value = 0 THEN 'ERROR'
+                     WHEN time_load = 312 OR time_load % 12 = 0 THEN 'WARNING' END AS status FROM x)
+SELECT time_load, count_value, compare_count, status,
+  CASE status WHEN 'PASS' THEN 'LOW' WHEN 'WARNING' THEN 'MEDIUM' ELSE 'HIGH' END AS severity
+FROM y WHERE status IS NOT NULL
+"""
+
+ASSERTION_CHECK_SQL = """
+WITH g AS (SELECT unnest(range(217, 313)) AS time_load),
+c AS (SELECT id_time_load AS t, count(*) AS n FROM care_snapshots
+      WHERE dt_exit IS NOT NULL AND dt_exit < dt_entry GROUP BY 1)
+SELECT g.time_load, coalesce(c.n, 0)::BIGINT AS count_value,
+  CASE WHEN coalesce(c.n, 0) = 0 THEN 'PASS' ELSE 'ERROR' END AS status,
+  CASE WHEN coalesce(c.n, 0) = 0 THEN 'LOW' ELSE 'HIGH' END AS severity
+FROM g LEFT JOIN c ON c.t = g.time_load
+"""
+
+CURRENT_LOAD_PRESENCE_SQL = """
+SELECT 'care_snapshots' AS table_name, count(*)::BIGINT AS count_value,
+  CASE WHEN count(*) > 0 THEN 'PASS' ELSE 'ERROR' END AS status FROM care_snapshots WHERE id_time_load = 312
+UNION ALL
+SELECT 'care_archive', count(*)::BIGINT, CASE WHEN count(*) > 0 THEN 'PASS' ELSE 'ERROR' END
+FROM care_archive WHERE id_time_load = 312
+"""
+
+VOLUME_CONSISTENCY_CHECK_SQL = """
+WITH s AS (SELECT 'care_snapshots' AS table_name, id_time_load AS t FROM care_snapshots
+           UNION ALL SELECT 'care_archive', id_time_load FROM care_archive),
+n AS (SELECT table_name, count(*) FILTER (WHERE t = 310) AS n1, count(*) FILTER (WHERE t = 311) AS n2,
+             count(*) FILTER (WHERE t = 312) AS n3 FROM s GROUP BY 1)
+SELECT table_name, CASE WHEN 10 * abs(n2 - n1) <= n1 AND 10 * abs(n3 - n2) <= n2 THEN 'PASS' ELSE 'ERROR' END AS status
+FROM n
+"""
+
+LOAD_HISTORY_COMPARE_SQL = """
+WITH f AS (SELECT id_time_load AS t, count(*) AS n FROM care_snapshots WHERE id_time_load >= 217 GROUP BY 1),
+s AS (SELECT id_time_load AS t, count(*) AS n FROM care_archive WHERE id_time_load >= 217 GROUP BY 1),
+bad AS (SELECT f.t AS time_load, f.n::BIGINT AS count_value, s.n::BIGINT AS compare_count, 'ERROR' AS status
+        FROM f LEFT JOIN s ON s.t = f.t WHERE s.n IS NULL OR s.n <> f.n)
+SELECT * FROM bad
+UNION ALL
+SELECT NULL::BIGINT, NULL::BIGINT, NULL::BIGINT, 'PASS' WHERE NOT EXISTS (SELECT 1 FROM bad)
+"""
+
+ARCHIVE_ROW_DIFF_SQL = """
+SELECT 'live' AS side, * FROM (SELECT * FROM care_snapshots WHERE id_time_load = 300
+                               EXCEPT SELECT * FROM care_archive WHERE id_time_load = 300)
+UNION ALL
+SELECT 'archive' AS side, * FROM (SELECT * FROM care_archive WHERE id_time_load = 300
+                                  EXCEPT SELECT * FROM care_snapshots WHERE id_time_load = 300)
+"""
+
+PLACEMENT_FREQUENCY_SQL = """
+SELECT id_time_load, upper(trim(cd_county)) AS county, count(*)::BIGINT AS rows,
+       count(DISTINCT id_pp_person)::BIGINT AS persons
+FROM care_snapshots GROUP BY 1, 2
+"""

@@ -34,7 +34,10 @@ def distribution(df: DataFrame, col: str, lo: float, hi: float, bins: int, by: S
     bin), every bin present with zeros, per ``by`` group."""
     width = (hi - lo) / bins
     x = F.col(col)
-    b = F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    # Decimal arithmetic puts a value written as 0.3 in the bin starting at 0.3.
+    dx = x.cast("decimal(38,18)")
+    scale = F.lit(str(bins / (hi - lo))).cast("decimal(38,18)")
+    b = F.least(F.floor((dx - F.lit(str(lo)).cast("decimal(38,18)")) * scale), F.lit(bins - 1)).cast("int")
     data = df.filter(x.isNotNull() & (x >= lo) & (x <= hi)).select(*by, b.alias("bin"))
     counts = data.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
     groups = df.filter(x.isNotNull()).select(*by).distinct() if by else df.sparkSession.range(1).select()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.operators.features import column_means, impute_mean, nan_to_null, one_hot, train_test_split
-from casebook.operators.models import fit_boosted_trees, positive_probability
+from casebook.operators.models import positive_probability
 
 NUMERIC = ["satisfaction_level", "last_evaluation", "number_project", "average_montly_hours",
            "time_spend_company", "work_accident", "promotion_last_5years"]
@@ -26,17 +26,37 @@ def clean_employees(employees: DataFrame) -> DataFrame:
     return nan_to_null(employees).withColumn("salary", F.lower(F.trim(F.col("salary"))))
 
 
-def feature_table(employees: DataFrame, seed: int = 42, test: float = 0.2) -> tuple[DataFrame, DataFrame]:
-    """(train, test) with features imputed by *training* means and salary one-hot."""
-    df = train_test_split(clean_employees(employees), "empid", test, seed)
-    df = one_hot(df, "salary", SALARY_LEVELS)
-    df = df.withColumn(LABEL, F.col(LABEL).cast("double"))
-    train = df.filter(F.col("side") == "train")
-    means = column_means(train, NUMERIC)
-    df = impute_mean(df, NUMERIC, means)
+def model_inputs(employees: DataFrame) -> DataFrame:
+    """Employee rows as model inputs: numeric features as doubles (NULL kept for
+    the model's imputer), salary one-hot, label as double."""
+    df = one_hot(clean_employees(employees), "salary", SALARY_LEVELS)
+    return df.withColumns({c: F.col(c).cast("double") for c in NUMERIC + [LABEL]})
+
+
+def feature_table(employees: DataFrame, seed: int = 42, test: float = 0.2,
+                  impute: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(train, test); with ``impute`` the features are filled with *training* means."""
+    df = train_test_split(model_inputs(employees), "empid", test, seed)
+    if impute:
+        means = column_means(df.filter(F.col("side") == "train"), NUMERIC)
+        df = impute_mean(df, NUMERIC, means)
     return df.filter(F.col("side") == "train"), df.filter(F.col("side") == "test")
 
 
+def churn_pipeline(settings: dict | None = None):
+    """Mean imputation (learned on the rows it is fitted on), assembly and boosted
+    trees in one pipeline, so a saved model carries its training means."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import Imputer, VectorAssembler
+    imputed = [f"{c}_imputed" for c in NUMERIC]
+    params = {**BOOSTED_SETTINGS, **(settings or {})}
+    return Pipeline(stages=[
+        Imputer(inputCols=NUMERIC, outputCols=imputed, strategy="mean"),
+        VectorAssembler(inputCols=imputed + ["low", "medium"], outputCol="features", handleInvalid="keep"),
+        GBTClassifier(labelCol=LABEL, featuresCol="features", seed=42, lossType="logistic", **params)])
+
+
 def fit_or_load(train: DataFrame, path: str | None, settings: dict | None = None):
     """Fit the churn model, or load it when ``path`` already holds a saved fit.
 
@@ -45,7 +65,7 @@ def fit_or_load(train: DataFrame, path: str | None, settings: dict | None = None
     from pyspark.ml import PipelineModel
     if path and _exists(path):
         return PipelineModel.load(path)
-    model = fit_boosted_trees(train, FEATURES, LABEL, {**BOOSTED_SETTINGS, **(settings or {})})
+    model = churn_pipeline(settings).fit(train)
     if path:
         try:
             model.write().save(path)
@@ -62,7 +82,7 @@ def _exists(path: str) -> bool:
 def boosted_predictions(employees: DataFrame, settings: dict | None = None,
                         model_path: str | None = None) -> tuple[DataFrame, object]:
     """Fit (or load) boosted trees on training rows; predictions for the test rows and the model."""
-    train, test = feature_table(employees)
+    train, test = feature_table(employees, impute=False)
     model = fit_or_load(train, model_path, settings)
     pred = positive_probability(model.transform(test))
     return pred.select("empid", F.col("probability").cast("double"),
