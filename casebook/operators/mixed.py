@@ -58,7 +58,7 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], max_iter: i
 
 
 def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], group: str,
-                         by: Sequence[str] = (), max_iter: int = 40, tol: float = 1e-5,
+                         by: Sequence[str] = (), max_iter: int = 40, tol: float = 1e-4,
                          init_variance: float = 1.0, min_variance: float = 1e-6) -> DataFrame:
     """M16: ``logit P(y) = X beta + u_group``, ``u ~ N(0, variance)``, per ``by`` key.
 
@@ -83,7 +83,8 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
                      F.lit(1.0).alias("_x0"),
                      *[F.col(f).cast("double").alias(xs[i + 1]) for i, f in enumerate(features)])
     base = base.dropna(subset=["_g", "_y", *xs[1:]])
-    rows = base.groupBy(*by, "_g", "_y", *xs).agg(F.count(F.lit(1)).cast("double").alias("_n")).checkpoint()
+    from casebook.operators.sizing import right_size
+    rows = right_size(base.groupBy(*by, "_g", "_y", *xs).agg(F.count(F.lit(1)).cast("double").alias("_n"))).checkpoint()
 
     def params_frame(values: dict, prefix: str, with_var: bool):
         data = [(*k, *[float(b) for b in v], *([float(var[k])] if with_var else [])) for k, v in values.items()]
@@ -117,7 +118,7 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
         aggs += [F.sum(F.col("_w") * F.col(xs[k]) * F.col("_z")).alias(f"d{k}") for k in range(p)]
         aggs += [F.sum(F.col("_w") * F.col(xs[k]) * F.col(xs[m])).alias(f"c{k}_{m}")
                  for k in range(p) for m in range(k, p)]
-        g = r.groupBy(*by, "_g").agg(*aggs).checkpoint()
+        g = r.groupBy(*by, "_g").agg(*aggs).cache()
         den = F.col("W") + F.lit(1.0) / F.col("var")
         gl = [F.sum(F.col(f"c{k}_{m}") - F.col(f"a{k}") * F.col(f"a{m}") / den).alias(f"S{k}_{m}")
               for k in range(p) for m in range(k, p)]
@@ -166,7 +167,9 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
         # New intercepts from this pass's sums, under the new fixed effects and variance.
         gj = attach(g.drop("var"), params_frame(new_beta, "_nb", True))
         fitted = sum((F.col(f"a{i}") * F.col(f"_nb{i}") for i in range(p)), F.lit(0.0))
-        u = gj.select(*by, "_g", ((F.col("bz") - fitted) / (F.col("W") + F.lit(1.0) / F.col("_var"))).alias("_u")).checkpoint()
+        u_next = gj.select(*by, "_g", ((F.col("bz") - fitted) / (F.col("W") + F.lit(1.0) / F.col("_var"))).alias("_u"))
+        u = u_next.repartition(rows.rdd.getNumPartitions(), *by, "_g").checkpoint()
+        g.unpersist()
         beta.update(new_beta)
     names = ["(intercept)", *features]
     out = []

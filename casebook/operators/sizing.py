@@ -15,3 +15,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def right_size(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Repartition so each partition holds about ``rows_per_partition`` rows.
+
+    Iterative learners run one small job per step; on a small table, dozens
+    of near-empty partitions make every step pay scheduling overhead for
+    nothing, while on a large table this spreads the rows evenly.
+    """
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    return df.repartition(parts)

@@ -65,7 +65,10 @@ def fit_or_load(train: DataFrame, path: str | None, settings: dict | None = None
     from pyspark.ml import PipelineModel
     if path and _exists(path):
         return PipelineModel.load(path)
-    model = churn_pipeline(settings).fit(train)
+    from casebook.operators.sizing import right_size
+    data = right_size(train).cache()
+    model = churn_pipeline(settings).fit(data)
+    data.unpersist()
     if path:
         try:
             model.write().save(path)
