@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from casebook.operators import features as FT
 from casebook.operators import models as M
 from casebook.operators.aggregates import crosstab, rate_by_dimensions
+from casebook.operators.neighbours import knn_fill
 from casebook.operators.profile import box_stats, correlation_matrix, distribution, profile
 from casebook.plans import churn as CH
 from casebook.session import output_root
@@ -62,6 +63,17 @@ def mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.impute_mean(_emp(spark, data_dir), cols).select("empid", *cols)
 
 
+#: Columns the nearest-neighbour fill compares and fills, on their own scales.
+KNN_COLUMNS = ["satisfaction_level", "last_evaluation", "average_montly_hours", "number_project",
+               "time_spend_company"]
+
+
+def knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values filled with the mean over the five nearest employees that
+    have the value (distance over the columns both have, unscaled)."""
+    return knn_fill(_emp(spark, data_dir), "empid", KNN_COLUMNS, k=5)
+
+
 def salary_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary indicators, dropping the alphabetically first band."""
     df = _emp(spark, data_dir)

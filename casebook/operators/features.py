@@ -80,12 +80,27 @@ def train_test_split(df: DataFrame, id_col: str, test: float = 0.2, seed: int =
 
 
 def stratified_folds(df: DataFrame, label: str, id_col: str, k: int = 5, seed: int = 42,
-                     fold_col: str = "fold") -> DataFrame:
+                     fold_col: str = "fold", buckets: int = 1024) -> DataFrame:
     """Folds stratified by label: within each class, rows ordered by a seeded
-    hash are dealt to folds in turn, so class shares match across folds."""
+    hash are dealt to folds in turn, so class shares match across folds.
+
+    The position of a row within its class is computed without putting a
+    class in one task: rows are split by the top bits of the hash into
+    ``buckets`` ranges, the (class, range) counts -- at most
+    ``classes x buckets`` rows -- give each range its starting offset, and
+    the row number inside a range is a window over that range only.
+    """
     from pyspark.sql import Window
-    w = Window.partitionBy(label).orderBy(F.xxhash64(F.col(id_col), F.lit(seed)), F.col(id_col))
-    return df.withColumn(fold_col, F.pmod(F.row_number().over(w) - 1, F.lit(k)).cast("int"))
+    h = F.xxhash64(F.col(id_col), F.lit(seed))
+    shift = 64 - max(1, (buckets - 1).bit_length())
+    keyed = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), shift))
+    counts = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(label, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inner = Window.partitionBy(label, "_b").orderBy("_h", id_col)
+    pos = keyed.join(F.broadcast(offsets), [label, "_b"], "left").withColumn(
+        "_pos", F.col("_off") + F.row_number().over(inner) - 1)
+    return pos.withColumn(fold_col, F.pmod(F.col("_pos"), F.lit(k)).cast("int")).drop("_h", "_b", "_off", "_pos")
 
 
 def pairwise_distances(df: DataFrame, id_col: str, features: Sequence[str],
