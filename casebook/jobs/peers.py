@@ -48,7 +48,7 @@ def cluster_peers(spark: SparkSession, data_dir: str, cur: int = CURRENT_LOAD, r
 def elbow_curve(spark: SparkSession, data_dir: str, cur: int = CURRENT_LOAD, restarts: int = 10) -> DataFrame:
     """Within-cluster sum of squares for k = 1..10."""
     z = _z(spark, data_dir, cur).fillna(0.0, P.PEER_FEATURES)
-    return M.elbow_curve(z, P.PEER_FEATURES, 10, restarts)
+    return M.elbow_curve(z, "county", P.PEER_FEATURES, 10, restarts)
 
 
 def silhouette_curve(spark: SparkSession, data_dir: str, cur: int = CURRENT_LOAD, restarts: int = 10) -> DataFrame:
