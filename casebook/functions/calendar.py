@@ -1,4 +1,4 @@
-"""Fiscal calendars, reporting periods, month indices and elapsed time (C4-C7)."""
+"""Fiscal calendars, reporting periods, month indices and elapsed time."""
 
 from __future__ import annotations
 
@@ -32,13 +32,13 @@ def fiscal_bounds(date: Column, start_month: int = FISCAL_START_MONTH) -> dict[s
 
 
 def fiscal_calendar(df: DataFrame, date: str, start_month: int = FISCAL_START_MONTH) -> DataFrame:
-    """C4: add fiscal year, quarter and their bounds for a date column."""
+    """Add fiscal year, quarter and their bounds for a date column."""
     return df.withColumns(fiscal_bounds(F.col(date), start_month))
 
 
 def reporting_period(run_date: Column, year_end_from: int = 20, year_end_to: int = 30,
                      start_month: int = FISCAL_START_MONTH) -> Column:
-    """C5: the label of the period a run on ``run_date`` reports on.
+    """The label of the period a run on ``run_date`` reports on.
 
     Between the 20th and 30th of the fiscal year's first month the whole
     fiscal year just ended (``FY2025``); otherwise the last fiscal quarter
@@ -72,7 +72,7 @@ def period_bounds(label: str, start_month: int = FISCAL_START_MONTH):
 
 
 def month_index(date: Column, origin_year: int, origin_month: int, last: int | None = None) -> Column:
-    """C6: consecutive month number, 1 at the origin month; NULL outside 1..last."""
+    """Consecutive month number, 1 at the origin month; NULL outside 1..last."""
     idx = (F.year(date) * 12 + F.month(date)) - (origin_year * 12 + origin_month) + 1
     ok = idx >= 1
     if last is not None:
@@ -86,7 +86,7 @@ def load_id(date: Column, first_load: int = 217, first_year: int = 2018, first_m
 
 
 def elapsed(start: Column, end: Column, unit: str = "month") -> Column:
-    """C7: whole months between dates, or hours / minutes to two decimals."""
+    """Whole months between dates, or hours / minutes to two decimals."""
     if unit == "month":
         return F.timestamp_diff("MONTH", start.cast("timestamp"), end.cast("timestamp"))
     secs = F.unix_seconds(end.cast("timestamp")) - F.unix_seconds(start.cast("timestamp"))

@@ -1,4 +1,4 @@
-"""Percentage change and PASS / WARNING / ERROR grading (W2 arithmetic, V1)."""
+"""Percentage change and PASS / WARNING / ERROR grading ."""
 
 from __future__ import annotations
 
@@ -81,7 +81,7 @@ def severity_of(status) -> Column:
 
 def grade_changes(df, pct: str = "pct_change", threshold=None,
                   status: str = "status", severity: str = "severity"):
-    """V1 as a DataFrame operator: add status and severity columns."""
+    """Grading as a DataFrame operator: add status and severity columns."""
     st, sev = grade(pct, threshold)
     return df.withColumn(status, st).withColumn(severity, sev)
 

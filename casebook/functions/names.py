@@ -1,4 +1,4 @@
-"""Name folding and spelling variants for record matching (C1-C3)."""
+"""Name folding and spelling variants for record matching."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ def compact(col: Column) -> Column:
 
 def normalize_names(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (),
                     key_suffix: str = "_key") -> DataFrame:
-    """C1 as an operator: normalise name columns in place, adding compact keys."""
+    """Name normalisation as an operator: normalise name columns in place, adding compact keys."""
     out = df.withColumns({c: normalize_name(F.col(c)) for c in cols})
     return out.withColumns({k + key_suffix: compact(F.col(k)) for k in keys})
 
@@ -72,7 +72,7 @@ def _alnum(col: Column) -> Column:
 
 def split_variants(col: Column, delimiter: str, max_parts: int,
                    exclude: Sequence[str] = ()) -> Column:
-    """C2: the parts of a split (the last part keeps the remainder), minus excluded parts.
+    """The parts of a split (the last part keeps the remainder), minus excluded parts.
 
     Returns an array of raw parts; callers clean and filter them.
     """
@@ -103,7 +103,7 @@ def given_name_variants(first: Column, min_length: int = 3) -> Column:
 
 def name_variants(df: DataFrame, first: str, last: str, first_out: str = "first_variant",
                   last_out: str = "last_variant", normalized: bool = False) -> DataFrame:
-    """C3: one row per input row and distinct (surname, given name) variant pair.
+    """One row per input row and distinct (surname, given name) variant pair.
 
     Rows with a NULL name, or a name without variants, give no rows. The
     expansion is per row (two explodes of short arrays), so it stays in the

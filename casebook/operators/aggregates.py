@@ -1,4 +1,4 @@
-"""Aggregations (A1-A5)."""
+"""Aggregations."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from casebook.operators.ordering import OrderItem, priority_key
 
 def frequency(df: DataFrame, keys: Sequence[str], distinct_of: str | None = None,
               count_col: str = "rows", distinct_col: str = "distinct") -> DataFrame:
-    """A1: rows per key, optionally with the distinct count of an entity column."""
+    """Rows per key, optionally with the distinct count of an entity column."""
     aggs = [F.count(F.lit(1)).alias(count_col)]
     if distinct_of:
         aggs.append(F.count_distinct(F.col(distinct_of)).alias(distinct_col))
@@ -20,7 +20,7 @@ def frequency(df: DataFrame, keys: Sequence[str], distinct_of: str | None = None
 
 
 def crosstab(df: DataFrame, row: str, col: str, values: Sequence, prefix: str = "") -> DataFrame:
-    """A2: two-way counts with zeros. ``values`` lists the column levels, so
+    """Two-way counts with zeros. ``values`` lists the column levels, so
     the pivot needs no extra job to discover them."""
     out = df.groupBy(row).pivot(col, list(values)).count()
     renamed = [F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long").alias(f"{prefix}{v}") for v in values]
@@ -29,7 +29,7 @@ def crosstab(df: DataFrame, row: str, col: str, values: Sequence, prefix: str =
 
 def filter_groups(df: DataFrame, keys: Sequence[str], min_count: int | None = None,
                   max_count: int | None = None, distinct: str | None = None) -> DataFrame:
-    """A3: keep rows whose group has between min and max rows (or distinct values)."""
+    """Keep rows whose group has between min and max rows (or distinct values)."""
     measure = F.count_distinct(F.col(distinct)) if distinct else F.count(F.lit(1))
     g = df.groupBy(*keys).agg(measure.alias("_n"))
     if min_count is not None:
@@ -41,7 +41,7 @@ def filter_groups(df: DataFrame, keys: Sequence[str], min_count: int | None = No
 
 def merge_survivors(df: DataFrame, keys: Sequence[str], order: Sequence[OrderItem],
                     columns: Sequence[str] | None = None, drop_null_keys: bool = True) -> DataFrame:
-    """A4: collapse each group to the first non-null value of every column.
+    """Collapse each group to the first non-null value of every column.
 
     Values may come from different rows: for each column the winner is the
     best-priority row *where that column is non-null*. Each column is a
@@ -61,7 +61,7 @@ def merge_survivors(df: DataFrame, keys: Sequence[str], order: Sequence[OrderIte
 def rate_by_dimensions(df: DataFrame, outcome, dims: Sequence[str],
                        measure: str | None = None, count_col: str = "rows",
                        rate_col: str = "rate") -> DataFrame:
-    """A5: share of rows meeting ``outcome`` (and mean of ``measure``) by each dimension.
+    """Share of rows meeting ``outcome`` (and mean of ``measure``) by each dimension.
 
     Each row is emitted once per dimension as (dimension, value) and one
     aggregate computes every dimension's breakdown in a single shuffle.

@@ -1,4 +1,4 @@
-"""Feature preparation (M1, M3-M6)."""
+"""Feature preparation."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def column_means(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
 
 
 def impute_mean(df: DataFrame, cols: Sequence[str], means: Mapping[str, float] | None = None) -> DataFrame:
-    """M1: fill NULL with the column mean (of ``means`` if given, e.g. training means)."""
+    """Fill NULL with the column mean (of ``means`` if given, e.g. training means)."""
     means = means if means is not None else column_means(df, cols)
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(means[c]).cast("double")) for c in cols})
 
@@ -37,7 +37,7 @@ def category_levels(df: DataFrame, col: Column) -> list[str]:
 
 def one_hot(df: DataFrame, col: str, levels: Sequence[str] | None = None, drop_first: bool = True,
             normalize: bool = True) -> DataFrame:
-    """M3: one 0/1 indicator per level, dropping the alphabetically first level.
+    """One 0/1 indicator per level, dropping the alphabetically first level.
 
     Levels are the trimmed, lower-cased values unless ``normalize`` is False.
     """
@@ -54,7 +54,7 @@ def moments(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None,
 
 
 def standardize(df: DataFrame, cols: Sequence[str], stats=None) -> DataFrame:
-    """M4: z-scores with the population deviation; a constant column gives 0, NULL stays NULL."""
+    """Z-scores with the population deviation; a constant column gives 0, NULL stays NULL."""
     stats = stats or moments(df, cols)
     out = {}
     for c in cols:
@@ -75,7 +75,7 @@ def split_side(key: Column, seed: int = 42, test: float = 0.2, buckets: int = 1_
 
 def train_test_split(df: DataFrame, id_col: str, test: float = 0.2, seed: int = 42,
                      side_col: str = "side") -> DataFrame:
-    """M5: a seeded split, stable per id and under any partitioning; sizes are approximate."""
+    """A seeded split, stable per id and under any partitioning; sizes are approximate."""
     return df.withColumn(side_col, split_side(F.col(id_col), seed, test))
 
 
@@ -105,7 +105,7 @@ def stratified_folds(df: DataFrame, label: str, id_col: str, k: int = 5, seed: i
 
 def pairwise_distances(df: DataFrame, id_col: str, features: Sequence[str],
                        metrics: Sequence[str] = ("euclidean", "manhattan", "correlation", "cosine")) -> DataFrame:
-    """M6: distances for each pair ``a < b`` of entities.
+    """Distances for each pair ``a < b`` of entities.
 
     The pair set is the output itself (quadratic in the entity count), so
     this is meant for dimension-sized inputs such as counties. Vectors are

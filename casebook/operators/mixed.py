@@ -1,4 +1,4 @@
-"""Logistic models with a random intercept per group (M15-M17).
+"""Logistic models with a random intercept per group.
 
 The fit follows the fast Laplace approach (no adaptive quadrature): for
 the current variance, one penalized IRLS step updates the fixed effects and
@@ -35,7 +35,7 @@ def _sig(eta):
 
 
 def fit_logistic_intercept(df: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
-    """M15 in closed form: the intercept-only logistic model per ``by`` group.
+    """In closed form: the intercept-only logistic model per ``by`` group.
 
     ``intercept = ln(p / (1 - p))`` and ``loglik = n (p ln p + (1 - p) ln(1 - p))``;
     when p is 0 or 1 the intercept is NULL and the log-likelihood 0.
@@ -49,7 +49,7 @@ def fit_logistic_intercept(df: DataFrame, label: str, by: Sequence[str]) -> Data
 
 
 def fit_logistic(df: DataFrame, label: str, features: Sequence[str], max_iter: int = 50):
-    """M15 with covariates: Spark's binomial GLM (IRLS); returns the fitted model."""
+    """With covariates: Spark's binomial GLM (IRLS); returns the fitted model."""
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GeneralizedLinearRegression
     data = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="skip").transform(df)
@@ -60,7 +60,7 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], max_iter: i
 def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], group: str,
                          by: Sequence[str] = (), max_iter: int = 40, tol: float = 1e-4,
                          init_variance: float = 1.0, min_variance: float = 1e-6) -> DataFrame:
-    """M16: ``logit P(y) = X beta + u_group``, ``u ~ N(0, variance)``, per ``by`` key.
+    """``logit P(y) = X beta + u_group``, ``u ~ N(0, variance)``, per ``by`` key.
 
     ``features`` excludes the intercept, which is always fitted. Rows with
     a NULL label or feature are left out. Identical rows are collapsed to
@@ -191,13 +191,13 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
 
 
 def intraclass_correlation(variance) -> float:
-    """M17: share of latent variance between groups, ``var / (var + pi^2/3)``."""
+    """Share of latent variance between groups, ``var / (var + pi^2/3)``."""
     return variance / (variance + RESIDUAL_VARIANCE)
 
 
 def compare_models(null_fit: DataFrame, full_fit: DataFrame, by: Sequence[str],
                    null_name: str = "null", full_name: str = "full") -> DataFrame:
-    """M17: per key, the ICC of the full model and the likelihood-ratio statistic
+    """Per key, the ICC of the full model and the likelihood-ratio statistic
     ``2 * (loglik_full - loglik_null)`` with the raw difference."""
     by = list(by)
     n = null_fit.groupBy(*by).agg(F.first("loglik").alias("loglik_null"))

@@ -1,4 +1,4 @@
-"""Profiles behind the exploratory charts (P1-P4)."""
+"""Profiles behind the exploratory charts."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """P1: per column type, count, nulls, mean, sample deviation, min, exact
+    """Per column type, count, nulls, mean, sample deviation, min, exact
     interpolated quartiles and max -- all columns in one aggregate."""
     aggs = []
     for c in cols:
@@ -30,7 +30,7 @@ def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def distribution(df: DataFrame, col: str, lo: float, hi: float, bins: int, by: Sequence[str] = ()) -> DataFrame:
-    """P2: equal-width histogram over ``[lo, hi]`` (the top edge falls in the last
+    """Equal-width histogram over ``[lo, hi]`` (the top edge falls in the last
     bin), every bin present with zeros, per ``by`` group."""
     width = (hi - lo) / bins
     x = F.col(col)
@@ -49,7 +49,7 @@ def distribution(df: DataFrame, col: str, lo: float, hi: float, bins: int, by: S
 
 def density(df: DataFrame, col: str, grid_points: Sequence[float], bandwidth: float | None = None,
             by: Sequence[str] = ()) -> DataFrame:
-    """P2: Gaussian kernel density at fixed grid points (Scott's bandwidth by default).
+    """Gaussian kernel density at fixed grid points (Scott's bandwidth by default).
 
     Each row contributes to every grid point; the grid is short and fixed, so
     the work is one pass with an aggregate per grid point.
@@ -70,7 +70,7 @@ def density(df: DataFrame, col: str, grid_points: Sequence[float], bandwidth: fl
 
 
 def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
-    """P3: quartiles, 1.5 IQR whiskers (the most extreme values inside the
+    """Quartiles, 1.5 IQR whiskers (the most extreme values inside the
     fences) and the outlier count per class."""
     x = F.col(col).cast("double")
     base = df.filter(F.col(by).isNotNull() & x.isNotNull()).select(F.col(by), x.alias("_x"))
@@ -88,7 +88,7 @@ def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """P4: Pearson correlation of every ordered column pair over pairwise-complete rows.
+    """Pearson correlation of every ordered column pair over pairwise-complete rows.
 
     Uses Spark's numerically stable co-moment aggregates, one aggregate for
     all pairs; NULL with fewer than two rows or a constant column.

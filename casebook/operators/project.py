@@ -1,4 +1,4 @@
-"""Projections, filters and predicates (F1, F2, F5-F9)."""
+"""Projections, filters and predicates."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def conform(df: DataFrame, rename: Mapping[str, str] | None = None,
             keep: Sequence[str] | None = None, drop: Sequence[str] = (),
             constants: Mapping[str, object] | None = None) -> DataFrame:
-    """rename, reorder and drop columns, ignoring absent ones; add constants."""
+    """Rename, reorder and drop columns, ignoring absent ones; add constants."""
     present = set(df.columns)
     if rename:
         df = df.withColumnsRenamed({k: v for k, v in rename.items() if k in present})
@@ -29,7 +29,7 @@ def blank(col: Column) -> Column:
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str], how: str = "any") -> DataFrame:
-    """drop rows where any (or all) of the columns are NULL or white space."""
+    """Drop rows where any (or all) of the columns are NULL or white space."""
     flags = [blank(F.col(c)) for c in cols]
     if how == "any":
         bad = flags[0]
@@ -52,7 +52,7 @@ def eighteenth_birthday(dob: Column, years: int = 18) -> Column:
 
 
 def filter_under_age(df: DataFrame, dob: str, at: str, years: int = 18) -> DataFrame:
-    """keep rows dated strictly before the person's ``years``-th birthday.
+    """Keep rows dated strictly before the person's ``years``-th birthday.
 
     Rows with a NULL birth date or event date are kept.
     """
@@ -64,7 +64,7 @@ def filter_under_age(df: DataFrame, dob: str, at: str, years: int = 18) -> DataF
 def filter_open_in_period(df: DataFrame, opened: str, closed: str, start, end,
                           episode_start: str | None = None, episode_end: str | None = None,
                           event: str | None = None) -> DataFrame:
-    """rows open at some time within ``start..end`` (inclusive).
+    """Rows open at some time within ``start..end`` (inclusive).
 
     Opened by ``end`` and either opened from ``start``, never closed, or
     closed from ``start``. Optionally the event date must lie inside the
@@ -92,7 +92,7 @@ def date_compare(left: Column, op: str, right: Column) -> Column:
 
 
 def filter_dates(df: DataFrame, left: str, op: str, right, fmt: str | None = None) -> DataFrame:
-    """keep rows where ``left op right`` at day grain (NULL or unparseable never passes).
+    """Keep rows where ``left op right`` at day grain (NULL or unparseable never passes).
 
     ``right`` is a column name or a literal date string; ``fmt`` parses
     string columns leniently first.
@@ -108,7 +108,7 @@ def filter_dates(df: DataFrame, left: str, op: str, right, fmt: str | None = Non
 
 def coerce_with_defaults(df: DataFrame, spec: Mapping[str, tuple[str, object]],
                          min_year: int | None = None) -> DataFrame:
-    """F8: replace NULL, empty or unconvertible values with a default per column.
+    """Replace NULL, empty or unconvertible values with a default per column.
 
     ``spec`` maps a column to ``(type, default)``. Dates before ``min_year``
     (such as year 0021 from a two-digit entry) also take the default.
@@ -135,7 +135,7 @@ def like_any(col: Column, patterns: Sequence[str]) -> Column:
 
 def filter_patterns(df: DataFrame, col: str, include: Sequence[str] = ("%",),
                     exclude: Sequence[str] = (), case_insensitive: bool = True) -> DataFrame:
-    """keep rows matching any include pattern and no exclude pattern (SQL LIKE)."""
+    """Keep rows matching any include pattern and no exclude pattern (SQL LIKE)."""
     c = F.upper(F.col(col)) if case_insensitive else F.col(col)
     inc = [p.upper() for p in include] if case_insensitive else list(include)
     exc = [p.upper() for p in exclude] if case_insensitive else list(exclude)

@@ -1,4 +1,4 @@
-"""Set operations (U1, U2)."""
+"""Set operations."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def union_sources(frames: Sequence[DataFrame], distinct: bool = False,
                   tags: Sequence[str] | None = None, tag_col: str = "source") -> DataFrame:
-    """U1: stack tables by column name, optionally deduplicated and labelled."""
+    """Stack tables by column name, optionally deduplicated and labelled."""
     if tags is not None:
         frames = [f.withColumn(tag_col, F.lit(t)) for f, t in zip(frames, tags)]
     out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -20,7 +20,7 @@ def union_sources(frames: Sequence[DataFrame], distinct: bool = False,
 
 def table_diff(left: DataFrame, right: DataFrame, cols: Sequence[str] | None = None,
                labels: tuple[str, str] = ("left", "right"), side_col: str = "side") -> DataFrame:
-    """U2: labelled symmetric difference ``(A - B) UNION ALL (B - A)`` with set semantics.
+    """Labelled symmetric difference ``(A - B) UNION ALL (B - A)`` with set semantics.
 
     One tagged union and one aggregate over all columns (one shuffle instead
     of two ``EXCEPT``s). Grouping treats NULL as equal to NULL and NaN as

@@ -1,4 +1,4 @@
-"""Row-relative operators (W1-W6)."""
+"""Row-relative operators."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from casebook.operators.ordering import OrderItem, priority_key, sort_columns
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[OrderItem]) -> DataFrame:
-    """W1: one whole row per key, the first under ``order`` (NULLs last).
+    """One whole row per key, the first under ``order`` (NULLs last).
 
     ``order`` must end in a unique tie-break for a deterministic answer. The
     choice is an aggregate over a priority struct, so Spark combines
@@ -28,7 +28,7 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[OrderItem]) -
 
 def period_change(df: DataFrame, keys: Sequence[str], period: str, value: str,
                   prior_col: str = "prior_count") -> DataFrame:
-    """W2: the value at exactly ``period - 1`` for the same keys (NULL if absent).
+    """The value at exactly ``period - 1`` for the same keys (NULL if absent).
 
     A bare ``lag`` would jump over gaps, so the prior comes from a range
     frame of width one on the period (or a shifted self-join when there are
@@ -44,7 +44,7 @@ def period_change(df: DataFrame, keys: Sequence[str], period: str, value: str,
 def trailing_average(df: DataFrame, keys: Sequence[str], period: str, value: str,
                      n: int = 12, lo: int | None = None, avg_col: str = "avg_12month_count",
                      sum_col: str | None = None, count_col: str | None = None) -> DataFrame:
-    """W3: mean of ``value`` over periods ``t-(n-1)..t`` that have rows.
+    """Mean of ``value`` over periods ``t-(n-1)..t`` that have rows.
 
     NULL unless the window start ``t-(n-1)`` is at or after ``lo`` (when
     given), i.e. the range must span ``n`` periods. Optionally also returns
@@ -62,7 +62,7 @@ def trailing_average(df: DataFrame, keys: Sequence[str], period: str, value: str
 
 def fill_down_up(df: DataFrame, keys: Sequence[str], order: Sequence[OrderItem],
                  cols: Sequence[str], suffix: str = "") -> DataFrame:
-    """W4: carry the last known value forward, then fill leading gaps backward."""
+    """Carry the last known value forward, then fill leading gaps backward."""
     base = Window.partitionBy(*keys).orderBy(*sort_columns(order))
     down = base.rowsBetween(Window.unboundedPreceding, 0)
     up = base.rowsBetween(0, Window.unboundedFollowing)
@@ -76,7 +76,7 @@ def fill_down_up(df: DataFrame, keys: Sequence[str], order: Sequence[OrderItem],
 def flag_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[OrderItem], code: str,
                   always: Sequence[str], conditional: Sequence[str], context: Sequence[str],
                   flag_col: str = "flag", use_next: bool = False) -> DataFrame:
-    """W5: flag a row whose code is unconditional, or conditional with a context
+    """Flag a row whose code is unconditional, or conditional with a context
     code on the previous (or, optionally, next) row of the same keys."""
     w = Window.partitionBy(*keys).orderBy(*sort_columns(order))
     c = F.upper(F.trim(F.col(code)))
@@ -87,7 +87,7 @@ def flag_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[OrderItem]
 
 def leave_one_out(df: DataFrame, group: Sequence[str], value: str, peer_value: str | None = None,
                   score_col: str = "score") -> DataFrame:
-    """W6: ``x`` minus the mean of ``p`` over the group's *other* members.
+    """``x`` minus the mean of ``p`` over the group's *other* members.
 
     Computed as ``x - (sum(p) - p) / (count(p) - 1)`` from one aggregate per
     group joined back, so no group is rescanned per row and a hot group is

@@ -1,4 +1,4 @@
-"""Name-match extract, feed linkage, event resolution and reconciliation (L1-L3)."""
+"""Name-match extract, feed linkage, event resolution and reconciliation."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def roster_key(last: Column, first: Column, width: int = NAME_WIDTH) -> Column:
 
 
 def link_feed(feed: DataFrame, episodes: DataFrame) -> DataFrame:
-    """J2 on the reply feed: every feed row, once per distinct matching child."""
+    """On the reply feed: every feed row, once per distinct matching child."""
     return link_records(feed, episodes, feed_key(F.col("cps_name")), "cps_dob",
                         roster_key(F.col("nm_person_last"), F.col("nm_person_first")),
                         "dt_child_birth", "id_pp_person")
@@ -64,7 +64,7 @@ def status_rank(col: Column) -> Column:
 
 
 def resolve_events(feed: DataFrame, episodes: DataFrame, start, end) -> DataFrame:
-    """L2: linked, minors only, one event per child within the period.
+    """Linked, minors only, one event per child within the period.
 
     1. Link feed rows to episodes on name key and birth date (matched only).
     2. Keep events before the 18th birthday.
@@ -103,7 +103,7 @@ def resolve_events(feed: DataFrame, episodes: DataFrame, start, end) -> DataFram
 
 def reconcile(events: DataFrame, register: DataFrame, persons: DataFrame, counties: DataFrame,
               open_statuses: Sequence[str] = OPEN_LEGAL_STATUSES) -> DataFrame:
-    """L3: the three reconciliation outputs, tagged in an ``output`` column.
+    """The three reconciliation outputs, tagged in an ``output`` column.
 
     * ``all_events``: every resolved event;
     * ``not_in_register``: events of children absent from the register,
@@ -134,7 +134,7 @@ def reconcile(events: DataFrame, register: DataFrame, persons: DataFrame, counti
 
 
 def build_match_extract(episodes: DataFrame, fiscal_year: int, quarter: int) -> tuple[DataFrame, DataFrame]:
-    """L1: the outbound extract for one fiscal quarter; returns (extract, roster).
+    """The outbound extract for one fiscal quarter; returns (extract, roster).
 
     Drops rows lacking an entry date, birth date or name; keeps one episode
     per child and entry date (earliest exit, open last, lowest id); expands

@@ -1,4 +1,4 @@
-"""HTML validation reports per recipient (V16)."""
+"""HTML validation reports per recipient."""
 
 from __future__ import annotations
 

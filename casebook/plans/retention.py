@@ -1,4 +1,4 @@
-"""Retention: audit, masking, repair and the findings ledger (R1-R6).
+"""Retention: audit, masking, repair and the findings ledger.
 
 Masking never updates files in place: it produces a new snapshot in which
 due rows carry the purge flag and a masked personal field; the caller
@@ -53,7 +53,7 @@ def unflagged(flag: Column) -> Column:
 
 def audit_retention(purge_list: DataFrame, tables: Mapping[str, DataFrame],
                     categories: Mapping[str, str] = CATEGORY_COLUMNS, flag: str = FLAG_COLUMN) -> DataFrame:
-    """R1: per category and table, distinct processed ids still present on an unmasked row.
+    """Per category and table, distinct processed ids still present on an unmasked row.
 
     Unmasked rows are exploded to (category, id) pairs and deduplicated
     (map-side), so the rule's "any column matches" becomes one equi-join
@@ -78,7 +78,7 @@ def audit_retention(purge_list: DataFrame, tables: Mapping[str, DataFrame],
 
 def apply_retention(df: DataFrame, purge_list: DataFrame, categories: Mapping[str, str] = CATEGORY_COLUMNS,
                     flag: str = FLAG_COLUMN, masked: Mapping[str, str] = MASKED_FIELDS) -> DataFrame:
-    """R2: set the purge flag and mask personal fields on every row matching a
+    """Set the purge flag and mask personal fields on every row matching a
     processed id of any category; no row is added or removed.
 
     Each category's ids are deduplicated and joined on their column; the id
@@ -107,7 +107,7 @@ class RepairResult:
 def repair_retention(purge_list: DataFrame, tables: Mapping[str, DataFrame],
                      prerequisites: Mapping[str, Sequence[str]] | None = None,
                      dry_run: bool = False) -> RepairResult:
-    """R3: audit, mask failing tables and their prerequisites, audit again.
+    """Audit, mask failing tables and their prerequisites, audit again.
 
     Returns the masked tables (for the caller to write as new snapshots) and
     an outcome per table and category: before and after counts with
@@ -146,7 +146,7 @@ def empty_ledger(spark: SparkSession) -> DataFrame:
 def merge_findings(ledger: DataFrame, findings: DataFrame, as_of: dt.datetime,
                    user: str = "casebook", expire_days: int = 90, window_hours: int = 1,
                    categories: Sequence[str] = tuple(CATEGORY_COLUMNS)) -> DataFrame:
-    """R4: merge audit findings (table_name, category, violations) into the ledger.
+    """Merge audit findings (table_name, category, violations) into the ledger.
 
     Each finding is matched on table and category to the newest open entry
     detected within the past hour. A PENDING match takes the new count; a
@@ -194,7 +194,7 @@ def merge_findings(ledger: DataFrame, findings: DataFrame, as_of: dt.datetime,
 
 def age_findings(ledger: DataFrame, as_of: dt.datetime, hours: int = 24, reset_to: str = PENDING,
                  max_retries: int = 3, user: str = "casebook") -> DataFrame:
-    """R5: hours since detection of pending entries, and recovery of entries
+    """Hours since detection of pending entries, and recovery of entries
     stuck in PROCESSING for more than ``hours``: back to ``reset_to`` (PENDING
     or MANUAL) with one more retry, or FAILED once retries are used up."""
     now = F.lit(as_of).cast("timestamp_ntz")
@@ -216,7 +216,7 @@ def age_findings(ledger: DataFrame, as_of: dt.datetime, hours: int = 24, reset_t
 
 
 def summarize_findings(ledger: DataFrame) -> DataFrame:
-    """R6: entries, records, oldest, newest and mean retries by status and category."""
+    """Entries, records, oldest, newest and mean retries by status and category."""
     return ledger.groupBy("status", "category").agg(
         F.count(F.lit(1)).alias("entries"), F.sum("error_count").alias("records"),
         F.min("detected_date").alias("oldest"), F.max("detected_date").alias("newest"),

@@ -1,4 +1,4 @@
-"""Rule-driven validation runs (V13).
+"""Rule-driven validation runs.
 
 Rules are configuration (a few hundred rows at most), so they are read to
 the driver and turned into one lazy check per rule. Each check is a pruned
@@ -195,7 +195,7 @@ def run_rule(spark: SparkSession, rule: Rule, tables: Mapping[str, DataFrame], c
 def run_validation(spark: SparkSession, rules: DataFrame, tables: Mapping[str, DataFrame],
                    current: int, run_date: dt.datetime | None = None, only_table: str | None = None,
                    loads: tuple[int, int] | None = None, lookback: int = 2) -> DataFrame:
-    """V13: run all active rules (or one table's), isolating failures.
+    """Run all active rules (or one table's), isolating failures.
 
     ``tables`` maps lower-case table names to DataFrames. Returns the union
     of all results in the shared result schema; nothing is executed except

@@ -1,4 +1,4 @@
-"""Peer scores over restraint incidents (H1-H3)."""
+"""Peer scores over restraint incidents."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def scored_rows(incidents: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def incident_peer_score(incidents: DataFrame, start=None, end=None) -> DataFrame:
-    """H2: each staff member's highest level in an incident minus the mean of
+    """Each staff member's highest level in an incident minus the mean of
     the other staff's highest levels there (incidents with 2+ staff)."""
     per = (scored_rows(incidents, start, end).groupBy("scm_incident_number", "staff")
            .agg(F.max("lvl").cast("int").alias("lvl")))
@@ -40,7 +40,7 @@ def incident_peer_score(incidents: DataFrame, start=None, end=None) -> DataFrame
 
 
 def subject_peer_score(incidents: DataFrame, start=None, end=None, peer_basis: str = "first") -> DataFrame:
-    """H1: per youth and staff, the staff's mean highest level with that youth
+    """Per youth and staff, the staff's mean highest level with that youth
     minus the other staff's level in their first incident with the youth
     (``peer_basis="mean"`` compares with the others' means instead)."""
     per = (scored_rows(incidents, start, end).groupBy("youth", "scm_incident_number", "staff")
@@ -53,7 +53,7 @@ def subject_peer_score(incidents: DataFrame, start=None, end=None, peer_basis: s
 
 
 def top_peer_deviations(scores: DataFrame, k: int = 10) -> DataFrame:
-    """O2 over H2: the ``k`` staff with the highest mean incident score."""
+    """Over incident peer scores: the ``k`` staff with the highest mean incident score."""
     from pyspark.sql import Window
     per = scores.groupBy("staff").agg(F.avg("score").alias("mean_score"), F.count(F.lit(1)).alias("incidents"))
     top = per.orderBy(F.col("mean_score").desc(), F.col("staff").asc()).limit(k)
@@ -69,7 +69,7 @@ def ratio(num: Column, den: Column, places: int = 2) -> Column:
 
 
 def engagement_score(incidents: DataFrame, marker: str = POLICE_MARKER) -> DataFrame:
-    """H3: for police-involved incidents, per staff and incident, the three role
+    """For police-involved incidents, per staff and incident, the three role
     counts and involved / witness and involved / not-involved ratios."""
     df = incidents.filter(F.col("scm_incident_number").contains(marker)).dropDuplicates(["scm_id"])
     df = df.filter(F.col("staff").isNotNull())
@@ -82,7 +82,7 @@ def engagement_score(incidents: DataFrame, marker: str = POLICE_MARKER) -> DataF
 
 
 def engagement_per_actor(incidents: DataFrame, marker: str = POLICE_MARKER) -> DataFrame:
-    """H3 at actor grain: involved / (witness + not involved) over all of an actor's incidents."""
+    """At actor grain: involved / (witness + not involved) over all of an actor's incidents."""
     g = engagement_score(incidents, marker).groupBy("staff").agg(
         F.sum("involved").alias("involved"), F.sum("witness").alias("witness"),
         F.sum("not_involved").alias("not_involved"))

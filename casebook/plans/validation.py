@@ -1,4 +1,4 @@
-"""Validation of periodic warehouse loads (V2-V15).
+"""Validation of periodic warehouse loads.
 
 Every check aggregates its table once per load (partial aggregation on the
 executors), so what reaches windows, grids and grading is one row per load
@@ -73,7 +73,7 @@ def _graded(df: DataFrame, threshold) -> DataFrame:
 
 def check_row_counts(df: DataFrame, lo: int, hi: int, threshold: float | None = 10.0,
                      dense: bool = True, load_col: str = LOAD) -> DataFrame:
-    """V2: rows per load in ``lo..hi`` with the prior load's count, change and grade.
+    """Rows per load in ``lo..hi`` with the prior load's count, change and grade.
 
     Dense mode reports empty loads as 0; sparse mode omits them. The first
     load of the range has no prior even if earlier data exists.
@@ -98,7 +98,7 @@ def group_value(cols: Sequence[str]) -> Column:
 
 def check_grouped_counts(df: DataFrame, lo: int, hi: int, group_by: Sequence[Column | str],
                          threshold: float | None = 10.0, load_col: str = LOAD) -> DataFrame:
-    """V3: V2 per group value (each group against its own previous load).
+    """Row counts per group value (each group against its own previous load).
 
     Every group seen anywhere in the range gets a row for every load in the
     range (0 where absent); a NULL group value is one group. Grouping by a
@@ -145,7 +145,7 @@ def check_column_counts(df: DataFrame, lo: int, hi: int,
                         exclude: Sequence[str] = (LOAD, "dt_load_process"),
                         threshold: float | None = 10.0, load_col: str = LOAD,
                         window: int = 12) -> DataFrame:
-    """V4: non-null count per column and load, against the prior load and the
+    """Non-null count per column and load, against the prior load and the
     trailing ``window``-load mean; graded on the larger absolute change.
 
     All columns are counted in one aggregate over one pruned scan, then
@@ -172,7 +172,7 @@ def check_column_counts(df: DataFrame, lo: int, hi: int,
 def check_distinct_counts(df: DataFrame, lo: int, hi: int, expr: Column | str,
                           threshold: float | None = 10.0, condition: Column | str | None = None,
                           load_col: str = LOAD) -> DataFrame:
-    """V5: exact distinct count of a column or expression per load, graded on change.
+    """Exact distinct count of a column or expression per load, graded on change.
 
     ``condition`` keeps only matching rows (equivalent to a ``CASE WHEN``
     expression that yields NULL otherwise). The distinct aggregate is
@@ -203,7 +203,7 @@ def _counts_by_load(df: DataFrame, lo, hi, where, group_by, load_col, name) -> D
 
 def compare_counts(df: DataFrame, other: DataFrame, lo: int, hi: int, where: str | None = None,
                    group_by: Sequence[str] | None = None, load_col: str = LOAD) -> DataFrame:
-    """V6: row counts of two tables per load (and group) under the same filter.
+    """Row counts of two tables per load (and group) under the same filter.
 
     Equal counts (0 = 0 included) are MATCH/PASS, anything else NO_MATCH/ERROR.
     Both sides are aggregated before they are compared.
@@ -237,7 +237,7 @@ def compare_counts(df: DataFrame, other: DataFrame, lo: int, hi: int, where: str
 def compare_archive(df: DataFrame, archive: DataFrame, lo: int, hi: int, current: int | None = None,
                     history: bool = False, yearly_exempt: bool = False,
                     load_col: str = LOAD) -> DataFrame:
-    """V8: each load of a table against its archive twin.
+    """Each load of a table against its archive twin.
 
     Equal and positive is PASS/LOW. An empty live load is ERROR/HIGH (not
     for history tables). Any other difference is WARNING/MEDIUM at the
@@ -275,7 +275,7 @@ def check_violations(df: DataFrame, predicate: Column | str, lo: int, hi: int,
 
 
 def check_assertion(spark: SparkSession, query: str, load: int | None = None) -> DataFrame:
-    """V7: a query that must return no rows; reports its row count.
+    """A query that must return no rows; reports its row count.
 
     A query that fails to analyse or run is ERROR with count 0 and the
     failure as the message.
@@ -306,7 +306,7 @@ def _load_counts(tables: Mapping[str, DataFrame], loads: Sequence[int], load_col
 
 def check_volume_consistency(tables: Mapping[str, DataFrame], current: int,
                              tolerance: float = 0.10, load_col: str = LOAD) -> DataFrame:
-    """V9: PASS when each of the last three loads changed by at most ``tolerance``
+    """PASS when each of the last three loads changed by at most ``tolerance``
     times the previous count, else ERROR; one row per table.
 
     The comparison runs in exact decimal arithmetic.
@@ -323,7 +323,7 @@ def check_volume_consistency(tables: Mapping[str, DataFrame], current: int,
 
 
 def check_current_load(tables: Mapping[str, DataFrame], current: int, load_col: str = LOAD) -> DataFrame:
-    """V10: each table must have rows in the current load."""
+    """Each table must have rows in the current load."""
     counts = _load_counts(tables, [current], load_col)
     return counts.select("table_name", "count_value",
                          F.when(F.col("count_value") > 0, F.lit(PASS)).otherwise(F.lit(ERROR)).alias("status"))
@@ -331,7 +331,7 @@ def check_current_load(tables: Mapping[str, DataFrame], current: int, load_col:
 
 def compare_load_history(fact: DataFrame, summary: DataFrame, since: int,
                          load_col: str = LOAD) -> DataFrame:
-    """V11: one ERROR row per load (from ``since``) whose fact count differs
+    """One ERROR row per load (from ``since``) whose fact count differs
     from the summary's, or a single PASS row with a NULL load.
 
     Loads found only in the summary are not reported. The PASS row is a
@@ -373,7 +373,7 @@ def checkpoint_loads(time_loads: DataFrame, current: int, lookback: int = 14) ->
 
 def history_checkpoints(tables: Mapping[str, DataFrame], time_loads: DataFrame, current: int,
                         load_col: str = LOAD) -> DataFrame:
-    """V12: ungraded counts of each table at the yearly checkpoints and the current load."""
+    """Ungraded counts of each table at the yearly checkpoints and the current load."""
     loads = checkpoint_loads(time_loads, current)
     return _load_counts(tables, loads, load_col).select("table_name", "time_load", "count_value")
 
@@ -430,7 +430,7 @@ def error_result(spark: SparkSession, run_date, owner, table_name, validation_ty
 
 def summarize_results(results: DataFrame, by: Sequence[str] = ("overall", "validation_type", "severity",
                                                                "table_name", "email_address", "run_day")) -> DataFrame:
-    """V14: total, pass, warning, error and distinct-table counts, overall and by
+    """Total, pass, warning, error and distinct-table counts, overall and by
     each requested dimension, in one aggregate (rows are emitted once per dimension)."""
     dims = []
     for d in by:
@@ -451,7 +451,7 @@ def summarize_results(results: DataFrame, by: Sequence[str] = ("overall", "valid
 
 
 def column_count_matrix(results: DataFrame, loads: Sequence[int], table_name: str | None = None) -> DataFrame:
-    """V15: column x load matrix of the newest column-count results.
+    """Column x load matrix of the newest column-count results.
 
     Each cell takes the newest result (by run date, then result id); the row
     carries the latest load's change and status and an overall status ranked

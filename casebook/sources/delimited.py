@@ -1,4 +1,4 @@
-"""Delimited feeds (S3): split, trim, type, and set bad lines aside."""
+"""Delimited feeds: split, trim, type, and set bad lines aside."""
 
 from __future__ import annotations
 
@@ -63,7 +63,7 @@ def parse_delimited(lines: DataFrame, line_col: str, fields: Sequence[Field], se
 
 def read_delimited(spark: SparkSession, path: str, fields: Sequence[Field], sep: str = ":",
                    min_fields: int | None = None, header: bool = True) -> tuple[DataFrame, DataFrame]:
-    """S3 over files: one row per line with its file and 1-based line number.
+    """Delimited feeds over files: one row per line with its file and 1-based line number.
 
     Files are read whole (``wholetext``) so line numbers are exact and a
     file is never split across tasks; feeds are file drops of modest size.

@@ -1,4 +1,4 @@
-"""Fixed-width files (S4 read, S6 write)."""
+"""Fixed-width files: reading and writing."""
 
 from __future__ import annotations
 
@@ -36,13 +36,13 @@ def slice_field(line: Column, s: Slice, tokens: Sequence[str] = ("NA",)) -> Colu
 
 def parse_fixed_width(lines: DataFrame, line_col: str, layout: Sequence[Slice],
                       keep: Sequence[str] = (), tokens: Sequence[str] = ("NA",)) -> DataFrame:
-    """S4: slice 1-based inclusive positions (gaps allowed) into typed columns."""
+    """Slice 1-based inclusive positions (gaps allowed) into typed columns."""
     line = F.col(line_col)
     return lines.select(*keep, *[slice_field(line, s, tokens).alias(s.name) for s in layout])
 
 
 def read_fixed_width(spark: SparkSession, path: str, layout: Sequence[Slice]) -> DataFrame:
-    """S4 over text files."""
+    """Fixed-width parsing over text files."""
     return parse_fixed_width(spark.read.text(path), "value", layout)
 
 
@@ -53,7 +53,7 @@ def fixed_width_line(fields: Sequence[tuple[Column, int]]) -> Column:
 
 def write_fixed_width(df: DataFrame, fields: Sequence[tuple[Column, int]], path: str,
                       distinct: bool = True) -> str:
-    """S6: headerless fixed-width text, one line per (distinct) row.
+    """Headerless fixed-width text, one line per (distinct) row.
 
     ``rpad`` both pads and cuts, so every line has the exact record width.
     """

@@ -1,4 +1,4 @@
-"""Sinks: extracts, staging refreshes and result stores (S7-S9).
+"""Sinks: extracts, staging refreshes and result stores.
 
 Nothing here deletes data. A "replaced" table is a new snapshot folder
 ``<target>/snapshot=<stamp>``; readers take the newest snapshot, so the
@@ -35,7 +35,7 @@ def stamp_name(prefix: str, period: str | None = None, as_of: dt.datetime | None
 def write_extract(df: DataFrame, columns: Sequence[str], path: str, fmt: str = "csv",
                   period: str | None = None, as_of: dt.datetime | None = None,
                   name: str = "extract") -> str:
-    """S7: export the listed columns that exist, in order, under a stamped name."""
+    """Export the listed columns that exist, in order, under a stamped name."""
     cols = [c for c in columns if c in df.columns]
     target = os.path.join(path, stamp_name(name, period, as_of))
     writer = df.select(*cols).write.mode("errorifexists")
@@ -67,7 +67,7 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
 
 def refresh_table(df: DataFrame, target: str, exported: int | None = None,
                   stamp: str | None = None) -> dict:
-    """S8: replace a staging table (new snapshot) and report rows exported,
+    """Replace a staging table (new snapshot) and report rows exported,
     loaded and rejected."""
     stamp, loaded = write_snapshot(df, target, stamp)
     exported = loaded if exported is None else exported
@@ -77,7 +77,7 @@ def refresh_table(df: DataFrame, target: str, exported: int | None = None,
 
 def store_run(df: DataFrame, target: str, day_col: str = "run_day", date_col: str = "run_date",
               key_cols: Sequence[str] = ()) -> str:
-    """S9: append results, partitioned by run day (and optional keys such as recipient).
+    """Append results, partitioned by run day (and optional keys such as recipient).
 
     Replacing one recipient's report for a day appends a newer version;
     :func:`newest_per_key` reads the latest one back.

@@ -1,4 +1,4 @@
-"""Table scans (S1) and CSV input (S2)."""
+"""Table scans and CSV input."""
 
 from __future__ import annotations
 

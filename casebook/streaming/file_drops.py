@@ -1,4 +1,4 @@
-"""Process each arriving feed file once (T1)."""
+"""Process each arriving feed file once."""
 
 from __future__ import annotations
 
