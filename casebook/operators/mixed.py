@@ -59,7 +59,8 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], max_iter: i
 
 def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], group: str,
                          by: Sequence[str] = (), max_iter: int = 40, tol: float = 1e-4,
-                         init_variance: float = 1.0, min_variance: float = 1e-6) -> DataFrame:
+                         init_variance: float = 1.0, min_variance: float = 1e-6,
+                         checkpoint_every: int = 5) -> DataFrame:
     """``logit P(y) = X beta + u_group``, ``u ~ N(0, variance)``, per ``by`` key.
 
     ``features`` excludes the intercept, which is always fitted. Rows with
@@ -94,6 +95,7 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
     def attach(frame, small):
         return frame.join(small, by, "inner")
 
+    parts = rows.rdd.getNumPartitions()
     keys = [tuple(r) for r in rows.select(*by).distinct().collect()]
     beta = {k: np.zeros(p) for k in keys}
     var = {k: init_variance for k in keys}
@@ -168,7 +170,17 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
         gj = attach(g.drop("var"), params_frame(new_beta, "_nb", True))
         fitted = sum((F.col(f"a{i}") * F.col(f"_nb{i}") for i in range(p)), F.lit(0.0))
         u_next = gj.select(*by, "_g", ((F.col("bz") - fitted) / (F.col("W") + F.lit(1.0) / F.col("_var"))).alias("_u"))
-        u = u_next.repartition(rows.rdd.getNumPartitions(), *by, "_g").checkpoint()
+        u_next = u_next.repartition(parts, *by, "_g")
+        if it % checkpoint_every == 0:
+            # Cut the lineage now and then; cached passes in between are
+            # recomputed from the last checkpoint if an executor is lost.
+            u_next = u_next.checkpoint()
+        else:
+            u_next = u_next.cache()
+            u_next.count()
+        if u is not None:
+            u.unpersist()
+        u = u_next
         g.unpersist()
         beta.update(new_beta)
     names = ["(intercept)", *features]
