@@ -143,3 +143,65 @@ def filter_patterns(df: DataFrame, col: str, include: Sequence[str] = ("%",),
     if exc:
         cond = cond & ~like_any(c, exc)
     return df.filter(F.coalesce(cond, F.lit(False)))
+
+
+#: Marker for :func:`recode`: unmapped values keep their own value.
+KEEP = object()
+
+
+def recode(df: DataFrame, col: str, mapping: Mapping[str, object], default=KEEP,
+           out: str | None = None) -> DataFrame:
+    """Map codes through a literal lookup.
+
+    Unmapped values keep their value (``default=KEEP``), take a constant, or
+    become NULL (``default=None``). A NULL code is unmapped. The lookup is a
+    literal map in the plan, so it runs inside generated code.
+    """
+    lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+    hit = F.try_element_at(lookup, F.col(col))
+    if default is KEEP:
+        value = F.coalesce(hit, F.col(col))
+    elif default is None:
+        value = hit
+    else:
+        value = F.coalesce(hit, F.lit(default))
+    return df.withColumn(out or col, value)
+
+
+def flag_codes(df: DataFrame, col: str, code_sets: Mapping[str, Sequence]) -> DataFrame:
+    """One 0/1 column per named code set: 1 when the code is in the set; NULL gives 0."""
+    return df.withColumns({name: F.when(F.col(col).isin(list(codes)), F.lit(1)).otherwise(F.lit(0))
+                           for name, codes in code_sets.items()})
+
+
+def format_report_columns(df: DataFrame, styles: Mapping[str, str | tuple]) -> DataFrame:
+    """Render columns as report text by style.
+
+    Styles: ``("text", width)`` keeps leading zeros by left-padding with
+    zeros to ``width``; ``"percent"`` appends a percent sign to the value
+    with two decimals, without scaling; ``"decimal"`` two decimals, no
+    grouping; ``"thousands"`` whole number with thousands separators;
+    ``"currency"`` a dollar sign and two decimals with separators. NULL
+    stays NULL.
+    """
+    out = {}
+    for c, style in styles.items():
+        x = F.col(c)
+        kind, arg = (style if isinstance(style, tuple) else (style, None))
+        if kind == "text":
+            s = x.cast("string")
+            out[c] = F.lpad(s, arg, "0") if arg else s
+        elif kind == "percent":
+            out[c] = F.concat(F.format_string("%.2f", x.cast("double")), F.lit("%"))
+        elif kind == "decimal":
+            out[c] = F.format_string("%.2f", x.cast("double"))
+        elif kind == "thousands":
+            out[c] = F.format_number(x.cast("double"), 0)
+        elif kind == "currency":
+            neg = x.cast("double") < 0
+            body = F.concat(F.lit("$"), F.format_number(F.abs(x.cast("double")), 2))
+            out[c] = F.when(neg, F.concat(F.lit("-"), body)).otherwise(body)
+        else:
+            raise ValueError(f"unknown style {kind!r} for column {c}")
+        out[c] = F.when(x.isNotNull(), out[c])
+    return df.withColumns(out)
