@@ -173,3 +173,43 @@ g AS (SELECT DISTINCT "left", unnest(range(0, 10))::INTEGER AS bin FROM e)
 SELECT g."left", g.bin, g.bin * 0.1::DOUBLE AS lower, (g.bin + 1) * 0.1::DOUBLE AS upper, count(e.bin)::BIGINT AS count
 FROM g LEFT JOIN e ON e."left" = g."left" AND e.bin = g.bin GROUP BY 1, 2
 """
+
+KNN_IMPUTE_SQL = """
+WITH e AS (
+  SELECT empid,
+       CASE WHEN isnan(satisfaction_level::DOUBLE) THEN NULL ELSE satisfaction_level::DOUBLE END AS x0,
+       CASE WHEN isnan(last_evaluation::DOUBLE) THEN NULL ELSE last_evaluation::DOUBLE END AS x1,
+       CASE WHEN isnan(average_montly_hours::DOUBLE) THEN NULL ELSE average_montly_hours::DOUBLE END AS x2,
+       CASE WHEN isnan(number_project::DOUBLE) THEN NULL ELSE number_project::DOUBLE END AS x3,
+       CASE WHEN isnan(time_spend_company::DOUBLE) THEN NULL ELSE time_spend_company::DOUBLE END AS x4
+  FROM employees),
+pairs AS (
+  SELECT r.empid AS rid, d.empid AS did,
+       r.x0 AS r0, r.x1 AS r1, r.x2 AS r2, r.x3 AS r3, r.x4 AS r4,
+       d.x0 AS d0, d.x1 AS d1, d.x2 AS d2, d.x3 AS d3, d.x4 AS d4,
+       CASE WHEN r.x0 IS NOT NULL AND d.x0 IS NOT NULL THEN pow(r.x0 - d.x0, 2) ELSE 0 END
+       + CASE WHEN r.x1 IS NOT NULL AND d.x1 IS NOT NULL THEN pow(r.x1 - d.x1, 2) ELSE 0 END
+       + CASE WHEN r.x2 IS NOT NULL AND d.x2 IS NOT NULL THEN pow(r.x2 - d.x2, 2) ELSE 0 END
+       + CASE WHEN r.x3 IS NOT NULL AND d.x3 IS NOT NULL THEN pow(r.x3 - d.x3, 2) ELSE 0 END
+       + CASE WHEN r.x4 IS NOT NULL AND d.x4 IS NOT NULL THEN pow(r.x4 - d.x4, 2) ELSE 0 END AS ss,
+       (r.x0 IS NOT NULL AND d.x0 IS NOT NULL)::INT + (r.x1 IS NOT NULL AND d.x1 IS NOT NULL)::INT + (r.x2 IS NOT NULL AND d.x2 IS NOT NULL)::INT + (r.x3 IS NOT NULL AND d.x3 IS NOT NULL)::INT + (r.x4 IS NOT NULL AND d.x4 IS NOT NULL)::INT AS m
+  FROM e r JOIN e d ON r.empid <> d.empid
+  WHERE r.x0 IS NULL OR r.x1 IS NULL OR r.x2 IS NULL OR r.x3 IS NULL OR r.x4 IS NULL),
+cand AS (SELECT *, sqrt(ss * 5.0 / m) AS dist FROM pairs WHERE m > 0),
+tasks AS (
+  SELECT rid, 0 AS c, d0 AS val, dist, did FROM cand WHERE r0 IS NULL AND d0 IS NOT NULL
+  UNION ALL SELECT rid, 1 AS c, d1 AS val, dist, did FROM cand WHERE r1 IS NULL AND d1 IS NOT NULL
+  UNION ALL SELECT rid, 2 AS c, d2 AS val, dist, did FROM cand WHERE r2 IS NULL AND d2 IS NOT NULL
+  UNION ALL SELECT rid, 3 AS c, d3 AS val, dist, did FROM cand WHERE r3 IS NULL AND d3 IS NOT NULL
+  UNION ALL SELECT rid, 4 AS c, d4 AS val, dist, did FROM cand WHERE r4 IS NULL AND d4 IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY rid, c ORDER BY dist, did) AS rn FROM tasks),
+fills AS (SELECT rid, c, avg(val) AS fill FROM ranked WHERE rn <= 5 GROUP BY rid, c)
+SELECT e.empid,
+       coalesce(e.x0, max(f.fill) FILTER (WHERE f.c = 0), (SELECT avg(x0) FROM e))::DOUBLE AS satisfaction_level,
+       coalesce(e.x1, max(f.fill) FILTER (WHERE f.c = 1), (SELECT avg(x1) FROM e))::DOUBLE AS last_evaluation,
+       coalesce(e.x2, max(f.fill) FILTER (WHERE f.c = 2), (SELECT avg(x2) FROM e))::DOUBLE AS average_montly_hours,
+       coalesce(e.x3, max(f.fill) FILTER (WHERE f.c = 3), (SELECT avg(x3) FROM e))::DOUBLE AS number_project,
+       coalesce(e.x4, max(f.fill) FILTER (WHERE f.c = 4), (SELECT avg(x4) FROM e))::DOUBLE AS time_spend_company
+FROM e LEFT JOIN fills f ON f.rid = e.empid
+GROUP BY e.empid, e.x0, e.x1, e.x2, e.x3, e.x4
+"""

@@ -26,6 +26,7 @@ CASES = [
     (employees.salary_left_crosstab, employees.SALARY_LEFT_CROSSTAB_SQL, ["employees"]),
     (employees.churn_rate_by_dimension, employees.CHURN_RATE_BY_DIMENSION_SQL, ["employees"]),
     (employees.mean_impute, employees.MEAN_IMPUTE_SQL, ["employees"]),
+    (employees.knn_impute, employees.KNN_IMPUTE_SQL, ["employees"]),
     (employees.satisfaction_histogram, employees.SATISFACTION_HISTOGRAM_SQL, ["employees"]),
     (incidents.incident_peer_score, incidents.INCIDENT_PEER_SCORE_SQL, ["incidents"]),
     (retention.retention_audit, retention.RETENTION_AUDIT_SQL, WAREHOUSE + ["purge_list"]),
