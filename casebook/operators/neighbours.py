@@ -14,8 +14,10 @@ column. The search therefore runs in rounds of growing radius:
 2. pairs farther than ``R`` are dropped; all donors within ``R`` are then
    known exactly, so a missing value with at least ``k`` such donors is
    resolved from its ``k`` nearest (ties by lower id);
-3. the rest go to the next round with a four times larger radius. The last
-   radius spans every column's range, so whatever donors exist are found.
+3. the rest go to the next round with a four times larger radius. The
+   first radius is where about ``k`` donors are expected if rows spread
+   evenly; the last spans every column's range, so whatever donors exist
+   are found.
 
 Each round's resolved fills are written to the checkpoint folder, cutting
 the lineage. Only the recipient patterns (at most ``2^n`` values) reach
@@ -77,12 +79,21 @@ def knn_fill(df: DataFrame, id_col: str, cols: Sequence[str], k: int = 5, rounds
     base = base.checkpoint()
 
     stats = base.agg(*[F.avg(x).alias(f"mean{i}") for i, x in enumerate(xs)],
-                     *[(F.max(x) - F.min(x)).alias(f"span{i}") for i, x in enumerate(xs)]).first()
+                     *[(F.max(x) - F.min(x)).alias(f"span{i}") for i, x in enumerate(xs)],
+                     F.count(F.lit(1)).alias("rows")).first()
     means = [stats[f"mean{i}"] for i in range(n)]
     span = max([stats[f"span{i}"] or 0.0 for i in range(n)] + [0.0])
     full = 2 ** n - 1
     r_max = math.sqrt(n) * span * 1.001 + 1e-9
-    radii = [r_max / growth ** (rounds - 1 - i) for i in range(rounds)]
+    # First radius: about where k donors are expected if rows spread evenly
+    # over the value box; then grow until the last radius covers everything.
+    # Any sequence ending at ``r_max`` gives the same, exact answer.
+    r = r_max * 0.5 * (k / max(stats["rows"], 1)) ** (1.0 / n)
+    radii = []
+    while r < r_max and len(radii) < rounds - 1:
+        radii.append(r)
+        r *= growth
+    radii.append(r_max)
 
     dist_sq = reduce(lambda a, b: a + b, [
         F.when(F.col(f"r.{x}").isNotNull() & F.col(f"d.{x}").isNotNull(),
