@@ -183,6 +183,8 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
         u = u_next
         g.unpersist()
         beta.update(new_beta)
+    if u is not None:
+        u.unpersist()
     names = ["(intercept)", *features]
     out = []
     for k in keys:
