@@ -31,14 +31,14 @@ def period_change(df: DataFrame, keys: Sequence[str], period: str, value: str,
     """The value at exactly ``period - 1`` for the same keys (NULL if absent).
 
     A bare ``lag`` would jump over gaps, so the prior comes from a range
-    frame of width one on the period (or a shifted self-join when there are
-    no keys, to avoid a single-partition window).
+    frame of width one on the period. Meant for rows already aggregated to
+    one per key and period: without keys the window is a single partition
+    of at most one row per period, which costs far less than the self-join
+    alternative (that would plan, and scan, the aggregated input twice).
     """
-    if keys:
-        w = Window.partitionBy(*keys).orderBy(F.col(period)).rangeBetween(-1, -1)
-        return df.withColumn(prior_col, F.max(F.col(value)).over(w))
-    prior = df.select((F.col(period) + 1).alias("_p"), F.col(value).alias(prior_col))
-    return (df.join(prior, df[period] == prior["_p"], "left").drop("_p"))
+    w = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    w = w.orderBy(F.col(period)).rangeBetween(-1, -1)
+    return df.withColumn(prior_col, F.max(F.col(value)).over(w))
 
 
 def trailing_average(df: DataFrame, keys: Sequence[str], period: str, value: str,
