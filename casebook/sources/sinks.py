@@ -13,7 +13,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SNAPSHOT = "snapshot"
@@ -49,13 +49,15 @@ def write_extract(df: DataFrame, columns: Sequence[str], path: str, fmt: str = "
 def write_snapshot(df: DataFrame, target: str, stamp: str | None = None) -> tuple[str, int]:
     """Write ``df`` as a new snapshot of ``target``; returns (stamp, rows written).
 
-    The row count is an ``observe`` metric collected during the write.
+    The row count is read back from the written files, where Parquet keeps
+    it in each file footer, so the data is not scanned a second time. (A
+    write-time ``Observation`` would also avoid a second pass, but it leaves
+    the session in a state where later MLlib closures cannot be serialized.)
     """
     stamp = stamp or run_stamp()
-    obs = Observation(f"snapshot_{uuid.uuid4().hex[:8]}")
     path = os.path.join(target, f"{SNAPSHOT}={stamp}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    return stamp, int(obs.get["rows"])
+    df.write.mode("errorifexists").parquet(path)
+    return stamp, int(df.sparkSession.read.parquet(path).count())
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
