@@ -12,9 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.llm.components import keep
+from casebook.operators.sizing import broadcast_if_small
+
 #: Payloads of at least this many bytes that repeat an earlier page's are stored as revisits.
 MIN_REVISIT_BYTES = 0
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Repeated digests are broadcast up to this many (about 100 bytes each), else joined by a shuffle.
+MAX_BROADCAST_DIGESTS = 500_000
 _HEX_FIVES = range(1, 41, 5)
 
 
@@ -34,16 +39,17 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
 
     A null page is an empty payload and a null address an empty one. Of pages with equal payloads,
     the one with the smallest id is the response and the others revisit it. ``date`` is the capture
-    date to record. Other columns are not read.
+    date to record. Page ids are not null and come once. Other columns are not read.
     """
     rows = pages.select(F.col(id_col).alias("page_id"), F.coalesce(F.col(url_col), F.lit("")).alias("url"),
                         F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
-    # Equal digests have equal bytes; copies are dropped before the shuffle.
-    rows.groupBy("digest").agg(F.first("payload").alias("payload")).write.parquet(os.path.join(path, "payloads"))
-    facts = rows.select("page_id", "url", "digest", F.octet_length("payload").alias("size"), base32_sha1(F.col("payload")).alias("sha1"))
-    firsts = facts.groupBy("digest").agg(F.min("page_id").alias("first"))
-    facts = facts.join(firsts, "digest")
+    # Only digests that come more than once need a join, and only ids and digests are shuffled for them.
+    repeated = (rows.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    repeated = broadcast_if_small(keep(repeated, "repeated"), MAX_BROADCAST_DIGESTS)
+    rows = rows.join(repeated, "digest", "left").withColumn("first", F.coalesce("first", "page_id"))
+    rows.where("page_id = first").select("digest", "payload").write.parquet(os.path.join(path, "payloads"))
+    facts = rows.withColumns({"size": F.octet_length("payload"), "sha1": base32_sha1(F.col("payload"))})
     revisit = (F.col("page_id") != F.col("first")) & (F.col("size") >= min_revisit_bytes)
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     header = F.concat(
