@@ -4,9 +4,9 @@ A text is its set of distinct five-word shingles. Two fixed permutations of the
 make the whole signature: the first scatters the shingles, the second, shifted circularly by k,
 gives coordinate k as its minimum. Texts that agree on all coordinates of a band share a bucket.
 
-Texts with equal sets are one class from the start. In a bucket, each class is compared with two
-pivots, its best connected class and its smallest, never with all others, so a bucket of any size
-costs in proportion to its rows. Pairs whose signatures could belong to alike sets are then checked
+Texts with equal sets are one class from the start. In a bucket, each class is compared with a few
+pivots, the best connected classes and some drawn at random. Small buckets are thereby compared in
+full, and a bucket of any size costs in proportion to its rows. Pairs whose signatures could belong to alike sets are then checked
 on the full sets, and links become components.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.llm.components import keep, smallest_reachable
@@ -31,6 +31,8 @@ BAND_ROWS = 4
 SIGNATURE_PERCENT = 50
 #: Ids of texts to verify are broadcast up to this many (8 bytes each), else joined by a shuffle.
 MAX_BROADCAST_IDS = 2_000_000
+#: So many best connected classes of a bucket, and as many drawn by a hash, are compared with all its others.
+PIVOTS = 6
 _BLOCK = 1 << 14
 
 
@@ -106,16 +108,17 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) of classes to verify: each class with two pivots of each of its buckets."""
+    """Pairs (``a`` < ``b``) of classes to verify: each class with the pivots of each of its buckets."""
     rows = classes.select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = keep(rows.join(shared, "bucket"), "buckets")
     reach = rows.groupBy("id").agg(F.sum("size").alias("reach"))
-    # Struct comparison: the widest reach first, of equals the smallest id.
-    pivots = rows.join(reach, "id").groupBy("bucket").agg(
-        F.max(F.struct("reach", (-F.col("id")).alias("less"))).alias("most"), F.min("id").alias("smallest"))
-    pivots = pivots.select("bucket", F.explode(F.array(-F.col("most.less"), F.col("smallest"))).alias("pivot"))
-    pairs = rows.join(pivots, "bucket").where("id <> pivot")
+    rows = keep(rows.join(reach, "id"), "reach")
+    # Spark keeps the first rows of each bucket before the shuffle, so no bucket is gathered whole.
+    widest = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("reach"), "id"))
+    drawn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "id"), "id"))
+    pivots = [rows.withColumn("place", place).where(F.col("place") <= PIVOTS).select("bucket", F.col("id").alias("pivot")) for place in (widest, drawn)]
+    pairs = rows.join(pivots[0].union(pivots[1]), "bucket").where("id <> pivot")
     pairs = pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
     sketches = classes.select("id", "sketch")
     return (pairs.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
