@@ -68,7 +68,7 @@ def _digits(value: Column) -> Column:
 def luhn(value: Column) -> Column:
     """Whether the digits of ``value`` pass the Luhn checksum."""
     digits = F.reverse(_digits(value))
-    doubled = lambda i: F.substring(digits, i, F.lit(1)).cast("int") * F.when(i % 2 == 0, 2).otherwise(1)
+    doubled = lambda i: F.substring(digits, i, F.lit(1)).try_cast("int") * F.when(i % 2 == 0, 2).otherwise(1)
     total = F.aggregate(F.sequence(F.lit(1), F.greatest(F.char_length(digits), F.lit(1))), F.lit(0),
                         lambda done, i: done + F.coalesce(doubled(i) - F.when(doubled(i) > 9, 9).otherwise(0), F.lit(0)))
     return total % 10 == 0
