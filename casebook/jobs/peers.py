@@ -45,13 +45,13 @@ def cluster_peers(spark: SparkSession, data_dir: str, cur: int = CURRENT_LOAD, r
                       *[F.col(f"raw_{c}").alias(c) for c in P.PEER_FEATURES])
 
 
-def elbow_curve(spark: SparkSession, data_dir: str, cur: int = CURRENT_LOAD, restarts: int = 10) -> DataFrame:
+def elbow_curve(spark: SparkSession, data_dir: str, cur: int = CURRENT_LOAD, restarts: int = 25) -> DataFrame:
     """Within-cluster sum of squares for k = 1..10."""
     z = _z(spark, data_dir, cur).fillna(0.0, P.PEER_FEATURES)
     return M.elbow_curve(z, "county", P.PEER_FEATURES, 10, restarts)
 
 
-def silhouette_curve(spark: SparkSession, data_dir: str, cur: int = CURRENT_LOAD, restarts: int = 10) -> DataFrame:
+def silhouette_curve(spark: SparkSession, data_dir: str, cur: int = CURRENT_LOAD, restarts: int = 25) -> DataFrame:
     """Mean Euclidean silhouette for k = 2..10 (singletons score 0)."""
     z = _z(spark, data_dir, cur).fillna(0.0, P.PEER_FEATURES)
     n = z.count()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.plans import retention as R
-from casebook.session import output_root
+from casebook.session import output_root, path_exists
 from casebook.sources.sinks import read_current, run_stamp, write_snapshot
 from casebook.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def ledger_path(spark: SparkSession) -> str:
 
 def current_ledger(spark: SparkSession) -> DataFrame:
     path = ledger_path(spark)
-    if os.path.exists(path.replace("file:", "")):
+    if path_exists(spark, path):
         return read_current(spark, path)
     return R.empty_ledger(spark)
 

@@ -36,7 +36,9 @@ def filter_groups(df: DataFrame, keys: Sequence[str], min_count: int | None = No
         g = g.filter(F.col("_n") >= min_count)
     if max_count is not None:
         g = g.filter(F.col("_n") <= max_count)
-    return df.join(g.select(*keys), list(keys), "left_semi")
+    g = g.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
+    same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    return df.join(g, same, "left_semi")
 
 
 def merge_survivors(df: DataFrame, keys: Sequence[str], order: Sequence[OrderItem],

@@ -190,7 +190,7 @@ def format_report_columns(df: DataFrame, styles: Mapping[str, str | tuple]) -> D
         kind, arg = (style if isinstance(style, tuple) else (style, None))
         if kind == "text":
             s = x.cast("string")
-            out[c] = F.lpad(s, arg, "0") if arg else s
+            out[c] = F.when(F.char_length(s) < arg, F.lpad(s, arg, "0")).otherwise(s) if arg else s
         elif kind == "percent":
             out[c] = F.concat(F.format_string("%.2f", x.cast("double")), F.lit("%"))
         elif kind == "decimal":

@@ -65,7 +65,8 @@ def fill_down_up(df: DataFrame, keys: Sequence[str], order: Sequence[OrderItem],
     """Carry the last known value forward, then fill leading gaps backward."""
     base = Window.partitionBy(*keys).orderBy(*sort_columns(order))
     down = base.rowsBetween(Window.unboundedPreceding, 0)
-    up = base.rowsBetween(0, Window.unboundedFollowing)
+    # Where nothing earlier is known, the next known value is the first of the whole group.
+    up = base.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for c in cols:
         df = df.withColumn(c + suffix, F.coalesce(
             F.col(c), F.last(F.col(c), ignorenulls=True).over(down),

@@ -55,8 +55,8 @@ def audit_retention(purge_list: DataFrame, tables: Mapping[str, DataFrame],
                     categories: Mapping[str, str] = CATEGORY_COLUMNS, flag: str = FLAG_COLUMN) -> DataFrame:
     """Per category and table, distinct processed ids still present on an unmasked row.
 
-    Unmasked rows are exploded to (category, id) pairs and deduplicated
-    (map-side), so the rule's "any column matches" becomes one equi-join
+    Unmasked rows are exploded to (category, id) pairs, reduced to the ids
+    due and only then deduplicated, so the rule's "any column matches" becomes one equi-join
     instead of a disjunctive nested-loop join.
     """
     ids = processed_ids(purge_list)
@@ -66,8 +66,8 @@ def audit_retention(purge_list: DataFrame, tables: Mapping[str, DataFrame],
         pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("category"), F.col(col).cast("long").alias("id_value"))
                                     for c, col in categories.items()]))
         keys = (df.filter(unflagged(F.col(flag))).select(pairs.alias("p"))
-                .select("p.category", "p.id_value").filter(F.col("id_value").isNotNull()).distinct())
-        hits = keys.join(ids, ["category", "id_value"], "inner")
+                .select("p.category", "p.id_value").filter(F.col("id_value").isNotNull()))
+        hits = keys.join(ids, ["category", "id_value"], "left_semi").distinct()
         counts = hits.groupBy("category").agg(F.count(F.lit(1)).alias("violations"))
         grid = spark.createDataFrame([(c,) for c in categories], "category string")
         frames.append(grid.join(counts, "category", "left").fillna(0, ["violations"])
