@@ -4,10 +4,12 @@ A text is its set of distinct five-word shingles. Two fixed permutations of the
 make the whole signature: the first scatters the shingles, the second, shifted circularly by k,
 gives coordinate k as its minimum. Texts that agree on all coordinates of a band share a bucket.
 
-Texts with equal sets are one class from the start. In a bucket, each class is compared with a few
-pivots, the best connected classes and some drawn at random. Small buckets are thereby compared in
-full, and a bucket of any size costs in proportion to its rows. Pairs whose signatures could belong to alike sets are then checked
-on the full sets, and links become components.
+Texts with equal sets are one class from the start. In a bucket, each class is first compared with two
+pivots, the best connected class and the one with the smallest hash of its id. Pairs whose signatures could belong to alike
+sets are checked on the full sets, and links become components. That settles nearly all of a large
+group of copies at a cost in proportion to its rows. Only classes that are still apart from their
+bucket's largest component are then compared with everything else in the bucket, in blocks, so no
+pair of classes that share a bucket is left out unless they are in one component already.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.llm.components import keep, smallest_reachable
@@ -31,8 +33,9 @@ BAND_ROWS = 4
 SIGNATURE_PERCENT = 50
 #: Ids of texts to verify are broadcast up to this many (8 bytes each), else joined by a shuffle.
 MAX_BROADCAST_IDS = 2_000_000
-#: So many best connected classes of a bucket, and as many drawn by a hash, are compared with all its others.
-PIVOTS = 6
+#: Classes of a bucket that are still apart are compared in blocks of about so many classes and shingles.
+BLOCK_CLASSES = 64
+BLOCK_SHINGLES = 1 << 17
 _BLOCK = 1 << 14
 
 
@@ -107,31 +110,109 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(100 * (left == right).sum(1) >= SIGNATURE_PERCENT * COORDINATES))
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) of classes to verify: each class with the pivots of each of its buckets."""
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    """``bucket`` and ``id`` of classes that share a bucket, with its pivots ``best`` and ``drawn``."""
     rows = classes.select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = keep(rows.join(shared, "bucket"), "buckets")
     reach = rows.groupBy("id").agg(F.sum("size").alias("reach"))
-    rows = keep(rows.join(reach, "id"), "reach")
-    # Spark keeps the first rows of each bucket before the shuffle, so no bucket is gathered whole.
-    widest = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("reach"), "id"))
-    drawn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "id"), "id"))
-    pivots = [rows.withColumn("place", place).where(F.col("place") <= PIVOTS).select("bucket", F.col("id").alias("pivot")) for place in (widest, drawn)]
-    pairs = rows.join(pivots[0].union(pivots[1]), "bucket").where("id <> pivot")
-    pairs = pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    # The same classes tend to be pivots of all the buckets of a group, so few distinct pairs arise.
+    best = F.max_by("id", F.struct("reach", "id"))
+    drawn = F.min_by("id", F.struct(F.xxhash64("id"), "id"))
+    pivots = rows.join(reach, "id").groupBy("bucket").agg(best.alias("best"), drawn.alias("drawn"))
+    return keep(rows.join(pivots, "bucket").select("bucket", "id", "best", "drawn"), "pivots")
+
+
+def _pivot_pairs(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) of each class with the pivots of its buckets, if their signatures are alike."""
+    pairs = (buckets.select("id", F.explode(F.array_distinct(F.array("best", "drawn"))).alias("pivot")).where("id <> pivot")
+             .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
     sketches = classes.select("id", "sketch")
     return (pairs.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
             .select("a", "b", "left", "right").mapInArrow(_alike, "a long, b long"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+def _block(column: pa.Array, row: int, value: str) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Ids, components and values of the classes in one block."""
+    classes = column[row].values
+    return np.asarray(classes.field("id")), np.asarray(classes.field("component")), classes.field(value)
+
+
+def _alike_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The classes of two blocks that have an alike signature in another component."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            (ids, own, left), (others, their, right) = (_block(batch.column(k), row, "sketch") for k in (1, 2))
+            left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, COORDINATES) for x in (left, right))
+            agree = np.stack([(x == right).sum(1) for x in left])
+            alike = (100 * agree >= SIGNATURE_PERCENT * COORDINATES) & (own[:, None] != their[None])
+            some = np.union1d(ids[alike.any(1)], others[alike.any(0)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), batch.column(0)[row].as_py())), pa.array(some)], ["bucket", "id"])
+
+
+def common_sizes(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """Sizes of the intersections of all sets of ``left`` with all of ``right``, by matrix products."""
+    flat = [(np.repeat(np.arange(len(x)), x.value_lengths()), np.asarray(x.flatten())) for x in (left, right)]
+    shared = np.intersect1d(flat[0][1], flat[1][1])
+    common = np.zeros((len(left), len(right)), np.int64)
+    for first in range(0, len(shared), _BLOCK):
+        some = shared[first:first + _BLOCK]
+        present = []
+        for (owner, items), count in zip(flat, common.shape, strict=True):
+            place = np.minimum(np.searchsorted(some, items), len(some) - 1)
+            hit = some[place] == items
+            present.append(np.zeros((count, len(some)), np.float32))
+            present[-1][owner[hit], place[hit]] = 1
+        common += (present[0] @ present[1].T).astype(np.int64)
+    return common
+
+
+def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components that a link joins between two blocks, by the full shingle sets."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            (_, own, left), (_, their, right) = (_block(batch.column(k), row, "shingles") for k in (1, 2))
+            common = common_sizes(left, right)
+            union = np.asarray(left.value_lengths())[:, None] + np.asarray(right.value_lengths())[None] - common
+            x, y = np.nonzero((100 * common >= SIMILAR_PERCENT * union) & (own[:, None] != their[None]))
+            joined = np.unique(np.stack([own[x], their[y]], 1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(joined[:, 0]), pa.array(joined[:, 1])], ["a", "b"])
+
+
+def _block_pairs(rows: DataFrame, value: str) -> DataFrame:
+    """Blocks of the classes outside their bucket's largest component, each with all blocks of the bucket."""
+    def blocks(some: DataFrame, name: str) -> DataFrame:
+        return (some.groupBy("bucket", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+                .agg(F.collect_list(F.struct("id", "component", value)).alias(name)).drop("block"))
+
+    return blocks(rows.where("component <> largest"), "left").join(blocks(rows, "right"), "bucket").select("bucket", "left", "right")
+
+
+def _links_still_missing(buckets: DataFrame, classes: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between components whose classes share a bucket but weren't compared so far."""
+    rows = (buckets.where("id <> best AND id <> drawn").join(classes.select("id", "n_shingles", "sketch"), "id").join(found, "id", "left")
+            .select("bucket", "id", F.coalesce("component", "id").alias("component"), "n_shingles", "sketch"))
+    parts = rows.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
+    blocks = F.ceil(F.sum("size") / BLOCK_CLASSES + F.sum("shingles") / BLOCK_SHINGLES)
+    apart = (parts.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), blocks.alias("blocks"),
+                                         F.count("*").alias("parts")).where("parts > 1").drop("parts"))
+    rows = keep(rows.join(apart, "bucket"), "apart")
+    alike = keep(_block_pairs(rows, "sketch").mapInArrow(_alike_in_blocks, "bucket long, id long").distinct(), "alike")
+    sets = _shingles(texts, alike.select("id").distinct())
+    rows = rows.drop("sketch").join(alike, ["bucket", "id"], "left_semi").join(sets, "id")
+    return keep(_block_pairs(rows, "shingles").mapInArrow(_links_in_blocks, "a long, b long").distinct(), "missing-links")
+
+
+def _shingles(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The full shingle sets of the texts with these ids."""
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
-    sets = texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>")
-    sets = keep(sets, "shingles")
+    return keep(texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    sets = _shingles(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     joined = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     common = F.size(F.array_intersect("left", "right"))
     return joined.where(100 * common >= SIMILAR_PERCENT * (F.size("left") + F.size("right") - common)).select("a", "b")
@@ -152,8 +233,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = keep(signed.select("id", "n_shingles", "digest").join(first, "digest", "left")
                    .select("id", "n_shingles", F.coalesce("first", "id").alias("first")), "classes")
     classes = signed.where("n_shingles > 0").join(members.where("id = first").select("id"), "id", "left_semi")
-    pairs = keep(_candidates(classes), "pairs")
-    found = smallest_reachable(_verified(pairs, texts))
+    buckets = _shared_buckets(classes)
+    found = smallest_reachable(_verified(keep(_pivot_pairs(buckets, classes), "pairs"), texts))
+    missing = _links_still_missing(buckets, classes, found, texts)
+    if not missing.isEmpty():
+        found = smallest_reachable(found.toDF("a", "b").union(missing))
     return (members.join(found.select(F.col("id").alias("first"), "component"), "first", "left")
             .select("id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
             .withColumn("kept", F.col("component_id") == F.col("id")).withColumnRenamed("id", id_col))

@@ -87,8 +87,7 @@ def test_near_duplicates_match_all_pairs(spark, docs, empty):
 def test_near_duplicates_in_one_large_group(spark):
     """Hundreds of edited copies of one text, many just under the limit with each other.
 
-    A large bucket is compared with some pivots only, so a text whose one link leads to no pivot can
-    stay alone. Nothing may be linked wrongly, and 99 in 100 texts must have the component of all pairs.
+    Some have a single link, which leads to no pivot; all must have the component of all pairs.
     """
     ship_package(spark)
     rng = np.random.default_rng(9)
@@ -109,8 +108,7 @@ def test_near_duplicates_in_one_large_group(spark):
                 x, y = root(a), root(b)
                 component[max(x, y)] = min(x, y)
     got = by_id(near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
-    assert all(root(i) == root(got[i]["component_id"]) for i in range(len(texts)))
-    assert sum(got[i]["component_id"] == root(i) for i in range(len(texts))) >= 0.99 * len(texts)
+    assert [got[i]["component_id"] for i in range(len(texts))] == [root(i) for i in range(len(texts))]
 
 
 def test_fingerprints_compare_texts_with_edits(docs, empty):
