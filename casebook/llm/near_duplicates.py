@@ -139,15 +139,18 @@ def _block(column: pa.Array, row: int, value: str) -> tuple[np.ndarray, np.ndarr
 
 
 def _alike_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The classes of two blocks that have an alike signature in another component."""
+    """The classes of two blocks that have an alike signature in another component, each once a batch."""
     for batch in batches:
+        found = [np.zeros((0, 2), np.int64)]
         for row in range(batch.num_rows):
             (ids, own, left), (others, their, right) = (_block(batch.column(k), row, "sketch") for k in (1, 2))
             left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, COORDINATES) for x in (left, right))
             agree = np.stack([(x == right).sum(1) for x in left])
             alike = (100 * agree >= SIGNATURE_PERCENT * COORDINATES) & (own[:, None] != their[None])
             some = np.union1d(ids[alike.any(1)], others[alike.any(0)])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), batch.column(0)[row].as_py())), pa.array(some)], ["bucket", "id"])
+            found.append(np.stack([np.full(len(some), batch.column(0)[row].as_py()), some], 1))
+        rows = np.unique(np.concatenate(found), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(rows[:, 0]), pa.array(rows[:, 1])], ["bucket", "id"])
 
 
 def common_sizes(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
