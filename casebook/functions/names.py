@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 SINGLE_LETTER_FOLDS = {"Ø": "O", "ø": "o", "Đ": "D", "đ": "d", "Ł": "L", "ł": "l",
                        "Ħ": "H", "ħ": "h", "ı": "i", "Ŧ": "T", "ŧ": "t", "Ð": "D", "ð": "d"}
 #: Latin letters that fold to two letters.
-MULTI_LETTER_FOLDS = {"ß": "SS", "Æ": "AE", "æ": "AE", "Œ": "OE", "œ": "OE", "Þ": "TH", "þ": "TH"}
+MULTI_LETTER_FOLDS = {"ß": "SS", "ẞ": "SS", "Æ": "AE", "æ": "AE", "Œ": "OE", "œ": "OE", "Þ": "TH", "þ": "TH"}
 #: Surname parts never used alone as a variant.
 SURNAME_PARTICLES = ["LA", "MC", "DE", "ST", "ST.", "DEL", "JR", "JR.", "A", "O"]
 
 
 def _fold_table() -> tuple[str, str]:
-    """Source and target strings for ``translate``: every Latin-1 and Latin
-    Extended-A/B letter whose canonical decomposition starts with an ASCII
-    letter maps to that letter; the hand-made folds are added."""
+    """Source and target strings for ``translate``: every Latin-1, Latin
+    Extended-A/B and Extended Additional letter whose canonical decomposition
+    starts with an ASCII letter maps to that letter; the hand-made folds are
+    added. Combining marks have no target, so they are removed."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         if ch in MULTI_LETTER_FOLDS:
             continue
@@ -32,7 +33,8 @@ def _fold_table() -> tuple[str, str]:
         if base != ch and base.isascii() and base.isalpha():
             src.append(ch)
             dst.append(base)
-    return "".join(src), "".join(dst)
+    marks = map(chr, range(0x0300, 0x0370))
+    return "".join([*src, *marks]), "".join(dst)
 
 
 _FOLD_SRC, _FOLD_DST = _fold_table()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from casebook.functions.names import normalize_names
 from casebook.operators.aggregates import filter_groups
 from casebook.operators.windows import fill_down_up
 from casebook.session import path_exists
@@ -22,3 +23,11 @@ def test_fill_takes_earlier_then_later_values(spark):
 def test_path_exists_takes_urls(spark, tmp_path):
     assert path_exists(spark, f"file://{tmp_path}") and path_exists(spark, str(tmp_path))
     assert not path_exists(spark, f"file://{tmp_path}/none")
+
+
+def test_names_fold_all_latin_letters(spark):
+    names = ["Nguy\u1ec5n", "Nguye\u0302\u0303n", " Jos\u00e9 ", "Stra\u1e9eer", "\u0141ukasz", "\t", None]
+    df = spark.createDataFrame(list(enumerate(names)), "i int, name string")
+    got = normalize_names(df, ["name"], keys=["name"]).orderBy("i").collect()
+    assert [r["name"] for r in got] == ["NGUYEN", "NGUYEN", "JOSE", "STRASSER", "LUKASZ", None, None]
+    assert got[0]["name_key"] == "NGUYEN"
