@@ -107,37 +107,28 @@ def churn_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.classification_report(pred, "label", "prediction")
 
 
-#: Search grids per model family (a small grid keeps the run bounded).
+#: Settings searched per model family. Boosted trees grow one after another and level by level,
+#: so deep or long ones take far longer; pass wider ``grids`` to search them too.
 SEARCH_GRIDS = {
-    "random_forest": {"numTrees": [130], "impurity": ["gini", "entropy"], "maxDepth": [3, 8],
-                      "featureSubsetStrategy": ["log2"]},
-    "boosted_trees": {"stepSize": [0.1], "maxDepth": [3, 6], "maxIter": [30], "minInstancesPerNode": [4]},
+    "random_forest": {"numTrees": [10, 50, 100, 130], "impurity": ["gini", "entropy"], "maxDepth": [2, 3],
+                      "featureSubsetStrategy": ["sqrt", "log2"]},
+    "boosted_trees": {"stepSize": [0.5, 0.1, 0.01, 0.001], "maxDepth": [3, 5], "maxIter": [10, 50],
+                      "minInstancesPerNode": [4]},
 }
 
 
-def churn_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_model_selection(spark: SparkSession, data_dir: str, grids: dict = SEARCH_GRIDS) -> DataFrame:
     """Best setting per family by stratified five-fold accuracy on training rows,
     with its test accuracy after refitting on all training rows."""
     train, test = CH.feature_table(read_table(spark, data_dir, "employees"))
     train = FT.stratified_folds(train, CH.LABEL, "empid", 5).cache()
-    rows = M.select_model(train, test, CH.FEATURES, CH.LABEL, SEARCH_GRIDS)
+    rows = M.select_model(train, test, CH.FEATURES, CH.LABEL, grids)
     return spark.createDataFrame(rows, "family string, params string, cv_accuracy double, test_accuracy double")
 
 
 def churn_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the churn model trained on this input is saved: keyed by a
-    fingerprint of the input table's files, so new data trains a new model."""
-    import hashlib
-    src = os.path.join(data_dir, "employees.parquet")
-    parts = [os.path.abspath(src)]
-    if os.path.isdir(src):
-        for name in sorted(os.listdir(src)):
-            st = os.stat(os.path.join(src, name))
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-    elif os.path.exists(src):
-        st = os.stat(src)
-        parts.append(f"{st.st_size}:{int(st.st_mtime)}")
-    key = hashlib.sha1("|".join(parts + [repr(sorted(CH.BOOSTED_SETTINGS.items()))]).encode()).hexdigest()[:16]
+    """Where the churn model trained on these rows is saved, so new data trains a new model."""
+    key = CH.fingerprint(read_table(spark, data_dir, "employees"))
     return os.path.join(output_root(spark), "models", f"churn_boosted_trees_{key}")
 
 

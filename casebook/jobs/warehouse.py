@@ -7,12 +7,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from casebook.plans import validation as V
 from casebook.plans.reports import build_reports
-from casebook.plans.rules import run_validation
+from casebook.plans.rules import RULE_FAILURES, plan_validation, settle, union_results
 from casebook.session import output_root
-from casebook.sources.sinks import store_run
+from casebook.sources.sinks import run_stamp, store_run
 from casebook.sources.tables import read_table, table_exists
 
 SNAPSHOTS = "care_snapshots"
@@ -44,12 +45,18 @@ def reports_path(spark: SparkSession) -> str:
 
 
 def _store_and_read(spark, results: DataFrame, run_date) -> DataFrame:
-    """Append a run's results to the results store and read that run back."""
+    """Append a run's results to the results store and read that run back.
+
+    The run's own id tells it from a rerun for the same date.
+    """
     target = results_path(spark)
+    run_id = run_stamp(run_date)
+    results = results.withColumn("run_id", F.lit(run_id))
     store_run(results, target)
-    stored = spark.read.parquet(target)
+    # With the schema given, a run without any result reads back as an empty table.
+    stored = spark.read.schema(results.schema.add("run_day", DateType())).parquet(target)
     return stored.filter((F.col("run_day") == F.lit(run_date.date()))
-                         & (F.col("run_date") == F.lit(run_date).cast("timestamp_ntz"))).drop("run_day")
+                         & (F.col("run_id") == F.lit(run_id))).drop("run_day", "run_id")
 
 
 def row_count_check(spark: SparkSession, data_dir: str, lo: int | None = None, hi: int | None = None,
@@ -173,9 +180,12 @@ def _current(spark, data_dir) -> int:
 def _run(spark, data_dir, only_table=None, current=None, run_date=None, loads=None) -> tuple[DataFrame, dt.datetime]:
     run_date = run_date or dt.datetime.now().replace(microsecond=0)
     current = current or _current(spark, data_dir)
-    results = run_validation(spark, read_table(spark, data_dir, "check_rules"), _rule_tables(spark, data_dir),
-                             current, run_date, only_table=only_table, loads=loads)
-    return _store_and_read(spark, results, run_date), run_date
+    planned = plan_validation(spark, read_table(spark, data_dir, "check_rules"), _rule_tables(spark, data_dir),
+                              current, run_date, only_table=only_table, loads=loads)
+    try:
+        return _store_and_read(spark, union_results(spark, planned), run_date), run_date
+    except RULE_FAILURES:  # one rule fails the whole union: run them one by one
+        return _store_and_read(spark, union_results(spark, settle(spark, planned, run_date)), run_date), run_date
 
 
 def monthly_load_validation(spark: SparkSession, data_dir: str, current: int | None = None,

@@ -57,8 +57,27 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], max_iter: i
     return glm.fit(data)
 
 
+def _extrapolate(steps: list[float], variance: float) -> float:
+    """The next variance to try, from the steps so far (kept in ``steps``).
+
+    The fixed-point steps approach their limit geometrically, and slowly for
+    a variance near zero. Every fourth step therefore jumps to the limit that
+    the last three point to on the log scale, by at most a factor of e^2.
+    """
+    steps.append(math.log(variance))
+    if len(steps) < 4:
+        return variance
+    first, second = steps[2] - steps[1], steps[3] - steps[2]
+    steps.clear()
+    if first * second <= 0:
+        return variance
+    ratio = second / first
+    jump = second * ratio / (1 - ratio) if ratio < 1 else math.copysign(2.0, second)
+    return variance * math.exp(max(-2.0, min(2.0, jump)))
+
+
 def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], group: str,
-                         by: Sequence[str] = (), max_iter: int = 40, tol: float = 1e-4,
+                         by: Sequence[str] = (), max_iter: int = 100, tol: float = 1e-4,
                          init_variance: float = 1.0, min_variance: float = 1e-6,
                          checkpoint_every: int = 5) -> DataFrame:
     """``logit P(y) = X beta + u_group``, ``u ~ N(0, variance)``, per ``by`` key.
@@ -70,7 +89,11 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
     example an empty and a growth variant) can be stacked under one key
     column and fitted in the same passes. Returns one row per key and term
     with the estimate and standard error, plus the key's variance, Laplace
-    log-likelihood, observation and group counts and the passes used.
+    log-likelihood, observation and group counts, the passes used and whether
+    the estimates settled. A key leaves the passes once it has settled or its
+    estimates run off (``converged`` is false then, and after ``max_iter``
+    passes). A key with a single outcome has no finite estimate: it gets one
+    intercept row with NULL estimates.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -96,14 +119,19 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
         return frame.join(small, by, "inner")
 
     parts = rows.rdd.getNumPartitions()
-    keys = [tuple(r) for r in rows.select(*by).distinct().collect()]
+    outcomes = rows.groupBy(*by).agg(F.min("_y").alias("lo"), F.max("_y").alias("hi"), F.sum("_n").alias("nobs"),
+                                     F.count_distinct("_g").alias("groups")).collect()
+    keys = [tuple(r[b] for b in by) for r in outcomes if r["lo"] != r["hi"]]
     beta = {k: np.zeros(p) for k in keys}
     var = {k: init_variance for k in keys}
+    steps = {k: [] for k in keys}
+    open_keys = set(keys)
     u = None
     stats = {}
-    it = 0
     for it in range(1, max_iter + 1):
-        r = attach(rows, params_frame(beta, "_b", True))
+        if not open_keys:
+            break
+        r = attach(rows, params_frame({k: beta[k] for k in open_keys}, "_b", True))
         r = r.join(u, [*by, "_g"], "left") if u is not None else r.withColumn("_u", F.lit(0.0))
         uu = F.coalesce(F.col("_u"), F.lit(0.0))
         eta = sum((F.col(f"_b{i}") * F.col(xs[i]) for i in range(p)), F.lit(0.0)) + uu
@@ -132,8 +160,6 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
                F.count(F.lit(1)).alias("groups"), F.sum("nobs").alias("nobs")]
         gl += [F.max(F.abs(F.col(f"a{k}"))).alias(f"used{k}") for k in range(p)]
         tot = g.groupBy(*by).agg(*gl).collect()
-        delta = 0.0
-        new_beta = {}
         for row in tot:
             k = tuple(row[b] for b in by)
             active = [i for i in range(p) if i == 0 or (row[f"used{i}"] or 0) > 0]
@@ -155,19 +181,19 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
             laplace = row["ll"] - row["su2"] / (2 * v_old) - 0.5 * row["logdet"]
             v_new = row["su2"] / row["edf"] if row["edf"] and row["edf"] > 0 else min_variance
             v_new = max(v_new, min_variance)
-            if np.max(np.abs(b_new)) < SEPARATION_LIMIT:
-                # A key whose estimates run off (complete separation) has no
-                # finite optimum; it does not hold back the other keys.
-                delta = max(delta, float(np.max(np.abs(b_new - beta[k]))),
-                            abs(v_new - v_old) / max(v_old, 1e-3))
-            new_beta[k] = b_new
-            stats[k] = {"cov": cov_a, "active": active, "var": v_old, "loglik": laplace,
-                        "groups": row["groups"], "nobs": row["nobs"]}
-            var[k] = v_new
-        if delta < tol:
+            delta = max(float(np.max(np.abs(b_new - beta[k]))), abs(v_new - v_old) / max(v_old, 1e-3))
+            # Complete separation has no finite optimum: such a key stops unsettled.
+            runs_off = bool(np.max(np.abs(b_new)) >= SEPARATION_LIMIT)
+            stats[k] = {"cov": cov_a, "active": active, "var": v_old, "loglik": laplace, "passes": it,
+                        "groups": row["groups"], "nobs": row["nobs"], "converged": delta < tol and not runs_off}
+            if delta < tol or runs_off:
+                open_keys.discard(k)
+            beta[k] = b_new
+            var[k] = max(_extrapolate(steps[k], v_new), min_variance)
+        if not open_keys:
             break
         # New intercepts from this pass's sums, under the new fixed effects and variance.
-        gj = attach(g.drop("var"), params_frame(new_beta, "_nb", True))
+        gj = attach(g.drop("var"), params_frame({k: beta[k] for k in open_keys}, "_nb", True))
         fitted = sum((F.col(f"a{i}") * F.col(f"_nb{i}") for i in range(p)), F.lit(0.0))
         u_next = gj.select(*by, "_g", ((F.col("bz") - fitted) / (F.col("W") + F.lit(1.0) / F.col("_var"))).alias("_u"))
         u_next = u_next.repartition(parts, *by, "_g")
@@ -182,7 +208,6 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
             u.unpersist()
         u = u_next
         g.unpersist()
-        beta.update(new_beta)
     if u is not None:
         u.unpersist()
     names = ["(intercept)", *features]
@@ -194,13 +219,17 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
         for j, i in enumerate(s["active"]):
             c = s["cov"][j, j]
             out.append((*k, names[i], float(beta[k][i]), math.sqrt(c) if c > 0 else None, float(s["var"]),
-                        float(s["loglik"]), int(s["nobs"]), int(s["groups"]), it))
+                        float(s["loglik"]), int(s["nobs"]), int(s["groups"]), s["passes"], s["converged"]))
+    for r in outcomes:
+        if r["lo"] == r["hi"]:
+            out.append((*[r[b] for b in by], names[0], None, None, None, None, int(r["nobs"]), int(r["groups"]), 0, False))
     if by == ["_key"]:
         out = [row[1:] for row in out]
         by = []
     schema_by = [f"{b} {dict(rows.dtypes)[b]}" for b in by]
     schema = ", ".join(schema_by + ["term string", "estimate double", "std_error double", "variance double",
-                                    "loglik double", "n_obs bigint", "n_groups bigint", "iterations int"])
+                                    "loglik double", "n_obs bigint", "n_groups bigint", "iterations int",
+                                    "converged boolean"])
     return spark.createDataFrame(out, schema)
 
 

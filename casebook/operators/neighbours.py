@@ -58,6 +58,29 @@ def _probe_offsets(n: int) -> list[tuple[int, list[int]]]:
     return out
 
 
+def search_radii(spans: Sequence[float], rows: int, k: int, r_max: float, rounds: int, growth: float) -> list[float]:
+    """Radii of the search rounds: the first is where about ``k`` donors are expected
+    if rows spread evenly over the value box, the last covers everything.
+
+    A column narrower than the radius does not limit the donors, so each
+    column counts with its own span. Any sequence ending at ``r_max`` gives
+    the same, exact answer.
+    """
+    def expected(radius):
+        return rows * math.prod(min(1.0, 2 * radius / s) for s in spans if s > 0)
+
+    lo, hi = 0.0, r_max
+    for _ in range(60):
+        mid = (lo + hi) / 2
+        lo, hi = (lo, mid) if expected(mid) >= k else (mid, hi)
+    radii = []
+    r = hi
+    while r > 0 and r < r_max and len(radii) < rounds - 1:
+        radii.append(r)
+        r *= growth
+    return radii + [r_max]
+
+
 def knn_fill(df: DataFrame, id_col: str, cols: Sequence[str], k: int = 5, rounds: int = 6,
              growth: float = 4.0) -> DataFrame:
     """Fill each NULL (or NaN) in ``cols`` with the mean of that column over the
@@ -85,15 +108,7 @@ def knn_fill(df: DataFrame, id_col: str, cols: Sequence[str], k: int = 5, rounds
     span = max([stats[f"span{i}"] or 0.0 for i in range(n)] + [0.0])
     full = 2 ** n - 1
     r_max = math.sqrt(n) * span * 1.001 + 1e-9
-    # First radius: about where k donors are expected if rows spread evenly
-    # over the value box; then grow until the last radius covers everything.
-    # Any sequence ending at ``r_max`` gives the same, exact answer.
-    r = r_max * 0.5 * (k / max(stats["rows"], 1)) ** (1.0 / n)
-    radii = []
-    while r < r_max and len(radii) < rounds - 1:
-        radii.append(r)
-        r *= growth
-    radii.append(r_max)
+    radii = search_radii([stats[f"span{i}"] or 0.0 for i in range(n)], stats["rows"], k, r_max, rounds, growth)
 
     dist_sq = reduce(lambda a, b: a + b, [
         F.when(F.col(f"r.{x}").isNotNull() & F.col(f"d.{x}").isNotNull(),

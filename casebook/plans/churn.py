@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.operators.features import column_means, impute_mean, nan_to_null, one_hot, train_test_split
 from casebook.operators.models import positive_probability
+from casebook.session import path_exists
 
 NUMERIC = ["satisfaction_level", "last_evaluation", "number_project", "average_montly_hours",
            "time_spend_company", "work_accident", "promotion_last_5years"]
@@ -63,7 +67,7 @@ def fit_or_load(train: DataFrame, path: str | None, settings: dict | None = None
     Saving once lets scoring jobs and reports reuse one trained model.
     """
     from pyspark.ml import PipelineModel
-    if path and _exists(path):
+    if path and path_exists(train.sparkSession, os.path.join(path, "metadata")):
         return PipelineModel.load(path)
     from casebook.operators.sizing import right_size
     data = right_size(train).cache()
@@ -77,9 +81,12 @@ def fit_or_load(train: DataFrame, path: str | None, settings: dict | None = None
     return model
 
 
-def _exists(path: str) -> bool:
-    import os
-    return os.path.exists(os.path.join(path.replace("file:", ""), "metadata")) if "://" not in path else False
+def fingerprint(employees: DataFrame) -> str:
+    """A key of the rows themselves, wherever they are stored: other data gives another key."""
+    row = employees.agg(F.count(F.lit(1)).alias("n"),
+                        F.sum(F.xxhash64(*sorted(employees.columns)).cast("decimal(20,0)")).alias("h")).first()
+    settings = repr(sorted(BOOSTED_SETTINGS.items()))
+    return hashlib.sha1(f"{row['n']}|{row['h']}|{settings}".encode()).hexdigest()[:16]
 
 
 def boosted_predictions(employees: DataFrame, settings: dict | None = None,

@@ -152,7 +152,7 @@ def merge_findings(ledger: DataFrame, findings: DataFrame, as_of: dt.datetime,
     detected within the past hour. A PENDING match takes the new count; a
     PROCESSING match is left alone; no match inserts a PENDING entry.
     Counts <= 0 and unknown categories are ignored. When anything is
-    inserted, PENDING entries untouched for over 90 days expire. Returns the
+    inserted, entries of any status untouched for over 90 days expire. Returns the
     new ledger; findings and ledger are small (tables x categories).
     """
     now = F.lit(as_of).cast("timestamp_ntz")
@@ -175,7 +175,7 @@ def merge_findings(ledger: DataFrame, findings: DataFrame, as_of: dt.datetime,
     }).drop("new_count")
     n_insert = inserts.count()
     if n_insert:
-        stale = (F.col("status") == PENDING) & (
+        stale = (F.col("status") != EXPIRED) & (
             F.coalesce(F.col("updated_date"), F.col("detected_date")) < now - F.expr(f"INTERVAL {expire_days} DAYS"))
         led = led.withColumns({"status": F.when(stale, F.lit(EXPIRED)).otherwise(F.col("status")),
                                "updated_date": F.when(stale, now).otherwise(F.col("updated_date"))})

@@ -3,7 +3,8 @@
 Rules are configuration (a few hundred rows at most), so they are read to
 the driver and turned into one lazy check per rule. Each check is a pruned
 scan and aggregate on the executors; the union of all results is written
-once by the caller.
+once by the caller. If that fails at run time, :func:`settle` finds the rules
+to blame and replaces only their results.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.plans import validation as V
+from casebook.session import checkpoint_dir
 
 ROW_COUNT = "ROW_COUNT"
 COLUMN_COUNT = "COLUMN_COUNT"
@@ -31,6 +34,10 @@ DATA_VALIDATION = "DATA_VALIDATION"
 LOAD_PROCESS_COLUMN = "dt_load_process"
 
 
+#: What a rule's own mistakes (a bad column, filter or cast) raise while planning or running.
+RULE_FAILURES = (PySparkException, Py4JJavaError)
+
+
 @dataclass
 class Rule:
     config_id: int
@@ -158,7 +165,7 @@ def run_rule(spark: SparkSession, rule: Rule, tables: Mapping[str, DataFrame], c
             col = (rule.group_by or [LOAD_PROCESS_COLUMN])[0]
             if _has_columns(df, [col]):
                 return err(f"processing-date column not found: {col}")
-            out = V.check_grouped_counts(df, lo, hi, [F.to_date(F.col(col))], thr)
+            out = V.count_processing_days(df, lo, hi, col)
         elif t == DISTINCT_COUNT:
             expr = rule.distinct_condition or rule.distinct_column
             if not expr:
@@ -188,25 +195,50 @@ def run_rule(spark: SparkSession, rule: Rule, tables: Mapping[str, DataFrame], c
         out.schema
         return V.to_results(out, run_date, rule.owner, rule.table_name, t, rule.email,
                             config_id=rule.config_id)
-    except AnalysisException as exc:
-        return err(f"rule could not be planned: {str(exc).splitlines()[0][:300]}")
+    except RULE_FAILURES as exc:
+        return err(f"rule could not run: {_reason(exc)}")
+
 
+def _reason(exc: Exception) -> str:
+    return (str(exc).splitlines() or [type(exc).__name__])[0][:300]
 
-def run_validation(spark: SparkSession, rules: DataFrame, tables: Mapping[str, DataFrame],
-                   current: int, run_date: dt.datetime | None = None, only_table: str | None = None,
-                   loads: tuple[int, int] | None = None, lookback: int = 2) -> DataFrame:
-    """Run all active rules (or one table's), isolating failures.
 
-    ``tables`` maps lower-case table names to DataFrames. Returns the union
-    of all results in the shared result schema; nothing is executed except
-    assertion queries, whose row count is the result.
+def settle(spark: SparkSession, planned: Sequence[tuple[Rule, DataFrame]], run_date: dt.datetime) -> list[tuple[Rule, DataFrame]]:
+    """Compute each rule's results on their own; a rule that fails gets one ERROR result.
+
+    The results are checkpointed, so storing them afterwards cannot fail
+    for the same reason again.
+    """
+    checkpoint_dir(spark)
+    out = []
+    for rule, results in planned:
+        try:
+            results = results.checkpoint()
+        except RULE_FAILURES as exc:
+            results = V.error_result(spark, run_date, rule.owner, rule.table_name, rule.validation_type,
+                                     rule.email, f"rule failed: {_reason(exc)}")
+        out.append((rule, results))
+    return out
+
+
+def union_results(spark: SparkSession, planned: Sequence[tuple[Rule, DataFrame]]) -> DataFrame:
+    """All rules' results in the shared schema; an empty table when there are no rules."""
+    if not planned:
+        return spark.createDataFrame([], V.RESULT_SCHEMA)
+    return reduce(lambda a, b: a.unionByName(b), [results for _, results in planned])
+
+
+def plan_validation(spark: SparkSession, rules: DataFrame, tables: Mapping[str, DataFrame],
+                    current: int, run_date: dt.datetime | None = None, only_table: str | None = None,
+                    loads: tuple[int, int] | None = None, lookback: int = 2) -> list[tuple[Rule, DataFrame]]:
+    """Each active rule (or one table's) with its lazy results.
+
+    ``tables`` maps lower-case table names to DataFrames. Nothing is executed
+    except assertion queries, whose row count is the result.
     """
     run_date = run_date or dt.datetime.now().replace(microsecond=0)
     tables = {k.lower(): v for k, v in tables.items()}
     selected = [r for r in load_rules(rules) if r.active]
     if only_table:
         selected = [r for r in selected if r.table_name == only_table.strip().lower()]
-    frames = [run_rule(spark, r, tables, current, run_date, loads, lookback) for r in selected]
-    if not frames:
-        return spark.createDataFrame([], V.RESULT_SCHEMA)
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return [(r, run_rule(spark, r, tables, current, run_date, loads, lookback)) for r in selected]

@@ -125,6 +125,18 @@ def check_grouped_counts(df: DataFrame, lo: int, hi: int, group_by: Sequence[Col
         "time_load", "group_by_value", "count_value", "prior_count", "pct_change", "status", "severity")
 
 
+def count_processing_days(df: DataFrame, lo: int, hi: int, processed: str, load_col: str = LOAD) -> DataFrame:
+    """Rows per load and processing day.
+
+    A day belongs to one load and has no counterpart in the next, so days
+    are counted and not graded against another load.
+    """
+    return (_in_range(df, lo, hi, load_col)
+            .groupBy(F.col(load_col).alias("time_load"), F.to_date(F.col(processed)).cast("string").alias("group_by_value"))
+            .agg(F.count(F.lit(1)).alias("count_value"))
+            .withColumn("status", F.lit(PASS)))
+
+
 def countable_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
     """Columns a column-count check covers: all but excluded and large-object ones."""
     skip = {c.lower() for c in exclude}
@@ -212,7 +224,9 @@ def compare_counts(df: DataFrame, other: DataFrame, lo: int, hi: int, where: str
     a = _counts_by_load(df, lo, hi, where, group_by, load_col, "count_value")
     b = _counts_by_load(other, lo, hi, where, group_by, load_col, "compare_count")
     if group_by:
-        grid = a.select("time_load", *group_by).unionByName(b.select("time_load", *group_by)).distinct()
+        # Every group of either table in every load, so that a load empty on both sides is reported too.
+        grid = (a.select(*group_by).unionByName(b.select(*group_by)).distinct()
+                .withColumn("time_load", F.explode(F.sequence(F.lit(lo).cast("long"), F.lit(hi).cast("long")))))
         cond_cols = ["time_load"] + group_by
         def on(x, y):
             return reduce(lambda p, q: p & q, [F.col(f"{x}.{c}").eqNullSafe(F.col(f"{y}.{c}")) for c in cond_cols])
