@@ -77,7 +77,7 @@ def _extrapolate(steps: list[float], variance: float) -> float:
 
 
 def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], group: str,
-                         by: Sequence[str] = (), max_iter: int = 100, tol: float = 1e-4,
+                         by: Sequence[str] = (), max_iter: int = 60, tol: float = 1e-4,
                          init_variance: float = 1.0, min_variance: float = 1e-6,
                          checkpoint_every: int = 5) -> DataFrame:
     """``logit P(y) = X beta + u_group``, ``u ~ N(0, variance)``, per ``by`` key.
