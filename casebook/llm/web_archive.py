@@ -30,27 +30,37 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def _record_id(page_id: Column) -> Column:
-    return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
+    return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
 def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", id_col: str = "page_id",
                   url_col: str = "url", html_col: str = "html", min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
-    """Write ``payloads`` and ``headers`` tables under ``path``, one header for each page.
+    """Write ``payloads`` and ``headers`` tables under ``path``, one header for each row of ``pages``.
 
     A null page is an empty payload and a null address an empty one. Of pages with equal payloads,
-    the one with the smallest id is the response and the others revisit it. ``date`` is the capture
-    date to record. Page ids are not null and come once. Other columns are not read.
+    the one with the smallest id is the response and the others revisit it; rows that repeat its id
+    are responses too. A page without an id is never referred to: if no page with its payload
+    has an id, all of them are responses. ``date`` is the capture date to record. Other columns
+    are not read.
     """
     rows = pages.select(F.col(id_col).alias("page_id"), F.coalesce(F.col(url_col), F.lit("")).alias("url"),
                         F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     # Only digests that come more than once need a join, and only ids and digests are shuffled for them.
-    repeated = (rows.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    repeated = broadcast_if_small(keep(repeated, "repeated"), MAX_BROADCAST_DIGESTS)
-    rows = rows.join(repeated, "digest", "left").withColumn("first", F.coalesce("first", "page_id"))
-    rows.where("page_id = first").select("digest", "payload").write.parquet(os.path.join(path, "payloads"))
+    # ``rivals`` counts the rows that bear the first id; null sorts after every id.
+    repeated = (rows.groupBy("digest", "page_id").agg(F.count("*").alias("n"))
+                .groupBy("digest").agg(F.min(F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "n")).alias("x"), F.sum("n").alias("n"))
+                .where("n > 1").select("digest", F.col("x.page_id").alias("first"), F.col("x.n").alias("rivals")))
+    repeated = keep(repeated, "repeated")
+    rows = rows.join(broadcast_if_small(repeated, MAX_BROADCAST_DIGESTS), "digest", "left")
+    is_first = F.col("page_id").eqNullSafe(F.col("first"))
+    payloads = rows.where(F.col("rivals").isNull() | (is_first & (F.col("rivals") == 1))).select("digest", "payload")
+    if not repeated.where("rivals > 1").isEmpty():
+        # Rows that share the first id can't be told apart by it, so their payloads are reduced to one.
+        payloads = payloads.union(rows.where(is_first & (F.col("rivals") > 1)).select("digest", "payload").dropDuplicates(["digest"]))
+    payloads.write.parquet(os.path.join(path, "payloads"))
     facts = rows.withColumns({"size": F.octet_length("payload"), "sha1": base32_sha1(F.col("payload"))})
-    revisit = (F.col("page_id") != F.col("first")) & (F.col("size") >= min_revisit_bytes)
+    revisit = F.col("first").isNotNull() & ~is_first & (F.col("size") >= min_revisit_bytes)
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     header = F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),

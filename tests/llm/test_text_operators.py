@@ -230,6 +230,19 @@ def test_archive_gives_records_back(spark, tmp_path):
     assert spark.read.parquet(f"{path}/payloads").count() == 3
 
 
+def test_archive_keeps_pages_without_id_and_repeated_rows(spark, tmp_path):
+    rows = [(None, "own"), (None, "shared"), (7, "shared"), (None, "twice"), (None, "twice"), (1, "again"), (1, "again"), (1, "again"),
+            (2, "again"), (3, "first"), (3, "second"), (None, None)]
+    path = f"{tmp_path}/archive"
+    web_archive.write_archive(spark.createDataFrame([(i, "u", h) for i, h in rows], "page_id long, url string, html string"), path)
+    got = web_archive.read_archive(spark, path).collect()
+    assert Counter((r["page_id"], bytes(r["payload"])) for r in got) == Counter((i, (h or "").encode()) for i, h in rows)
+    assert all(r["verified"] and r["record"] for r in got)
+    assert {(r["page_id"], bytes(r["payload"]), r["refers_to"]) for r in got if r["record_type"] == "revisit"} == {
+        (None, b"shared", "7"), (2, b"again", "1")}
+    assert spark.read.parquet(f"{path}/payloads").count() == len({h for _, h in rows})
+
+
 def test_personal_data_is_found_and_redacted(spark, docs, empty):
     # Addresses and numbers are made up for the test; the card number only passes the checksum.
     text = "mail a.b@x.example.org, 10.0.0.256 or 10.0.0.25 é +1 (555) 123-4567 and 4111 1111 1111 1111 end"
