@@ -76,18 +76,23 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row per record: fields of its header, its full payload, and the record's exact bytes.
 
-    ``payload_bytes`` and ``payload_digest`` are measured on the stored bytes, and ``verified``
-    tells whether those match both the digest they are stored under and the header's.
+    ``payload_bytes`` and ``payload_digest`` are measured on the payload as it stands in the rebuilt
+    record, or for a revisit on the payload it refers to. ``verified`` tells whether that payload
+    matches the digest it is stored under and the header's, and the content the header's length.
     """
-    payloads = (spark.read.schema("digest string, payload binary").parquet(os.path.join(path, "payloads"))
-                .select("digest", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"),
-                        base32_sha1(F.col("payload")).alias("payload_digest"), (F.sha2("payload", 256) == F.col("digest")).alias("sound")))
+    payloads = spark.read.schema("digest string, payload binary").parquet(os.path.join(path, "payloads"))
     headers = spark.read.parquet(os.path.join(path, "headers"))
     field = lambda name, pattern: F.nullif(F.regexp_extract("header", rf"\r\n{name}: {pattern}\r\n", 1), F.lit(""))
     is_revisit = F.col("record_type") == "revisit"
+    head, end = F.encode("header", "UTF-8"), F.lit(b"\r\n\r\n")
+    content = F.substring("record", F.octet_length(head) + 1, F.octet_length("record") - F.octet_length(head) - 4)
     return (headers.join(payloads, "digest")
             .withColumns({"record_type": field("WARC-Type", "([a-z]+)"), "url": field("WARC-Target-URI", "([^\r\n]*)"),
                           "refers_to": field("WARC-Refers-To", "<urn:page:([^>]*)>")})
-            .withColumn("verified", F.col("sound") & F.col("header").contains(F.concat(F.lit("sha1:"), "payload_digest")))
-            .withColumn("record", F.concat(F.encode("header", "UTF-8"), F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")), F.lit(b"\r\n\r\n")))
-            .drop("digest", "sound"))
+            .withColumn("record", F.concat(head, F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")), end))
+            .withColumn("content", content)
+            .withColumn("measured", F.when(is_revisit, F.col("payload")).otherwise(F.col("content")))
+            .withColumns({"payload_bytes": F.octet_length("measured").cast("long"), "payload_digest": base32_sha1(F.col("measured"))})
+            .withColumn("verified", (F.sha2("measured", 256) == F.col("digest")) & (field("WARC-Payload-Digest", "sha1:([A-Z2-7]+)") == F.col("payload_digest"))
+                        & (field("Content-Length", "([0-9]+)") == F.octet_length("content").cast("string")))
+            .drop("digest", "content", "measured"))

@@ -230,6 +230,18 @@ def test_archive_gives_records_back(spark, tmp_path):
     assert spark.read.parquet(f"{path}/payloads").count() == 3
 
 
+def test_archive_measures_the_rebuilt_record(spark, tmp_path):
+    path, damaged = f"{tmp_path}/archive", f"{tmp_path}/damaged"
+    web_archive.write_archive(spark.createDataFrame([(1, "u", "page"), (2, "u", "page"), (3, "u", "other")], "page_id long, url string, html string"), path)
+    # Damaged on purpose for the test: page 1's header gives a wrong length for its content.
+    headers = spark.read.parquet(f"{path}/headers")
+    headers.selectExpr("page_id", "digest", "if(page_id = 1, replace(header, 'Content-Length: 4', 'Content-Length: 5'), header) AS header").write.parquet(f"{damaged}/headers")
+    spark.read.parquet(f"{path}/payloads").write.parquet(f"{damaged}/payloads")
+    verified = lambda folder: {r["page_id"]: r["verified"] for r in web_archive.read_archive(spark, folder).select("page_id", "verified").collect()}
+    assert verified(path) == {1: True, 2: True, 3: True}
+    assert verified(damaged) == {1: False, 2: True, 3: True}
+
+
 def test_archive_keeps_pages_without_id_and_repeated_rows(spark, tmp_path):
     rows = [(None, "own"), (None, "shared"), (7, "shared"), (None, "twice"), (None, "twice"), (1, "again"), (1, "again"), (1, "again"),
             (2, "again"), (3, "first"), (3, "second"), (None, None)]
