@@ -25,10 +25,21 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the smallest id."""
+    """Keep one row of each group of near-duplicate texts: the one with the smallest id.
+
+    Texts are compared as such, whatever ids they share: of rows with equal id and text one stays,
+    and different texts under one id are judged apart. A row without an id stays only where no
+    row of its group has one.
+    """
     ship_package(spark)
-    copies = near_duplicates.near_duplicates(docs)
-    return docs.join(copies.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    single = docs.groupBy("doc_id", digest.alias("digest")).agg(F.min(F.struct(*docs.columns)).alias("row"))
+    # Written at once, so that the numbers stay the same for all later reads.
+    rows = keep(single.select("row.*", "digest", F.monotonically_increasing_id().alias("row_no")), "single-rows")
+    found = near_duplicates.near_duplicates(rows, "row_no").select("row_no", "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest", "row_no")
+    first = rows.select("row_no", place.alias("place")).join(found, "row_no").groupBy("component_id").agg(F.min("place").alias("first"))
+    return rows.join(first.select(F.col("first.row_no").alias("row_no")), "row_no", "left_semi").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -40,6 +40,17 @@ def test_pair_model_beats_single_words_on_held_out_texts(spark, sf01):
     assert model > base
 
 
+def test_near_duplicate_stage_judges_rows_not_ids(spark, tmp_path):
+    # Made-up texts: each letter stands for words that no other text has.
+    text = lambda letter: " ".join(f"{letter}{i}" for i in range(30))
+    rows = [(1, text("a")), (1, text("a")), (2, text("b")), (3, text("b")), (3, text("c")), (None, text("c")), (None, text("d")), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert got.columns == docs.columns
+    want = [(1, text("a")), (2, text("b")), (3, text("c")), (None, text("d")), (4, None), (5, "")]
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in got.collect()))) == sorted(map(str, want))
+
+
 def test_pipeline_stages_keep_clean_documents_once(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
