@@ -270,6 +270,18 @@ def test_personal_data_is_found_and_redacted(spark, docs, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_personal_data_in_loose_forms_is_added(spark):
+    # Addresses and numbers are made up for the test; the card numbers only pass or fail the checksum.
+    known = [f"{sentence(i, 4)} u{i}@host{i}.example.org or +1 (555) 123-{1000 + i} or 4111 1111 1111 1111 {sentence(i, 4)}" for i in range(900)]
+    failed = [f"{sentence(i, 4)} 4111111111111112 and {sentence(i, 1)}{1234567 + i}ab and lunch @ {i}.50 {sentence(i, 4)}" for i in range(900)]
+    loose = ["write to jo.doe (at) example.org.", "ring (555) 123-4567 now", "paid 4111.1111.1111.1111 now", "paid 4111.1111.1111.1112 now", "lunch @ 7.50"]
+    df = spark.createDataFrame(list(enumerate(loose + known + failed)), "doc_id long, text string")
+    got = by_id(personal_data.find_personal_data(df))
+    assert [[(s["kind"], t[s["start"]:s["end"]]) for s in got[i]["added"]] for i, t in enumerate(loose)] == [
+        [("email", "jo.doe (at) example.org")], [("phone", "(555) 123-4567")], [("card", "4111.1111.1111.1111")], [], []]
+    assert all(not got[i]["added"] for i in range(len(loose), len(got)))
+
+
 def test_slices_hold_whole_texts():
     texts = pa.array(TEXTS * 3)
     assert sum(s.count for s in slices(texts, slice_bytes=100)) == len(texts)
