@@ -24,7 +24,9 @@ from casebook.llm.samples import labelled_texts
 #: N-grams are hashed into this many presence columns.
 COLUMNS = 1 << 13
 MAX_SIZE = 3
+#: Training rows in all, which is also the most languages that can be told apart, and of one language.
 MAX_TRAINING_ROWS = 3000
+MAX_LANGUAGE_ROWS = 1000
 LANDMARKS = 128
 RIDGE = 1e-2
 UNKNOWN = "und"
@@ -79,10 +81,13 @@ def train(texts: pa.Array, languages: list[str], seed: int = 5) -> LanguageModel
 
 
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-        max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
-    """Train on at most ``max_rows`` rows whose language is known, chosen by a hash of the id."""
+        max_rows: int = MAX_TRAINING_ROWS, max_language_rows: int = MAX_LANGUAGE_ROWS) -> LanguageModel:
+    """Train on at most ``max_rows`` rows whose language is known, and ``max_language_rows`` of each.
+
+    The languages give rows in turn, in the order of a hash of the id, so a rare one is learned too.
+    """
     known = docs.select(F.col(id_col), F.col(lang_col).alias("label"))
-    sample = labelled_texts(docs, known, max_rows, id_col, text_col)
+    sample = labelled_texts(docs, known, max_rows, id_col, text_col, max_language_rows)
     return train(sample.column("text"), sample.column("label").to_pylist())
 
 

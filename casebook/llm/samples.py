@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,15 +13,22 @@ def id_remainder(id_col: str, divisor: int) -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int, id_col: str = "doc_id",
-                   text_col: str = "text") -> pa.Table:
+                   text_col: str = "text", max_per_label: int | None = None) -> pa.Table:
     """At most ``max_rows`` labelled texts as an Arrow table (id, text, label), sorted by id.
 
     ``labels`` has the id and ``label``. A hash of the id chooses the rows, so reruns agree and no
     source or label is preferred. Only the chosen ids, bounded by ``max_rows``, are broadcast to
     the scan of the texts.
+
+    With ``max_per_label``, the labels give rows in turn, each at most so many, until there are
+    ``max_rows``. A rare label is then in the sample unless there are more labels than ``max_rows``.
     """
-    chosen = (labels.select(F.col(id_col).alias("id"), "label").dropna()
-              .groupBy("id").agg(F.max("label").alias("label"))
-              .orderBy(F.xxhash64("id"), "id").limit(max_rows))
+    known = labels.select(F.col(id_col).alias("id"), "label").dropna().groupBy("id").agg(F.max("label").alias("label"))
+    order = [F.xxhash64("id"), F.col("id")]
+    if max_per_label is not None:
+        turn = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+        known = known.withColumn("turn", turn).where(F.col("turn") <= max_per_label)
+        order = [F.col("turn"), *order]
+    chosen = known.orderBy(*order).limit(max_rows).select("id", "label")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.join(F.broadcast(chosen), "id").toArrow().sort_by([("id", "ascending"), ("text", "ascending")])

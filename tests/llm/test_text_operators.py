@@ -176,6 +176,13 @@ def test_language_of_texts_without_letters_is_unknown(docs, empty, spark):
     assert {r["lang_pred"] for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_language_is_learned(spark):
+    rows = [(i, "the cat and the dog", "en") for i in range(400)] + [(i, "der hund und die katze", "de") for i in range(400, 403)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = by_id(language.identify(df, language.fit(df, max_rows=8)))
+    assert all(got[i]["lang_pred"] == lang for i, _, lang in rows)
+
+
 def test_pair_model_matches_the_formula(docs, empty):
     texts = [[w for w in WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))] + ["</s>"] for t in TEXTS]
     model = kneser_ney.train(docs)
