@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.llm.components import keep
@@ -91,6 +91,21 @@ def _streams(sized: DataFrame, seed: int, rows: int) -> DataFrame:
             .select("id", "source_no", "size", (F.col("base") + F.col("near")).alias("start")))
 
 
+def _wide(number: str) -> str:
+    """As a decimal: the products below grow with the square of a source's target, beyond 64 bits for large ones."""
+    return f"cast({number} AS decimal(19, 0))"
+
+
+def block_of(word: str) -> Column:
+    """The block that holds a word, of the ``n_slots`` equal blocks of ``length`` words."""
+    return F.expr(f"({_wide(f'{word} + 1')} * cast(n_slots AS decimal(18, 0)) - 1) div {_wide('length')}")
+
+
+def first_word(block: str) -> Column:
+    """The word at which a block begins."""
+    return F.expr(f"{_wide(block)} * cast(length AS decimal(18, 0)) div {_wide('n_slots')}")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 1, id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame]:
     """The mix, and what it takes of each document.
@@ -129,10 +144,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int =
     turns = streams.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1))))
     turns = turns.withColumn("start", F.col("start") + F.col("turn") * F.col("source_size")).where("start < length")
     turns = turns.withColumn("stop", F.least(F.col("start") + F.col("size"), "length"))
-    block = lambda word: F.expr(f"(({word} + 1) * n_slots - 1) div length")
-    pieces = turns.withColumn("slot_rank", F.explode(F.sequence(block("start"), block("(stop - 1)"))))
-    edge = lambda rank: F.expr(f"({rank}) * length div n_slots")
-    pieces = pieces.select("source_no", "slot_rank", "id", F.greatest("start", edge("slot_rank")).alias("at"), F.least("stop", edge("slot_rank + 1")).alias("to"))
+    pieces = turns.withColumn("slot_rank", F.explode(F.sequence(block_of("start"), block_of("stop - 1"))))
+    pieces = pieces.select("source_no", "slot_rank", "id", F.greatest("start", first_word("slot_rank")).alias("at"), F.least("stop", first_word("slot_rank + 1")).alias("to"))
     mix = keep(pieces.join(planned, ["source_no", "slot_rank"]).select("slot", "id", "at", (F.col("to") - F.col("at")).alias("words")).where("words > 0"), "mix")
     taken = mix.groupBy("id").agg(F.sum("words").alias("taken"))
     summary = sized.join(taken, "id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))

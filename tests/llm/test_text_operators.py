@@ -223,6 +223,14 @@ def test_mix_meets_targets_and_repeats(docs, empty):
     assert mixing.plan_targets([100, 10, 0], [1, 1, 1]) == [80.0, 30.0, 0.0]
 
 
+def test_blocks_of_very_large_sources(spark):
+    cases = [(10**12 + 7, 10**9 + 1, 10**12), (3 * 10**14, 3 * 10**11 - 1, 2 * 10**14 + 5), (10, 3, 9)]
+    got = spark.createDataFrame(cases, "length long, n_slots long, word long").withColumn("block", mixing.block_of("word"))
+    for r in got.withColumns({"start": mixing.first_word("block"), "stop": mixing.first_word("block + 1")}).collect():
+        assert r["block"] == ((r["word"] + 1) * r["n_slots"] - 1) // r["length"]
+        assert r["start"] == r["block"] * r["length"] // r["n_slots"] <= r["word"] < r["stop"]
+
+
 def test_archive_gives_records_back(spark, tmp_path):
     rows = [(1, "http://a.example.org", "same"), (2, None, "same"), (3, "http://b.example.org", None), (4, "x", ""), (5, "y", "é" * 1000)]
     path = f"{tmp_path}/archive"
