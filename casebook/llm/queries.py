@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm import (bpe, fingerprints, kneser_ney, language, mixing, near_duplicates, personal_data, quality_classifier,
-                          quality_rules, web_archive)
+from casebook.llm import (bpe, byte_bpe, filter_audit, fingerprints, kneser_ney, language, lexical_search, mixing, near_duplicates,
+                          personal_data, quality_classifier, quality_rules, web_archive)
 from casebook.llm.samples import id_remainder
 from casebook.llm.shipping import ship_package
 from casebook.session import checkpoint_dir
@@ -109,3 +109,24 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = kneser_ney.train(docs.where(~held_out))
     return kneser_ney.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five corpus filters remove from each language, at every step of every order."""
+    return filter_audit.audit_filters(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents of the corpus that are closest to each benchmark item by their terms."""
+    return lexical_search.search(lexical_search.build_index(_documents(spark, data_dir)), read_table(spark, data_dir, "benchmark"))
+
+
+def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level token count of each document and digests of its ids and of the bytes they decode to.
+
+    Uses ``byte_bpe_50k.tiktoken`` in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return byte_bpe.encode(_documents(spark, data_dir), path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
