@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts longer than this are cut into chunks of about so many characters.
 CHUNK_CHARACTERS = 50_000
+#: Rows whose texts have about so many bytes leave a task together.
+BYTES_AT_ONCE = 1 << 20
 
 _CUT = regex.compile(r"(?<=\P{White_Space})(?=\p{White_Space})")
 _LONG_BLANK = regex.compile(rf"(?<!\p{{White_Space}})\p{{White_Space}}{{{CHUNK_CHARACTERS},}}+")
@@ -53,13 +56,12 @@ class ByteEncoder:
         self._pieces = tiktoken.Encoding("pieces", pat_str=pattern, mergeable_ranks=table, special_tokens={})
         self._whole = tiktoken.Encoding("whole", pat_str=r"\s+", mergeable_ranks=table, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
-        if len(text) <= CHUNK_CHARACTERS:
-            return self._pieces.encode_ordinary(text)
-        return [i for part, blank in chunks(text) for i in (self._whole if blank else self._pieces).encode_ordinary(part)]
+    def encode(self, text: str) -> np.ndarray:
+        parts = [(self._whole if blank else self._pieces).encode_to_numpy(part, disallowed_special=()) for part, blank in chunks(text)]
+        return np.concatenate(parts or [np.zeros(0, np.uint32)]).astype(np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return self._pieces.decode_bytes(ids)
+    def decode(self, ids: np.ndarray) -> bytes:
+        return self._pieces.decode_bytes(ids.tolist())
 
 
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -77,11 +79,14 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ByteEncoder(ranks.value)
         for batch in batches:
-            ids = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-            flat = np.fromiter((i for x in ids for i in x), np.int32, offsets[-1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, flat),
-                                              pa.array(map(encoder.decode, ids), pa.binary())], ["id", "ids", "decoded"])
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+            edges = np.unique([0, *np.flatnonzero(np.diff(ends // BYTES_AT_ONCE)) + 1, len(ends)])
+            for first, last in zip(edges[:-1], edges[1:], strict=True):
+                part = batch.slice(first, last - first)
+                ids = [encoder.encode(text or "") for text in part.column(1).to_pylist()]
+                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(ids)),
+                                                  pa.array([encoder.decode(x) for x in ids], pa.binary())], ["id", "ids", "decoded"])
 
     return (docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, ids array<int>, decoded binary")
             .withColumnRenamed("id", id_col))

@@ -19,10 +19,10 @@ def test_cut_texts_have_the_ids_of_whole_ones(ranks, monkeypatch):
     draw = random.Random(3)
     letters = [" ", " ", "\n", "\t", "a", "b", "'s", "'re", "1", "#", "é", "　", "\x1c", "\x85", "日", "½"]
     texts = ["".join(draw.choice(letters) * draw.choice([1, 1, 1, 9]) for _ in range(draw.randint(0, 30))) for _ in range(5000)]
-    want = [whole(t) for t in texts]
+    want = [whole(t).tolist() for t in texts]
     monkeypatch.setattr(byte_bpe, "CHUNK_CHARACTERS", 7)
     monkeypatch.setattr(byte_bpe, "_LONG_BLANK", byte_bpe.regex.compile(byte_bpe._LONG_BLANK.pattern.replace("50000", "7")))
-    assert [encoder.encode(t) for t in texts] == want
+    assert [encoder.encode(t).tolist() for t in texts] == want
 
 
 def test_odd_rows_round_trip(spark, ranks):
