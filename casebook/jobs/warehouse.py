@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType
 
 from casebook.plans import validation as V
 from casebook.plans.reports import build_reports
-from casebook.plans.rules import RULE_FAILURES, plan_validation, settle, union_results
+from casebook.plans.rules import plan_validation, union_results
 from casebook.session import output_root
 from casebook.sources.sinks import run_stamp, store_run
 from casebook.sources.tables import read_table, table_exists
@@ -182,10 +182,7 @@ def _run(spark, data_dir, only_table=None, current=None, run_date=None, loads=No
     current = current or _current(spark, data_dir)
     planned = plan_validation(spark, read_table(spark, data_dir, "check_rules"), _rule_tables(spark, data_dir),
                               current, run_date, only_table=only_table, loads=loads)
-    try:
-        return _store_and_read(spark, union_results(spark, planned), run_date), run_date
-    except RULE_FAILURES:  # one rule fails the whole union: run them one by one
-        return _store_and_read(spark, union_results(spark, settle(spark, planned, run_date)), run_date), run_date
+    return _store_and_read(spark, union_results(spark, planned), run_date), run_date
 
 
 def monthly_load_validation(spark: SparkSession, data_dir: str, current: int | None = None,

@@ -1,16 +1,16 @@
 """Rule-driven validation runs.
 
 Rules are configuration (a few hundred rows at most), so they are read to
-the driver and turned into one lazy check per rule. Each check is a pruned
-scan and aggregate on the executors; the union of all results is written
-once by the caller. If that fails at run time, :func:`settle` finds the rules
-to blame and replaces only their results.
+the driver. What they count is gathered per table and measured in one scan of
+that table; grading then works on those few counts. If the scan fails, because a
+rule names a bad column, filter or cast, the table's rules are measured one by one
+and only the rule to blame gets an ERROR result.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.plans import validation as V
-from casebook.session import checkpoint_dir
+from casebook.plans.rule_counts import Count, TableCounts, count_table
 
 ROW_COUNT = "ROW_COUNT"
 COLUMN_COUNT = "COLUMN_COUNT"
@@ -132,93 +132,81 @@ def _has_columns(df: DataFrame, cols: Sequence[str]) -> list[str]:
     return [c for c in cols if c.lower() not in names]
 
 
-def run_rule(spark: SparkSession, rule: Rule, tables: Mapping[str, DataFrame], current: int,
-             run_date, loads: tuple[int, int] | None = None, lookback: int = 2,
-             current_only_prefixes: Sequence[str] = ("hist_",)) -> DataFrame:
-    """Build the results of one rule, or a single ERROR result if it cannot run."""
-    def err(msg):
-        return V.error_result(spark, run_date, rule.owner, rule.table_name, rule.validation_type,
-                              rule.email, msg)
+@dataclass
+class _Check:
+    """What a rule counts in each table, and how its results come from the counts."""
+
+    rule: Rule
+    needs: list[tuple[str, Count]]
+    loads: tuple[int, int]
+    results: Callable[[list[TableCounts]], DataFrame]
+
+
+class RuleError(Exception):
+    """A rule that cannot run as configured."""
 
+
+def _check(spark: SparkSession, rule: Rule, tables: Mapping[str, DataFrame], current: int,
+           loads: tuple[int, int] | None, lookback: int, current_only_prefixes: Sequence[str]) -> _Check:
     df = tables.get(rule.table_name)
     if df is None:
-        return err(f"table {rule.table_name} does not exist")
-    current_only = rule.table_name.startswith(tuple(current_only_prefixes))
-    if V.LOAD not in df.columns:
-        # A table without a load stamp is validated as the current load's snapshot.
-        df = df.withColumn(V.LOAD, F.lit(current).cast("long"))
-        current_only = True
+        raise RuleError(f"table {rule.table_name} does not exist")
+    # A table without a load stamp is validated as the current load's snapshot.
+    current_only = rule.table_name.startswith(tuple(current_only_prefixes)) or V.LOAD not in df.columns
     lo, hi = resolve_range(rule, current, loads, lookback, current_only)
-    thr = rule.threshold
-    t = rule.validation_type
-    try:
-        if t == ROW_COUNT:
-            out = V.check_row_counts(df, lo, hi, thr)
-        elif t == COLUMN_COUNT:
-            out = V.check_column_counts(df, lo, hi, threshold=thr)
-        elif t == ROW_COUNT_GROUPED:
-            missing = _has_columns(df, rule.group_by)
-            if missing or not rule.group_by:
-                return err(f"group columns not found: {', '.join(missing) or '(none)'}")
-            out = V.check_grouped_counts(df, lo, hi, rule.group_by, thr)
-        elif t == ROW_COUNT_DT_LOAD:
-            col = (rule.group_by or [LOAD_PROCESS_COLUMN])[0]
-            if _has_columns(df, [col]):
-                return err(f"processing-date column not found: {col}")
-            out = V.count_processing_days(df, lo, hi, col)
-        elif t == DISTINCT_COUNT:
-            expr = rule.distinct_condition or rule.distinct_column
-            if not expr:
-                return err("no distinct-count column configured")
-            out = V.check_distinct_counts(df, lo, hi, expr, thr)
-        elif t == TABLE_COMPARE:
-            other = tables.get(rule.compare_to_table or "")
-            if other is None:
-                return err(f"comparison table {rule.compare_to_table} is not readable")
-            if V.LOAD not in other.columns:
-                other = other.withColumn(V.LOAD, F.lit(current).cast("long"))
-            missing = _has_columns(df, rule.compare_group_by) + _has_columns(other, rule.compare_group_by)
-            if missing:
-                return err(f"comparison group columns not found: {', '.join(sorted(set(missing)))}")
-            out = V.compare_counts(df, other, lo, hi, rule.compare_where, rule.compare_group_by)
-            out.schema  # force analysis so a bad filter is reported here
-            return V.to_results(out, run_date, rule.owner, rule.table_name, t, rule.email,
-                                compare_table=rule.compare_to_table, config_id=rule.config_id)
-        elif t == DATA_VALIDATION:
-            if not rule.query:
-                return err("no validation query configured")
-            for name, frame in tables.items():
-                frame.createOrReplaceTempView(name)
-            out = V.check_assertion(spark, rule.query, current)
-        else:
-            return err(f"unknown validation type {t}")
-        out.schema
-        return V.to_results(out, run_date, rule.owner, rule.table_name, t, rule.email,
-                            config_id=rule.config_id)
-    except RULE_FAILURES as exc:
-        return err(f"rule could not run: {_reason(exc)}")
+    thr, t = rule.threshold, rule.validation_type
+    own = lambda count, grade: _Check(rule, [(rule.table_name, count)], (lo, hi), lambda found: grade(found[0].of(count, lo, hi)))
+    if t == ROW_COUNT:
+        return own(Count(), lambda c: V.grade_load_counts(c, lo, hi, thr))
+    if t == COLUMN_COUNT:
+        return own(Count(columns=True), lambda c: V.grade_column_counts(c, lo, thr))
+    if t == ROW_COUNT_GROUPED:
+        missing = _has_columns(df, rule.group_by)
+        if missing or not rule.group_by:
+            raise RuleError(f"group columns not found: {', '.join(missing) or '(none)'}")
+        names = [f"_g{i}" for i in range(len(rule.group_by))]
+        return own(Count(tuple(rule.group_by)), lambda c: V.grade_group_counts(c, names, lo, hi, thr))
+    if t == ROW_COUNT_DT_LOAD:
+        processed = (rule.group_by or [LOAD_PROCESS_COLUMN])[0]
+        if _has_columns(df, [processed]):
+            raise RuleError(f"processing-date column not found: {processed}")
+        # A day belongs to one load and has no counterpart in the next, so days are not graded.
+        return own(Count((f"to_date({processed})",)), lambda c: c.withColumnRenamed("_g0", "group_by_value").withColumn("status", F.lit(V.PASS)))
+    if t == DISTINCT_COUNT:
+        expr = rule.distinct_condition or rule.distinct_column
+        if not expr:
+            raise RuleError("no distinct-count column configured")
+        return own(Count(distinct=expr), lambda c: V.grade_load_counts(c, lo, hi, thr))
+    if t == TABLE_COMPARE:
+        other = tables.get(rule.compare_to_table or "")
+        if other is None:
+            raise RuleError(f"comparison table {rule.compare_to_table} is not readable")
+        missing = _has_columns(df, rule.compare_group_by) + _has_columns(other, rule.compare_group_by)
+        if missing:
+            raise RuleError(f"comparison group columns not found: {', '.join(sorted(set(missing)))}")
+        count = Count(tuple(rule.compare_group_by), where=rule.compare_where)
+        names = [f"_g{i}" for i in range(len(rule.compare_group_by))]
+        return _Check(rule, [(rule.table_name, count), (rule.compare_to_table, count)], (lo, hi), lambda found: V.match_counts(
+            found[0].of(count, lo, hi), found[1].of(count, lo, hi, "compare_count"), names, lo, hi))
+    if t == DATA_VALIDATION:
+        if not rule.query:
+            raise RuleError("no validation query configured")
+        return _Check(rule, [], (lo, hi), lambda found: V.check_assertion(spark, rule.query, current))
+    raise RuleError(f"unknown validation type {t}")
 
 
 def _reason(exc: Exception) -> str:
     return (str(exc).splitlines() or [type(exc).__name__])[0][:300]
 
 
-def settle(spark: SparkSession, planned: Sequence[tuple[Rule, DataFrame]], run_date: dt.datetime) -> list[tuple[Rule, DataFrame]]:
-    """Compute each rule's results on their own; a rule that fails gets one ERROR result.
-
-    The results are checkpointed, so storing them afterwards cannot fail
-    for the same reason again.
-    """
-    checkpoint_dir(spark)
-    out = []
-    for rule, results in planned:
-        try:
-            results = results.checkpoint()
-        except RULE_FAILURES as exc:
-            results = V.error_result(spark, run_date, rule.owner, rule.table_name, rule.validation_type,
-                                     rule.email, f"rule failed: {_reason(exc)}")
-        out.append((rule, results))
-    return out
+def _measure(tables: Mapping[str, DataFrame], checks: Sequence[_Check], current: int) -> dict[str, TableCounts]:
+    """All counts of the checks, with one scan of each table they name."""
+    needs: dict[str, list[tuple[Count, int, int]]] = {}
+    for check in checks:
+        for table, count in check.needs:
+            needs.setdefault(table, []).append((count, *check.loads))
+    stamped = lambda df: df if V.LOAD in df.columns else df.withColumn(V.LOAD, F.lit(current).cast("long"))
+    return {table: count_table(stamped(tables[table]), counts) for table, counts in needs.items()}
 
 
 def union_results(spark: SparkSession, planned: Sequence[tuple[Rule, DataFrame]]) -> DataFrame:
@@ -230,15 +218,66 @@ def union_results(spark: SparkSession, planned: Sequence[tuple[Rule, DataFrame]]
 
 def plan_validation(spark: SparkSession, rules: DataFrame, tables: Mapping[str, DataFrame],
                     current: int, run_date: dt.datetime | None = None, only_table: str | None = None,
-                    loads: tuple[int, int] | None = None, lookback: int = 2) -> list[tuple[Rule, DataFrame]]:
-    """Each active rule (or one table's) with its lazy results.
+                    loads: tuple[int, int] | None = None, lookback: int = 2,
+                    current_only_prefixes: Sequence[str] = ("hist_",)) -> list[tuple[Rule, DataFrame]]:
+    """Each active rule (or one table's) with its results.
 
-    ``tables`` maps lower-case table names to DataFrames. Nothing is executed
-    except assertion queries, whose row count is the result.
+    ``tables`` maps lower-case table names to DataFrames. The tables are counted here, once each; the
+    returned results read only the counts. A rule that cannot run has a single ERROR result.
     """
     run_date = run_date or dt.datetime.now().replace(microsecond=0)
     tables = {k.lower(): v for k, v in tables.items()}
+    for name, frame in tables.items():  # for the rules' own queries
+        frame.createOrReplaceTempView(name)
     selected = [r for r in load_rules(rules) if r.active]
     if only_table:
         selected = [r for r in selected if r.table_name == only_table.strip().lower()]
-    return [(r, run_rule(spark, r, tables, current, run_date, loads, lookback)) for r in selected]
+
+    checks: list[_Check] = []
+    failed: dict[int, str] = {}
+    for rule in selected:
+        try:
+            check = _check(spark, rule, tables, current, loads, lookback, current_only_prefixes)
+            for table, count in check.needs:  # resolves names and types; nothing runs
+                tables[table].selectExpr(*[e for e in (*count.keys, count.distinct, count.where) if e])
+            checks.append(check)
+        except RuleError as exc:
+            failed[id(rule)] = str(exc)
+        except RULE_FAILURES as exc:
+            failed[id(rule)] = f"rule could not run: {_reason(exc)}"
+    counted: dict[int, dict[str, TableCounts]] = {}
+    # A comparison counts two tables, so checks that share any table are measured together.
+    for together in _sharing_tables(checks):
+        try:
+            found = _measure(tables, together, current)
+            counted |= {id(check.rule): found for check in together}
+        except RULE_FAILURES:
+            for check in together:
+                try:
+                    counted[id(check.rule)] = _measure(tables, [check], current)
+                except RULE_FAILURES as exc:
+                    failed[id(check.rule)] = f"rule could not run: {_reason(exc)}"
+
+    out = []
+    by_rule = {id(check.rule): check for check in checks}
+    for rule in selected:
+        if id(rule) in failed:
+            results = V.error_result(spark, run_date, rule.owner, rule.table_name, rule.validation_type, rule.email, failed[id(rule)])
+        else:
+            check = by_rule[id(rule)]
+            found = check.results([counted[id(rule)][table] for table, _ in check.needs])
+            results = V.to_results(found, run_date, rule.owner, rule.table_name, rule.validation_type, rule.email,
+                                   compare_table=rule.compare_to_table if rule.validation_type == TABLE_COMPARE else None, config_id=rule.config_id)
+        out.append((rule, results))
+    return out
+
+
+def _sharing_tables(checks: Sequence[_Check]) -> list[list[_Check]]:
+    """The checks in groups that have no table in common."""
+    groups: list[tuple[set[str], list[_Check]]] = []
+    for check in checks:
+        names = {table for table, _ in check.needs}
+        joined = [g for g in groups if g[0] & names]
+        groups = [g for g in groups if not g[0] & names]
+        groups.append((names.union(*(g[0] for g in joined)), [c for g in joined for c in g[1]] + [check]))
+    return [own for _, own in groups]

@@ -81,8 +81,13 @@ def check_row_counts(df: DataFrame, lo: int, hi: int, threshold: float | None =
     counts = (_in_range(df.select(load_col), lo, hi, load_col).groupBy(load_col)
               .agg(F.count(F.lit(1)).alias("count_value"))
               .withColumnRenamed(load_col, "time_load"))
+    return grade_load_counts(counts, lo, hi, threshold, dense)
+
+
+def grade_load_counts(counts: DataFrame, lo: int, hi: int, threshold: float | None, dense: bool = True) -> DataFrame:
+    """Grade counts per load (``time_load``, ``count_value``) against the previous load."""
     if dense:
-        counts = (_load_grid(df.sparkSession, lo, hi).join(counts, "time_load", "left")
+        counts = (_load_grid(counts.sparkSession, lo, hi).join(counts, "time_load", "left")
                   .fillna(0, ["count_value"]))
     out = period_change(counts, [], "time_load", "count_value")
     return _graded(out, threshold).select(
@@ -110,6 +115,11 @@ def check_grouped_counts(df: DataFrame, lo: int, hi: int, group_by: Sequence[Col
     base = _in_range(df, lo, hi, load_col).select(
         F.col(load_col).alias("time_load"), *[c.alias(n) for c, n in zip(gcols, names)])
     counts = base.groupBy("time_load", *names).agg(F.count(F.lit(1)).alias("count_value"))
+    return grade_group_counts(counts, names, lo, hi, threshold)
+
+
+def grade_group_counts(counts: DataFrame, names: Sequence[str], lo: int, hi: int, threshold: float | None) -> DataFrame:
+    """Grade counts per load and group (columns ``names``), each group against its own previous load."""
     grid = (counts.select(*names).distinct()
             .withColumn("time_load", F.explode(F.sequence(F.lit(lo).cast("long"), F.lit(hi).cast("long")))))
     g, c = grid.alias("g"), counts.alias("c")
@@ -166,8 +176,12 @@ def check_column_counts(df: DataFrame, lo: int, hi: int,
     cols = countable_columns(df, list(exclude) + [load_col])
     aggs = [F.count(F.when(non_null(df, c), F.lit(1))).alias(c) for c in cols]
     wide = _in_range(df, lo, hi, load_col).groupBy(F.col(load_col).alias("time_load")).agg(*aggs)
-    long = wide.unpivot(["time_load"], cols, "column_name", "count_value")
-    out = period_change(long, ["column_name"], "time_load", "count_value")
+    return grade_column_counts(wide.unpivot(["time_load"], cols, "column_name", "count_value"), lo, threshold, window)
+
+
+def grade_column_counts(counts: DataFrame, lo: int, threshold: float | None, window: int = 12) -> DataFrame:
+    """Grade counts per column and load against the previous load and the trailing mean."""
+    out = period_change(counts, ["column_name"], "time_load", "count_value")
     out = trailing_average(out, ["column_name"], "time_load", "count_value", n=window, lo=lo,
                            avg_col="avg_12month_count", sum_col="_sum", count_col="_n")
     out = out.withColumn("pct_change", pct_change("count_value", "prior_count"))
@@ -197,11 +211,7 @@ def check_distinct_counts(df: DataFrame, lo: int, hi: int, expr: Column | str,
         base = base.filter(F.expr(condition) if isinstance(condition, str) else condition)
     counts = (base.groupBy(F.col(load_col).alias("time_load"))
               .agg(F.count_distinct(e).alias("count_value")))
-    counts = (_load_grid(df.sparkSession, lo, hi).join(counts, "time_load", "left")
-              .fillna(0, ["count_value"]))
-    out = period_change(counts, [], "time_load", "count_value")
-    return _graded(out, threshold).select(
-        "time_load", "count_value", "prior_count", "pct_change", "status", "severity")
+    return grade_load_counts(counts, lo, hi, threshold)
 
 
 def _counts_by_load(df: DataFrame, lo, hi, where, group_by, load_col, name) -> DataFrame:
@@ -223,6 +233,12 @@ def compare_counts(df: DataFrame, other: DataFrame, lo: int, hi: int, where: str
     group_by = list(group_by or [])
     a = _counts_by_load(df, lo, hi, where, group_by, load_col, "count_value")
     b = _counts_by_load(other, lo, hi, where, group_by, load_col, "compare_count")
+    return match_counts(a, b, group_by, lo, hi)
+
+
+def match_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str], lo: int, hi: int) -> DataFrame:
+    """Compare ``count_value`` of one table with ``compare_count`` of another, per load and group."""
+    group_by = list(group_by)
     if group_by:
         # Every group of either table in every load, so that a load empty on both sides is reported too.
         grid = (a.select(*group_by).unionByName(b.select(*group_by)).distinct()
@@ -237,7 +253,7 @@ def compare_counts(df: DataFrame, other: DataFrame, lo: int, hi: int, where: str
                        F.col("b.compare_count")))
         out = out.withColumn("group_by_value", group_value(group_by))
     else:
-        grid = _load_grid(df.sparkSession, lo, hi)
+        grid = _load_grid(a.sparkSession, lo, hi)
         out = grid.join(a, "time_load", "left").join(b, "time_load", "left")
         out = out.withColumn("group_by_value", F.lit(None).cast("string"))
     out = out.fillna(0, ["count_value", "compare_count"])
