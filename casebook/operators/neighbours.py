@@ -7,6 +7,11 @@ at least ``|x_j - y_j|``, so every donor within radius ``R`` of a row lies
 in the same or a neighbouring grid cell of width ``R`` in each shared
 column. The search therefore runs in rounds of growing radius:
 
+Donors that agree in every column they share with a recipient are equally far from
+it. Of those that also have the same columns, only the ``k + 1`` lowest ids can
+count, so the others are dropped before any pairing. A value that most rows hold
+therefore costs no more than a rare one.
+
 1. each donor is placed in one cell per recipient pattern (the set of
    columns a recipient has); each recipient probes the 3^|S| neighbouring
    cells of every shared set ``S`` it could have with a donor; the probe is
@@ -122,7 +127,13 @@ def knn_fill(df: DataFrame, id_col: str, cols: Sequence[str], k: int = 5, rounds
 
     # Recipients: rows missing something; ``_u`` holds the columns still to fill.
     pending = base.filter(F.col("_m") != F.lit(full)).withColumn("_u", F.lit(full) - F.col("_m"))
-    donors = base.filter(F.col("_m") > 0)
+    patterns = [r[0] for r in pending.select("_m").distinct().collect()]
+    # One row for each donor and recipient pattern that share a column (``_s``).
+    donors = (base.withColumn("_p", F.explode(F.array(*[F.lit(p) for p in patterns]).cast("array<int>")))
+              .withColumn("_s", F.col("_p").bitwiseAND(F.col("_m"))).filter(F.col("_s") > 0))
+    shared = [F.when(F.col("_s").bitwiseAND(F.lit(1 << i)) > 0, F.col(x)) for i, x in enumerate(xs)]
+    alike = F.row_number().over(Window.partitionBy("_p", "_m", *shared).orderBy("_id"))
+    donors = donors.withColumn("_n", alike).filter(F.col("_n") <= k + 1).drop("_n").checkpoint()
     filled = []
     for step, radius in enumerate(radii):
         last = step == len(radii) - 1
@@ -135,9 +146,7 @@ def knn_fill(df: DataFrame, id_col: str, cols: Sequence[str], k: int = 5, rounds
             return F.floor(F.col(x) / rad).cast("long")
 
         # Donor side: one cell per recipient pattern, over the columns it shares with that pattern.
-        d = (donors.withColumn("_p", F.explode(F.array(*[F.lit(p) for p in patterns])))
-             .withColumn("_s", F.col("_p").bitwiseAND(F.col("_m"))).filter(F.col("_s") > 0))
-        d = d.select("*", *[F.when(F.col("_s").bitwiseAND(F.lit(1 << i)) > 0, cell(x))
+        d = donors.filter(F.col("_p").isin(patterns)).select("*", *[F.when(F.col("_s").bitwiseAND(F.lit(1 << i)) > 0, cell(x))
                             .otherwise(F.lit(_NO_CELL)).alias(f"_c{i}") for i, x in enumerate(xs)])
         # Recipient side: probe every neighbouring cell for every shared set it can have.
         r = (pending.withColumn("_o", F.explode(F.filter(probe, lambda o: o["s"].bitwiseAND(F.col("_m")) == o["s"])))

@@ -4,29 +4,61 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casebook.sources.sinks import materialize
+
+
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def value_counts(df: DataFrame, by: str, value: str) -> DataFrame:
+    """``by``, ``value``, ``n`` (rows with it) and ``first`` (its first row's place among the
+    group's sorted rows, from 0), with the group's row count ``rows``.
+
+    The distinct values are cut into ranges, whose totals are summed first, so no task
+    holds all values of a group. Rows with a NULL group or value are left out.
+    """
+    counts = df.where(F.col(by).isNotNull() & F.col(value).isNotNull()).groupBy(by, value).agg(F.count("*").alias("n"))
+    # Written at once, so that a value stays in the range it was counted in.
+    placed = materialize(counts.repartitionByRange(by, value).withColumn("range", F.spark_partition_id()), "value-counts")
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy(by, "range").agg(F.sum("n").alias("total"))
+    ranges = ranges.select(by, "range", F.sum("total").over(Window.partitionBy(by)).alias("rows"),
+                           F.coalesce(F.sum("total").over(earlier(Window.partitionBy(by).orderBy("range"))), F.lit(0)).alias("base"))
+    near = F.coalesce(F.sum("n").over(earlier(Window.partitionBy(by, "range").orderBy(value))), F.lit(0))
+    return placed.withColumn("near", near).join(ranges, [by, "range"]).select(by, value, "n", (F.col("base") + F.col("near")).alias("first"), "rows")
+
+
+def quantiles(counts: DataFrame, by: str, value: str, shares: Sequence[float] = QUARTILES) -> DataFrame:
+    """``by`` and ``q0``, ``q1``, ...: exact quantiles, interpolated between neighbouring rows, from :func:`value_counts`."""
+    aggs, out = [], []
+    for i, share in enumerate(shares):
+        place = F.lit(share) * (F.col("rows") - 1)
+        at = lambda rank: F.max(F.when((rank >= F.col("first")) & (rank < F.col("first") + F.col("n")), F.col(value)))
+        aggs += [at(F.floor(place)).alias(f"below{i}"), at(F.ceil(place)).alias(f"above{i}"), F.max(place - F.floor(place)).alias(f"part{i}")]
+        out.append(((1 - F.col(f"part{i}")) * F.col(f"below{i}") + F.col(f"part{i}") * F.col(f"above{i}")).alias(f"q{i}"))
+    return counts.groupBy(by).agg(*aggs).select(by, *out)
+
 
 def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column type, count, nulls, mean, sample deviation, min, exact
-    interpolated quartiles and max -- all columns in one aggregate."""
+    interpolated quartiles and max."""
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"{c}__count"), F.count_if(x.isNull()).alias(f"{c}__nulls"),
                  F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__stddev"),
-                 F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q")]
-    wide = df.agg(*aggs)
+                 F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
     types = dict(df.dtypes)
     rows = [F.struct(F.lit(c).alias("column_name"), F.lit(types[c]).alias("data_type"),
-                     F.col(f"{c}__count").cast("long").alias("count"), F.col(f"{c}__nulls").cast("long").alias("nulls"),
-                     F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__stddev").alias("stddev"),
-                     F.col(f"{c}__min").alias("min"), F.col(f"{c}__q")[0].alias("q25"),
-                     F.col(f"{c}__q")[1].alias("q50"), F.col(f"{c}__q")[2].alias("q75"),
-                     F.col(f"{c}__max").alias("max")) for c in cols]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+                     *[F.col(f"{c}__{m}").alias(m) for m in ("count", "nulls", "mean", "stddev", "min", "max")]) for c in cols]
+    measures = df.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], list(cols), "column_name", "value")
+    quartiles = quantiles(value_counts(long, "column_name", "value"), "column_name", "value")
+    return measures.join(quartiles, "column_name", "left").select(
+        "column_name", "data_type", "count", "nulls", "mean", "stddev", "min", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
 
 
 def distribution(df: DataFrame, col: str, lo: float, hi: float, bins: int, by: Sequence[str] = ()) -> DataFrame:
@@ -71,20 +103,13 @@ def density(df: DataFrame, col: str, grid_points: Sequence[float], bandwidth: fl
 
 def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers (the most extreme values inside the
-    fences) and the outlier count per class."""
-    x = F.col(col).cast("double")
-    base = df.filter(F.col(by).isNotNull() & x.isNotNull()).select(F.col(by), x.alias("_x"))
-    q = base.groupBy(by).agg(F.percentile("_x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    q = q.select(by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    j = base.join(q, by)
-    lo_f = F.col("q1") - 1.5 * F.col("iqr")
-    hi_f = F.col("q3") + 1.5 * F.col("iqr")
-    w = j.groupBy(by, "q1", "median", "q3").agg(
-        F.min(F.when(F.col("_x") >= lo_f, F.col("_x"))).alias("lower_whisker"),
-        F.max(F.when(F.col("_x") <= hi_f, F.col("_x"))).alias("upper_whisker"),
-        F.count_if((F.col("_x") < lo_f) | (F.col("_x") > hi_f)).alias("outliers"))
-    return w.select(by, "q1", "median", "q3", "lower_whisker", "upper_whisker", F.col("outliers").cast("long"))
+    fences) and the outlier count per class, all from counts of the distinct values."""
+    counts = value_counts(df.select(by, F.col(col).cast("double").alias("_x")), by, "_x")
+    q = quantiles(counts, by, "_x").withColumn("reach", 1.5 * (F.col("q2") - F.col("q0")))
+    low, high = F.col("q0") - F.col("reach"), F.col("q2") + F.col("reach")
+    return counts.join(q, by).groupBy(by, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")).agg(
+        F.min(F.when(F.col("_x") >= low, F.col("_x"))).alias("lower_whisker"), F.max(F.when(F.col("_x") <= high, F.col("_x"))).alias("upper_whisker"),
+        F.sum(F.when((F.col("_x") < low) | (F.col("_x") > high), F.col("n")).otherwise(0)).alias("outliers"))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

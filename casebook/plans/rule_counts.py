@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.plans.validation import LOAD, countable_columns, non_null
-from casebook.session import scratch_path
+from casebook.sources.sinks import materialize
 
 
 @dataclass(frozen=True)
@@ -79,9 +79,7 @@ def count_table(df: DataFrame, counts: Sequence[tuple[Count, int, int]], exclude
                                              *[F.count_if(F.col(t)).alias(t) for t in tallies])
     totals = found.groupBy("grouping", *by[:len(keys) + 1]).agg(
         F.sum("n").alias("n"), *[F.count(f"d{i}").alias(f"d{i}") for i in range(len(distincts))], *[F.sum(t).alias(t) for t in tallies])
-    path = scratch_path(df.sparkSession, "rule-counts")
-    totals.write.parquet(path)
     # The grouping id has a bit for every column that a set leaves out, the first column's being the highest.
     number = lambda own: sum(1 << (len(by) - 1 - i) for i, column in enumerate(by) if column not in own)
-    return TableCounts(df.sparkSession.read.schema(totals.schema).parquet(path), {g: number(s) for g, s in zip(groupings, sets, strict=True)},
+    return TableCounts(materialize(totals, "rule-counts"), {g: number(s) for g, s in zip(groupings, sets, strict=True)},
                        keys, distincts, wheres, columns)

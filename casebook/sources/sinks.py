@@ -1,21 +1,25 @@
 """Sinks: extracts, staging refreshes and result stores.
 
 Nothing here deletes data. A "replaced" table is a new snapshot folder
-``<target>/snapshot=<stamp>``; readers take the newest snapshot, so the
-previous files are retired (no longer read) without being removed, and a
-failed write never leaves a half-replaced table behind.
+``<target>/snapshot=<stamp>``. Once it is written whole, an entry in ``<target>/_commits``
+makes it the current one in a single step. Readers follow the newest entry, so
+the previous files are retired (no longer read) without being removed, and a
+failed write changes nothing for them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.session import scratch_path
+
 SNAPSHOT = "snapshot"
 
 
@@ -46,8 +50,30 @@ def write_extract(df: DataFrame, columns: Sequence[str], path: str, fmt: str = "
     return target
 
 
+def _commits(spark: SparkSession, target: str):
+    """The folder of commit entries and its file system."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(target, "_commits")
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def commit_snapshot(spark: SparkSession, target: str, stamp: str) -> None:
+    """Make a snapshot that is written whole the current one."""
+    folder, files = _commits(spark, target)
+    entry = spark._jvm.org.apache.hadoop.fs.Path(folder, f"{time.time_ns():020d}_{stamp}")
+    files.create(entry, False).close()
+
+
+def current_snapshot(spark: SparkSession, target: str) -> str | None:
+    """Stamp of the current snapshot, None where none was ever committed."""
+    folder, files = _commits(spark, target)
+    if not files.exists(folder):
+        return None
+    entries = [status.getPath().getName() for status in files.listStatus(folder)]
+    return max(entries).partition("_")[2] if entries else None
+
+
 def write_snapshot(df: DataFrame, target: str, stamp: str | None = None) -> tuple[str, int]:
-    """Write ``df`` as a new snapshot of ``target``; returns (stamp, rows written).
+    """Write ``df`` as the new current snapshot of ``target``; returns (stamp, rows written).
 
     The row count is read back from the written files, where Parquet keeps
     it in each file footer, so the data is not scanned a second time. (A
@@ -57,14 +83,27 @@ def write_snapshot(df: DataFrame, target: str, stamp: str | None = None) -> tupl
     stamp = stamp or run_stamp()
     path = os.path.join(target, f"{SNAPSHOT}={stamp}")
     df.write.mode("errorifexists").parquet(path)
+    commit_snapshot(df.sparkSession, target, stamp)
     return stamp, int(df.sparkSession.read.parquet(path).count())
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The newest snapshot of a table written by :func:`write_snapshot`."""
-    df = spark.read.parquet(target)
-    newest = df.agg(F.max(SNAPSHOT)).first()[0]
-    return df.filter(F.col(SNAPSHOT) == F.lit(newest)).drop(SNAPSHOT)
+    """The current snapshot of a table written by :func:`write_snapshot`."""
+    stamp = current_snapshot(spark, target)
+    if stamp is None:
+        raise FileNotFoundError(f"{target} has no committed snapshot")
+    return spark.read.parquet(os.path.join(target, f"{SNAPSHOT}={stamp}"))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared scratch space and read it back.
+
+    Later steps then start from files that outlive a lost executor, and don't
+    compute ``df`` again.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def refresh_table(df: DataFrame, target: str, exported: int | None = None,
