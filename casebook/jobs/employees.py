@@ -11,7 +11,7 @@ from casebook.operators import features as FT
 from casebook.operators import models as M
 from casebook.operators.aggregates import crosstab, rate_by_dimensions
 from casebook.operators.neighbours import knn_fill
-from casebook.operators.profile import box_stats, correlation_matrix, distribution, profile
+from casebook.operators.profile import box_stats, correlation_matrix, density, distribution, profile
 from casebook.plans import churn as CH
 from casebook.session import output_root
 from casebook.sources.tables import read_table
@@ -52,6 +52,11 @@ def hours_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("left").cast("int"), "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
+def employee_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed distribution of each employee measure, for drawing beside its histogram."""
+    return density(_emp(spark, data_dir), ["satisfaction_level", "number_project", "last_evaluation", "average_montly_hours", "time_spend_company"])
+
+
 def employee_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise-complete Pearson correlation of every pair of numeric columns."""
     return correlation_matrix(_emp(spark, data_dir), CH.PROFILE_COLUMNS)
@@ -204,3 +209,15 @@ SELECT e.empid,
 FROM e LEFT JOIN fills f ON f.rid = e.empid
 GROUP BY e.empid, e.x0, e.x1, e.x2, e.x3, e.x4
 """
+
+EMPLOYEE_DENSITY_SQL = """
+WITH v AS (UNPIVOT (SELECT satisfaction_level::DOUBLE AS satisfaction_level, number_project::DOUBLE AS number_project, last_evaluation::DOUBLE AS last_evaluation,
+                           average_montly_hours::DOUBLE AS average_montly_hours, time_spend_company::DOUBLE AS time_spend_company FROM employees)
+           ON COLUMNS(*) INTO NAME measure VALUE v),
+ok AS (SELECT * FROM v WHERE NOT isnan(v)),
+s AS (SELECT measure, count(*) AS n, min(v) AS lo, max(v) AS hi, stddev_samp(v) * pow(count(*), -0.2) AS h FROM ok GROUP BY 1),
+g AS (SELECT *, unnest(range(200)) AS point FROM s WHERE lo < hi),
+x AS (SELECT *, lo - 3 * h + point * (hi - lo + 6 * h) / 199 AS x FROM g)
+SELECT measure, point::INT, x, sum(exp(-pow((x - v) / h, 2) / 2)) / any_value(n) / (any_value(h) * sqrt(2 * pi()))
+FROM x JOIN ok USING (measure) GROUP BY 1, 2, 3
+"""

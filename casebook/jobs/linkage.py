@@ -54,6 +54,16 @@ def locate_feed_ingest(spark: SparkSession, data_dir: str, max_reject_share: flo
     return staged.filter(F.col("snapshot") == F.lit(stamp)).drop("snapshot", "load_time")
 
 
+def locate_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the locating agency takes to answer, per fiscal quarter; the days of
+    every single arrival are written beside it."""
+    extracts = read_table(spark, data_dir, "match_extracts")
+    days = L.reply_days(extracts, read_table(spark, data_dir, "match_replies"))
+    target = os.path.join(output_root(spark), "reply_days")
+    write_snapshot(days, target)
+    return L.turnaround(extracts, read_current(spark, target))
+
+
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trimmed, accent-folded, upper-case names with compact match keys."""
     ep = read_table(spark, data_dir, "episodes")
@@ -199,3 +209,12 @@ SELECT id_episode, fiscal_year, fiscal_quarter, make_date(fiscal_year - 1, 9, 1)
   last_day((make_date(fiscal_year - 1, 9, 1) + to_months(3 * (fiscal_quarter - 1) + 2))::DATE) AS q_end
 FROM f
 """
+
+LOCATE_TURNAROUND_SQL = """
+WITH e AS (SELECT * FROM match_extracts WHERE dt_sent IS NOT NULL),
+d AS (SELECT e.extract_id, date_diff('day', e.dt_sent::DATE, r.dt_arrived::DATE) AS days FROM e JOIN match_replies r USING (extract_id)),
+n AS (SELECT extract_id, count(*) AS n FROM d GROUP BY 1)
+SELECT rpt_fiscal_yr, rpt_qtr, count(DISTINCT e.extract_id), count(DISTINCT e.extract_id) FILTER (WHERE d.days IS NULL), count(d.days),
+  min(d.days), avg(d.days), median(d.days), max(d.days)
+FROM e LEFT JOIN d USING (extract_id) GROUP BY 1, 2
+"""

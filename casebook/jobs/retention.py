@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.plans import retention as R
-from casebook.session import output_root, path_exists
-from casebook.sources.sinks import read_current, run_stamp, write_snapshot
-from casebook.sources.tables import read_table
+from casebook.session import output_root
+from casebook.sources.sinks import current_snapshot, read_current, run_stamp, write_snapshot
+from casebook.sources.tables import masked_path, read_table
 
 WAREHOUSE = ("care_snapshots", "care_archive")
 #: The archive is rebuilt from the live snapshot, so masking it needs the live table masked too.
@@ -32,9 +32,7 @@ def ledger_path(spark: SparkSession) -> str:
 
 def current_ledger(spark: SparkSession) -> DataFrame:
     path = ledger_path(spark)
-    if path_exists(spark, path):
-        return read_current(spark, path)
-    return R.empty_ledger(spark)
+    return R.empty_ledger(spark) if current_snapshot(spark, path) is None else read_current(spark, path)
 
 
 def _record_findings(spark, audit: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -53,25 +51,29 @@ def retention_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit
 
 
+def _store_masked(spark, data_dir, name: str, masked: DataFrame) -> DataFrame:
+    """Make ``masked`` the current snapshot of the table; jobs that read masked tables follow it from now on."""
+    target = masked_path(spark, data_dir, name)
+    write_snapshot(masked, target)
+    return read_current(spark, target)
+
+
 def retention_masking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The masked snapshot table, written as a new snapshot that retires the
-    unmasked one for readers of the current snapshot."""
+    """The masked snapshot table, stored as the current one.
+
+    Once it is written whole, it retires the unmasked rows for every job in a session with
+    ``casebook.read.masked`` on.
+    """
     masked = R.apply_retention(read_table(spark, data_dir, "care_snapshots"), read_table(spark, data_dir, "purge_list"))
-    target = os.path.join(_root(spark), "care_snapshots")
-    stamp, _ = write_snapshot(masked, target)
-    return spark.read.parquet(target).filter(F.col("snapshot") == F.lit(stamp)).drop("snapshot")
+    return _store_masked(spark, data_dir, "care_snapshots", masked)
 
 
 def retention_repair(spark: SparkSession, data_dir: str, dry_run: bool = False) -> DataFrame:
     """Audit, mask failing tables and their prerequisite, audit again; before
-    and after counts with SUCCESS, FAILED or SKIPPED. Masked tables are
-    written as new snapshots."""
-    result = R.repair_retention(read_table(spark, data_dir, "purge_list"), _tables(spark, data_dir),
-                                PREREQUISITES, dry_run)
-    stamp = run_stamp()
-    for name, df in result.masked.items():
-        write_snapshot(df, os.path.join(_root(spark), name), stamp)
-    return result.outcome
+    and after counts with SUCCESS, FAILED or SKIPPED. Masked tables become current as in
+    :func:`retention_masking`."""
+    return R.repair_retention(read_table(spark, data_dir, "purge_list"), _tables(spark, data_dir),
+                              lambda name, masked: _store_masked(spark, data_dir, name, masked), PREREQUISITES, dry_run)
 
 
 def findings_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from casebook.plans import validation as V
+from casebook.plans.fixed_checks import fixed_checks, month_after
 from casebook.plans.reports import build_reports
+from casebook.plans.results_store import latest_runs, run_history
 from casebook.plans.rules import plan_validation, union_results
 from casebook.session import output_root
-from casebook.sources.sinks import run_stamp, store_run
+from casebook.sources.sinks import read_current, run_stamp, store_run, write_snapshot
 from casebook.sources.tables import read_table, table_exists
 
 SNAPSHOTS = "care_snapshots"
@@ -177,19 +179,42 @@ def _current(spark, data_dir) -> int:
     return int(_snap(spark, data_dir).agg(F.max("id_time_load")).first()[0])
 
 
-def _run(spark, data_dir, only_table=None, current=None, run_date=None, loads=None) -> tuple[DataFrame, dt.datetime]:
+def _run(spark, data_dir, only_table=None, current=None, run_date=None, loads=None,
+         opening: DataFrame | None = None) -> tuple[DataFrame, dt.datetime]:
     run_date = run_date or dt.datetime.now().replace(microsecond=0)
     current = current or _current(spark, data_dir)
     planned = plan_validation(spark, read_table(spark, data_dir, "check_rules"), _rule_tables(spark, data_dir),
                               current, run_date, only_table=only_table, loads=loads)
-    return _store_and_read(spark, union_results(spark, planned), run_date), run_date
+    results = union_results(spark, planned)
+    if opening is not None:
+        results = _as_results(opening, run_date).unionByName(results)
+    return _store_and_read(spark, results, run_date), run_date
+
+
+def _fixed(spark, data_dir, run_date: dt.date) -> DataFrame:
+    return fixed_checks(_snap(spark, data_dir), read_table(spark, data_dir, ARCHIVE), WAREHOUSE_TABLES, run_date, FIRST_LOAD)
+
+
+def fixed_load_checks(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2025, 11, 15)) -> DataFrame:
+    """The checks that open every full run, for the month before ``run_date``; the
+    results are appended to the results store."""
+    found = _fixed(spark, data_dir, run_date)
+    _store_and_read(spark, _as_results(found, dt.datetime.combine(run_date, dt.time())), dt.datetime.combine(run_date, dt.time()))
+    return found
+
+
+def _as_results(found: DataFrame, run_date: dt.datetime) -> DataFrame:
+    """Fixed checks in the shared result schema, which names table and check by row."""
+    return V.to_results(found, run_date, "WH", F.col("table_name"), F.col("validation_type"), message=F.lit("fixed check"))
 
 
 def monthly_load_validation(spark: SparkSession, data_dir: str, current: int | None = None,
                             run_date: dt.datetime | None = None) -> DataFrame:
-    """Run every active rule, store the graded results and the per-recipient
-    reports, and return this run's results."""
-    results, run_date = _run(spark, data_dir, None, current, run_date)
+    """Run the fixed checks and every active rule, store the graded results and the
+    per-recipient reports, and return this run's results."""
+    run_date = run_date or dt.datetime.now().replace(microsecond=0)
+    current = current or _current(spark, data_dir)
+    results, run_date = _run(spark, data_dir, None, current, run_date, opening=_fixed(spark, data_dir, month_after(current)))
     store_run(build_reports(results), reports_path(spark), key_cols=())
     return results
 
@@ -224,6 +249,24 @@ def validation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_reports(results)
 
 
+def validation_store_replace(spark: SparkSession, data_dir: str, clear_day: dt.date | None = None, clear_all: bool = False) -> DataFrame:
+    """Rewrite the stored results so that a later run of a day replaces what it repeated.
+
+    The remaining rows become the store's current snapshot in one step; a failed write leaves the
+    store as it was. ``clear_day`` empties one day and ``clear_all`` the whole history.
+    """
+    stored = read_table(spark, data_dir, "validation_results")
+    left = stored.where("false") if clear_all else latest_runs(stored, clear_day)
+    target = os.path.join(output_root(spark), "validation_history")
+    write_snapshot(left.select("result_id", "run_id", "run_date", "owner", "table_name", "validation_type", "time_load", "status"), target)
+    return read_current(spark, target)
+
+
+def validation_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored runs side by side per table and check, with the change in status from run to run."""
+    return run_history(read_table(spark, data_dir, "validation_results"))
+
+
 # --- reference SQL (DuckDB, tables as views) used to test the jobs above ---------------------
 
 def _graded_sql(counts_cte: str, lo: str, hi: str) -> str:
@@ -339,3 +382,44 @@ SELECT id_time_load, upper(trim(cd_county)) AS county, count(*)::BIGINT AS rows,
        count(DISTINCT id_pp_person)::BIGINT AS persons
 FROM care_snapshots GROUP BY 1, 2
 """
+
+VALIDATION_STORE_REPLACE_SQL = """
+WITH r AS (SELECT *, run_date::DATE AS day, upper(trim(owner)) AS o, upper(trim(table_name)) AS t, upper(trim(validation_type)) AS v
+           FROM validation_results)
+SELECT result_id, run_id, run_date, owner, table_name, validation_type, time_load, status FROM r
+QUALIFY run_id = first_value(run_id) OVER (PARTITION BY day, o, t, v ORDER BY run_date DESC, run_id DESC
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""
+
+VALIDATION_RUN_HISTORY_SQL = """
+WITH d AS (SELECT run_id, min(run_date) AS run_date FROM validation_results GROUP BY 1),
+r AS (SELECT upper(trim(owner)) AS owner, upper(trim(table_name)) AS table_name, upper(trim(validation_type)) AS validation_type, run_id,
+        count(*) AS results, count(*) FILTER (WHERE upper(trim(status)) = 'WARNING') AS warnings,
+        count(*) FILTER (WHERE upper(trim(status)) = 'ERROR') AS errors,
+        max(CASE upper(trim(status)) WHEN 'ERROR' THEN 3 WHEN 'WARNING' THEN 2 WHEN 'PASS' THEN 1 END) AS level
+      FROM validation_results GROUP BY 1, 2, 3, 4),
+p AS (SELECT r.*, d.run_date, lag(run_id) OVER w AS previous_run_id, lag(level) OVER w AS before FROM r JOIN d USING (run_id)
+      WINDOW w AS (PARTITION BY owner, table_name, validation_type ORDER BY d.run_date, run_id))
+SELECT owner, table_name, validation_type, run_id, run_date, results, warnings, errors, ['PASS', 'WARNING', 'ERROR'][level] AS status,
+  previous_run_id, ['PASS', 'WARNING', 'ERROR'][before] AS previous_status,
+  CASE WHEN level > before THEN 'WORSE' WHEN level < before THEN 'BETTER' WHEN level = before THEN 'SAME' END AS change
+FROM p
+"""
+
+FIXED_LOAD_CHECKS_SQL = """
+WITH c AS (SELECT 'care_snapshots' AS t, id_time_load AS l FROM care_snapshots UNION ALL SELECT 'care_archive', id_time_load FROM care_archive),
+n AS (SELECT l, count(*) FILTER (WHERE t = 'care_snapshots') AS a, count(*) FILTER (WHERE t = 'care_archive') AS b FROM c GROUP BY 1),
+g AS (SELECT unnest(range(297, 311)) AS l),
+arch AS (SELECT g.l, coalesce(a, 0) AS a, coalesce(b, 0) AS b,
+           CASE WHEN a = b AND a > 0 THEN 'PASS' WHEN coalesce(a, 0) = 0 THEN 'ERROR' WHEN g.l = 310 OR g.l % 12 = 0 THEN 'WARNING' END AS status
+         FROM g LEFT JOIN n ON n.l = g.l),
+tables AS (SELECT t, count(*) FILTER (WHERE l = 308) AS n1, count(*) FILTER (WHERE l = 309) AS n2, count(*) FILTER (WHERE l = 310) AS n3 FROM c GROUP BY 1),
+bad AS (SELECT l, a, nullif(b, 0) AS b FROM n WHERE l >= 217 AND a > 0 AND a <> b),
+r AS (
+  SELECT 'ARCH_COMPARE' AS v, 'care_snapshots' AS t, l, a, b, status FROM arch WHERE status IS NOT NULL
+  UNION ALL SELECT 'DATA_VOLUME_CONSISTENCY', t, 310, 0, NULL, CASE WHEN 10 * abs(n2 - n1) <= n1 AND 10 * abs(n3 - n2) <= n2 THEN 'PASS' ELSE 'ERROR' END FROM tables
+  UNION ALL SELECT 'CURRENT_TL_COUNT', t, 310, n3, NULL, CASE WHEN n3 > 0 THEN 'PASS' ELSE 'ERROR' END FROM tables
+  UNION ALL SELECT 'FACT_COMPARE', 'care_snapshots', l, a, b, 'ERROR' FROM bad
+  UNION ALL SELECT 'FACT_COMPARE', 'care_snapshots', NULL, NULL, NULL, 'PASS' WHERE NOT EXISTS (SELECT 1 FROM bad))
+SELECT *, CASE status WHEN 'PASS' THEN 'LOW' WHEN 'WARNING' THEN 'MEDIUM' ELSE 'HIGH' END FROM r
+"""

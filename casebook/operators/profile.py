@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -79,26 +80,25 @@ def distribution(df: DataFrame, col: str, lo: float, hi: float, bins: int, by: S
                       (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("upper"), F.col("count").cast("long"))
 
 
-def density(df: DataFrame, col: str, grid_points: Sequence[float], bandwidth: float | None = None,
-            by: Sequence[str] = ()) -> DataFrame:
-    """Gaussian kernel density at fixed grid points (Scott's bandwidth by default).
+def density(df: DataFrame, cols: Sequence[str], points: int = 200) -> DataFrame:
+    """Gaussian density estimate of each column at ``points`` equal steps from three bandwidths
+    below its minimum to three above its maximum (``measure``, ``point`` from 0, ``x``, ``density``).
 
-    Each row contributes to every grid point; the grid is short and fixed, so
-    the work is one pass with an aggregate per grid point.
+    The bandwidth is the sample deviation times n^(-1/5). Every value counts at every point; equal
+    values are counted first and weighed by their number. NULL and NaN are left out, and a
+    column with fewer than two different values gives no rows.
     """
-    x = F.col(col)
-    key = list(by) or ["_all"]
-    data = df.filter(x.isNotNull())
-    if not by:
-        data = data.withColumn("_all", F.lit(0))
-    stats = data.groupBy(*key).agg(F.count(x).alias("n"), F.stddev_samp(x).alias("sd"))
-    h = F.lit(bandwidth) if bandwidth else F.col("sd") * F.pow(F.col("n"), F.lit(-0.2))
-    j = data.join(F.broadcast(stats), key, "inner")
-    pts = [F.avg(F.exp(-0.5 * F.pow((x - F.lit(g)) / h, 2)) / (h * F.lit(2.5066282746310002))).alias(f"d{i}")
-           for i, g in enumerate(grid_points)]
-    wide = j.groupBy(*key).agg(*pts)
-    arr = F.array(*[F.struct(F.lit(float(g)).alias("x"), F.col(f"d{i}").alias("density")) for i, g in enumerate(grid_points)])
-    return wide.select(*by, F.explode(arr).alias("p")).select(*by, "p.x", "p.density")
+    value = F.col("value")
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], list(cols), "measure", "value")
+    counts = long.where(value.isNotNull() & ~F.isnan(value)).groupBy("measure", "value").agg(F.count("*").alias("n"))
+    spread = long.where(value.isNotNull() & ~F.isnan(value)).groupBy("measure").agg(
+        F.count("*").alias("rows"), F.stddev_samp(value).alias("s"), F.min(value).alias("low"), F.max(value).alias("high")).where("low < high")
+    spread = spread.withColumn("h", F.col("s") * F.pow("rows", F.lit(-0.2))).drop("s")
+    step = (F.col("high") - F.col("low") + 6 * F.col("h")) / (points - 1)
+    placed = (counts.join(F.broadcast(spread), "measure").withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+              .withColumn("x", F.col("low") - 3 * F.col("h") + F.col("point") * step))
+    bell = F.exp(-F.pow((F.col("x") - value) / F.col("h"), F.lit(2.0)) / 2) / (F.col("h") * math.sqrt(2 * math.pi))
+    return placed.groupBy("measure", "point", "x").agg((F.sum(F.col("n") * bell) / F.max("rows")).alias("density"))
 
 
 def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:

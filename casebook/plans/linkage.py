@@ -23,6 +23,7 @@ LOCATE_FIELDS = [
     Field("locate_dte", "date", "MM/dd/yyyy"), Field("clr_can_dte", "date", "MM/dd/yyyy"),
 ]
 LOCATE_MIN_FIELDS = 12
+FEED_COLUMNS = ["file_name", "line_no", *[f.name for f in LOCATE_FIELDS]]
 #: Reply status priority: located, still active, cleared, cancelled.
 STATUS_PRIORITY = ["LOC", "ACTV", "CLRD", "CANC"]
 #: Register legal statuses that mean the child is still in the agency's care.
@@ -161,3 +162,27 @@ def build_match_extract(episodes: DataFrame, fiscal_year: int, quarter: int) ->
 def extract_record_fields(extract: DataFrame):
     """Fixed-width record layout of the outbound file: name 1-30, birth date 31-40, sex 41."""
     return [(F.col("name"), NAME_WIDTH), (F.date_format("date_of_birth", "yyyy-MM-dd"), 10), (F.col("sex"), 1)]
+
+
+def reply_days(extracts: DataFrame, replies: DataFrame) -> DataFrame:
+    """Calendar days from sending an extract to each arrival that answers it; one row per arrival.
+
+    Extracts without a logged send date, and arrivals that answer none of the others, are left out.
+    """
+    sent = extracts.where("dt_sent IS NOT NULL").select("extract_id", "rpt_fiscal_yr", "rpt_qtr", "dt_sent")
+    return sent.join(replies.select("extract_id", "file_name", "dt_arrived"), "extract_id").select(
+        "extract_id", "file_name", F.col("rpt_fiscal_yr").alias("fiscal_year"), F.col("rpt_qtr").alias("fiscal_quarter"),
+        F.date_diff("dt_arrived", "dt_sent").alias("days"))
+
+
+def turnaround(extracts: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Sent and unanswered extracts and the spread of :func:`reply_days`, per fiscal quarter."""
+    quarter = ["fiscal_year", "fiscal_quarter"]
+    sent = extracts.where("dt_sent IS NOT NULL").select("extract_id", F.col("rpt_fiscal_yr").alias("fiscal_year"), F.col("rpt_qtr").alias("fiscal_quarter"))
+    answered = arrivals.select("extract_id").distinct().withColumn("answered", F.lit(True))
+    counts = sent.join(answered, "extract_id", "left").groupBy(*quarter).agg(
+        F.count("*").alias("extracts"), F.count_if(F.col("answered").isNull()).alias("unanswered"))
+    days = arrivals.groupBy(*quarter).agg(F.count("*").alias("replies"), F.min("days").alias("min_days"), F.avg("days").alias("mean_days"),
+                                          F.median("days").alias("median_days"), F.max("days").alias("max_days"))
+    return counts.join(days, quarter, "left").select(*quarter, "extracts", "unanswered", F.coalesce("replies", F.lit(0)).alias("replies"),
+                                                     "min_days", "mean_days", "median_days", "max_days")

@@ -8,8 +8,7 @@ writes it and retires the previous snapshot.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,19 +97,13 @@ def apply_retention(df: DataFrame, purge_list: DataFrame, categories: Mapping[st
     return out.withColumns(cols).select(*df.columns)
 
 
-@dataclass
-class RepairResult:
-    outcome: DataFrame
-    masked: dict
-
-
-def repair_retention(purge_list: DataFrame, tables: Mapping[str, DataFrame],
+def repair_retention(purge_list: DataFrame, tables: Mapping[str, DataFrame], store: Callable[[str, DataFrame], DataFrame],
                      prerequisites: Mapping[str, Sequence[str]] | None = None,
-                     dry_run: bool = False) -> RepairResult:
+                     dry_run: bool = False) -> DataFrame:
     """Audit, mask failing tables and their prerequisites, audit again.
 
-    Returns the masked tables (for the caller to write as new snapshots) and
-    an outcome per table and category: before and after counts with
+    ``store`` writes a masked table under its name and reads it back, so each is written
+    once and the second audit sees what was stored. Returns an outcome per table and category: before and after counts with
     SUCCESS (nothing left), FAILED (violations remain) or SKIPPED (nothing
     to do, or a dry run).
     """
@@ -121,22 +114,15 @@ def repair_retention(purge_list: DataFrame, tables: Mapping[str, DataFrame],
     for t in failing:
         to_mask.add(t)
         to_mask.update(x.lower() for x in prerequisites.get(t, []))
-    masked = {}
-    after_tables = {}
-    for name, df in tables.items():
-        if not dry_run and name.lower() in to_mask:
-            masked[name] = apply_retention(df, purge_list).checkpoint()
-            after_tables[name] = masked[name]
-        else:
-            after_tables[name] = df
+    after_tables = {name: store(name, apply_retention(df, purge_list)) if not dry_run and name.lower() in to_mask else df
+                    for name, df in tables.items()}
     after = audit_retention(purge_list, after_tables)
     j = before.withColumnRenamed("violations", "before").join(
         after.withColumnRenamed("violations", "after"), ["category", "table_name"])
     status = (F.when(F.lit(dry_run) | (F.col("before") == 0), F.lit("SKIPPED"))
               .when(F.col("after") == 0, F.lit("SUCCESS")).otherwise(F.lit("FAILED")))
-    outcome = j.select("table_name", "category", "before", "after", status.alias("status"),
-                       F.col("table_name").isin(sorted(to_mask)).alias("masked"))
-    return RepairResult(outcome, masked)
+    return j.select("table_name", "category", "before", "after", status.alias("status"),
+                    F.col("table_name").isin(sorted(to_mask)).alias("masked"))
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:

@@ -410,16 +410,17 @@ def history_checkpoints(tables: Mapping[str, DataFrame], time_loads: DataFrame,
 
 # --- results, summaries, matrix -------------------------------------------------------------
 
-def to_results(df: DataFrame, run_date, owner: str | None, table_name: str, validation_type: str,
+def to_results(df: DataFrame, run_date, owner: str | None, table_name: str | Column, validation_type: str | Column,
                email: str | None = None, message: Column | None = None,
                compare_table: str | None = None, config_id: int | None = None) -> DataFrame:
     """Project a check's output onto the shared result schema."""
     cols = set(df.columns)
+    table_name, validation_type = (x if isinstance(x, Column) else F.lit(x) for x in (table_name, validation_type))
 
     def opt(name, dtype):
         return F.col(name).cast(dtype) if name in cols else F.lit(None).cast(dtype)
 
-    default_msg = F.concat_ws(" ", F.lit(validation_type), F.lit("on"), F.lit(table_name),
+    default_msg = F.concat_ws(" ", validation_type, F.lit("on"), table_name,
                               F.lit("load"), F.coalesce(opt("time_load", "string"), F.lit("-")),
                               F.lit("count"), F.coalesce(opt("count_value", "string"), F.lit("-")),
                               F.lit("change"), F.coalesce(opt("pct_change", "string"), F.lit("-")))
@@ -428,8 +429,8 @@ def to_results(df: DataFrame, run_date, owner: str | None, table_name: str, vali
     out = df.select(
         F.lit(run_date).cast("timestamp_ntz").alias("run_date"),
         F.lit(owner).cast("string").alias("owner"),
-        F.lit(table_name).alias("table_name"),
-        F.lit(validation_type).alias("validation_type"),
+        table_name.alias("table_name"),
+        validation_type.alias("validation_type"),
         opt("time_load", "long").alias("time_load"),
         opt("column_name", "string").alias("column_name"),
         opt("group_by_value", "string").alias("group_by_value"),

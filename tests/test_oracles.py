@@ -19,6 +19,11 @@ CASES = [
     (warehouse.load_history_compare, warehouse.LOAD_HISTORY_COMPARE_SQL, WAREHOUSE),
     (warehouse.archive_row_diff, warehouse.ARCHIVE_ROW_DIFF_SQL, WAREHOUSE),
     (warehouse.placement_frequency, warehouse.PLACEMENT_FREQUENCY_SQL, WAREHOUSE),
+    (warehouse.fixed_load_checks, warehouse.FIXED_LOAD_CHECKS_SQL, WAREHOUSE),
+    (warehouse.validation_store_replace, warehouse.VALIDATION_STORE_REPLACE_SQL, ["validation_results"]),
+    (warehouse.validation_run_history, warehouse.VALIDATION_RUN_HISTORY_SQL, ["validation_results"]),
+    (linkage.locate_turnaround, linkage.LOCATE_TURNAROUND_SQL, ["match_extracts", "match_replies"]),
+    (employees.employee_density, employees.EMPLOYEE_DENSITY_SQL, ["employees"]),
     (linkage.first_exit_per_entry, linkage.FIRST_EXIT_PER_ENTRY_SQL, ["episodes"]),
     (linkage.open_in_period_filter, linkage.OPEN_IN_PERIOD_FILTER_SQL, ["episodes"]),
     (linkage.county_region_enrich, linkage.COUNTY_REGION_ENRICH_SQL, ["episodes", "county_regions"]),
