@@ -12,6 +12,7 @@ from casebook.operators import models as M
 from casebook.operators.aggregates import crosstab, rate_by_dimensions
 from casebook.operators.neighbours import knn_fill
 from casebook.operators.profile import box_stats, correlation_matrix, density, distribution, profile
+from casebook.operators.sizing import right_size
 from casebook.plans import churn as CH
 from casebook.session import output_root
 from casebook.sources.tables import read_table
@@ -105,6 +106,14 @@ def churn_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.select("empid", "probability", "prediction")
 
 
+def churn_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest churn probabilities and predictions for the test employees."""
+    train, test = CH.feature_table(read_table(spark, data_dir, "employees"))
+    model = M.fit_random_forest(right_size(train), CH.FEATURES, CH.LABEL)
+    return M.positive_probability(model.transform(test)).select(
+        "empid", "probability", (F.col("probability") >= 0.5).cast("int").alias("prediction"))
+
+
 def churn_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and accuracy of the boosted-tree predictions."""
     pred, _ = CH.boosted_predictions(read_table(spark, data_dir, "employees"),

@@ -14,6 +14,7 @@ from casebook.operators.aggregates import merge_survivors
 from casebook.operators.joins import enrich
 from casebook.operators.project import filter_open_in_period, filter_under_age
 from casebook.operators.windows import keep_first
+from casebook.plans import care
 from casebook.plans import linkage as L
 from casebook.session import output_root
 from casebook.sources.delimited import within_budget
@@ -64,6 +65,16 @@ def locate_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.turnaround(extracts, read_current(spark, target))
 
 
+def care_census_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Children in care on each month's last day by region, with entries and exits."""
+    return care.care_census(*[read_table(spark, data_dir, t) for t in ("episodes", "time_loads", "county_regions")])
+
+
+def missing_child_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing-child events per fiscal quarter and region, and how they ended."""
+    return care.missing_child_outcomes(_feed(spark, data_dir), read_table(spark, data_dir, "county_regions"))
+
+
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trimmed, accent-folded, upper-case names with compact match keys."""
     ep = read_table(spark, data_dir, "episodes")
@@ -218,3 +229,12 @@ SELECT rpt_fiscal_yr, rpt_qtr, count(DISTINCT e.extract_id), count(DISTINCT e.ex
   min(d.days), avg(d.days), median(d.days), max(d.days)
 FROM e LEFT JOIN d USING (extract_id) GROUP BY 1, 2
 """
+
+CARE_CENSUS_BY_MONTH_SQL = """
+WITH r AS (SELECT upper(trim(cnty_name)) AS county, min(region) AS region FROM county_regions GROUP BY 1),
+e AS (SELECT id_pp_person AS p, dt_enter_care AS a, dt_exit_care AS b, region FROM episodes LEFT JOIN r ON r.county = upper(trim(cd_legal_cnty))),
+g AS (SELECT id_time_load, dt_time_first_day_mo AS first, dt_time_last_day_mo AS last, region FROM time_loads, (SELECT DISTINCT region FROM e))
+SELECT id_time_load, last, g.region, count(DISTINCT p) FILTER (WHERE a <= last AND (b IS NULL OR b >= last) AND (b IS NULL OR b >= a)),
+  count(*) FILTER (WHERE a BETWEEN first AND last), count(*) FILTER (WHERE b BETWEEN first AND last)
+FROM g LEFT JOIN e ON e.region IS NOT DISTINCT FROM g.region GROUP BY 1, 2, 3
+"""

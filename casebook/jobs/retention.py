@@ -76,6 +76,11 @@ def retention_repair(spark: SparkSession, data_dir: str, dry_run: bool = False)
                               lambda name, masked: _store_masked(spark, data_dir, name, masked), PREREQUISITES, dry_run)
 
 
+def retention_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that should be masked and aren't, by the reason why."""
+    return R.gap_causes(read_table(spark, data_dir, "purge_list"), _tables(spark, data_dir))
+
+
 def findings_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit and merge the findings into the ledger; returns the new ledger."""
     audit = R.audit_retention(read_table(spark, data_dir, "purge_list"), _tables(spark, data_dir)).cache()
@@ -112,3 +117,16 @@ hits AS (SELECT k.table_name, k.category, count(*) AS n FROM keys k JOIN ids i U
 SELECT c.category, t.table_name, coalesce(h.n, 0)::BIGINT AS violations
 FROM cats c CROSS JOIN tabs t LEFT JOIN hits h ON h.category = c.category AND h.table_name = t.table_name
 """
+
+RETENTION_GAP_CAUSES_SQL = """
+WITH p AS (SELECT upper(trim(category)) AS c, id_value AS v, min(dt_mrs_process) AS at FROM purge_list WHERE dt_mrs_process IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT DISTINCT 'care_snapshots' AS t, * FROM care_snapshots UNION ALL SELECT DISTINCT 'care_archive', * FROM care_archive),
+d AS (SELECT s.*, least(a.at, b.at, c.at) AS purge, coalesce(ind_purged = 1, false) AS flagged, coalesce(nm_caregiver = 'PURGED', false) AS masked FROM s
+      LEFT JOIN p a ON a.c = 'CASE' AND a.v = id_case LEFT JOIN p b ON b.c = 'PERSON' AND b.v = id_pp_person
+      LEFT JOIN p c ON c.c = 'STAGE' AND c.v = id_stage),
+x AS (SELECT *, CASE WHEN flagged OR masked THEN 'HALF_MASKED' WHEN dt_load_process > purge THEN 'LOADED_LATER' ELSE 'MISSED' END AS cause
+      FROM d WHERE purge IS NOT NULL AND NOT (flagged AND (masked OR nm_caregiver IS NULL)))
+SELECT t.t, c.c, count(x.t), count(DISTINCT id_pp_person), min(purge)
+FROM (VALUES ('care_snapshots'), ('care_archive')) t(t) CROSS JOIN (VALUES ('HALF_MASKED'), ('LOADED_LATER'), ('MISSED')) c(c)
+LEFT JOIN x ON x.t = t.t AND x.cause = c.c GROUP BY 1, 2
+"""

@@ -11,11 +11,12 @@ from pyspark.sql.types import DateType
 
 from casebook.plans import validation as V
 from casebook.plans.fixed_checks import fixed_checks, month_after
+from casebook.plans.payments import county_payments
 from casebook.plans.reports import build_reports
 from casebook.plans.results_store import latest_runs, run_history
 from casebook.plans.rules import plan_validation, union_results
 from casebook.session import output_root
-from casebook.sources.sinks import read_current, run_stamp, store_run, write_snapshot
+from casebook.sources.sinks import read_current, run_stamp, store_run, write_extract, write_snapshot
 from casebook.sources.tables import read_table, table_exists
 
 SNAPSHOTS = "care_snapshots"
@@ -267,6 +268,13 @@ def validation_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history(read_table(spark, data_dir, "validation_results"))
 
 
+def county_payment_report(spark: SparkSession, data_dir: str, load: int = LAST_LOAD) -> DataFrame:
+    """Payments per county as display text, written as an extract stamped with load and run time."""
+    report = county_payments(_snap(spark, data_dir), load)
+    target = write_extract(report, report.columns, os.path.join(output_root(spark), "extracts"), "parquet", str(load), name="county_payments")
+    return spark.read.parquet(target)
+
+
 # --- reference SQL (DuckDB, tables as views) used to test the jobs above ---------------------
 
 def _graded_sql(counts_cte: str, lo: str, hi: str) -> str:
@@ -423,3 +431,13 @@ r AS (
   UNION ALL SELECT 'FACT_COMPARE', 'care_snapshots', NULL, NULL, NULL, 'PASS' WHERE NOT EXISTS (SELECT 1 FROM bad))
 SELECT *, CASE status WHEN 'PASS' THEN 'LOW' WHEN 'WARNING' THEN 'MEDIUM' ELSE 'HIGH' END FROM r
 """
+
+COUNTY_PAYMENT_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT * FROM care_snapshots WHERE id_time_load = 312),
+c AS (SELECT coalesce(nullif(upper(trim(cd_county)), ''), 'UNKNOWN') AS county, count(*) AS n,
+        sum(round(CASE WHEN amt_payment IS NULL OR isnan(amt_payment) THEN 0 ELSE amt_payment END::VARCHAR::DECIMAL(24, 10), 2)::DECIMAL(20, 2)) AS total
+      FROM s GROUP BY 1),
+t AS (SELECT *, sum(total) OVER () AS everywhere FROM c)
+SELECT county, format('{:,}', n), format('${:,.2f}', total::DOUBLE), format('${:,.2f}', round(total / n, 2)),
+  format('{:.1f}%', coalesce(round(100 * total / nullif(everywhere, 0), 1), 0)) FROM t
+"""

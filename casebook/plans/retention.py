@@ -207,3 +207,31 @@ def summarize_findings(ledger: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("entries"), F.sum("error_count").alias("records"),
         F.min("detected_date").alias("oldest"), F.max("detected_date").alias("newest"),
         F.avg("retry_count").alias("mean_retries"))
+
+
+def gap_causes(purge_list: DataFrame, tables: Mapping[str, DataFrame], categories: Mapping[str, str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Why rows of processed purge ids still hold personal data, per table and cause, zeros included.
+
+    ``HALF_MASKED`` rows have only one of flag and masked field, ``LOADED_LATER`` rows were processed after
+    the earliest purge that covers them, and ``MISSED`` is the rest.
+    """
+    due = purge_list.where("dt_mrs_process IS NOT NULL").groupBy(
+        F.upper(F.trim("category")).alias("category"), F.col("id_value")).agg(F.min("dt_mrs_process").alias("at"))
+    causes = ["HALF_MASKED", "LOADED_LATER", "MISSED"]
+    out = []
+    for name, df in tables.items():
+        rows = df.select("snap_id", "id_pp_person", *[c for c in categories.values() if c != "id_pp_person"], FLAG_COLUMN, "nm_caregiver", "dt_load_process")
+        rows = rows.dropDuplicates(["snap_id"])
+        for i, (category, column) in enumerate(categories.items()):
+            ids = due.where(F.col("category") == category).select(F.col("id_value").alias(column), F.col("at").alias(f"at{i}"))
+            rows = rows.join(broadcast_if_small(ids, MAX_BROADCAST_IDS), column, "left")
+        flagged = F.coalesce(F.col(FLAG_COLUMN) == 1, F.lit(False))
+        masked = F.coalesce(F.col("nm_caregiver") == MASKED_FIELDS["nm_caregiver"], F.lit(False))
+        cause = F.when(flagged | masked, causes[0]).when(F.col("dt_load_process") > F.col("purge"), causes[1]).otherwise(causes[2])
+        rows = rows.withColumn("purge", F.least(*[f"at{i}" for i in range(len(categories))])).where("purge IS NOT NULL")
+        found = rows.where(~(flagged & (masked | F.col("nm_caregiver").isNull()))).groupBy(cause.alias("cause")).agg(
+            F.count("*").alias("rows"), F.count_distinct("id_pp_person").alias("persons"), F.min("purge").alias("first_purge"))
+        grid = df.sparkSession.createDataFrame([(name.lower(), c) for c in causes], "table_name string, cause string")
+        out.append(grid.join(found, "cause", "left").select("table_name", "cause", F.coalesce("rows", F.lit(0)).alias("rows"),
+                                                            F.coalesce("persons", F.lit(0)).alias("persons"), "first_purge"))
+    return reduce(DataFrame.unionByName, out)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.operators.windows import leave_one_out
@@ -54,7 +54,6 @@ def subject_peer_score(incidents: DataFrame, start=None, end=None, peer_basis: s
 
 def top_peer_deviations(scores: DataFrame, k: int = 10) -> DataFrame:
     """Over incident peer scores: the ``k`` staff with the highest mean incident score."""
-    from pyspark.sql import Window
     per = scores.groupBy("staff").agg(F.avg("score").alias("mean_score"), F.count(F.lit(1)).alias("incidents"))
     top = per.orderBy(F.col("mean_score").desc(), F.col("staff").asc()).limit(k)
     w = Window.orderBy(F.col("mean_score").desc(), F.col("staff").asc())
@@ -87,3 +86,39 @@ def engagement_per_actor(incidents: DataFrame, marker: str = POLICE_MARKER) -> D
         F.sum("involved").alias("involved"), F.sum("witness").alias("witness"),
         F.sum("not_involved").alias("not_involved"))
     return g.withColumn("ratio", ratio(F.col("involved"), F.col("witness") + F.col("not_involved")))
+
+
+def staff_scorecard(incidents: DataFrame, start=None, end=None) -> DataFrame:
+    """One line per staff member: mean youth-based and incident-based scores with how many there are, and engagement.
+
+    Engagement is the number of police-involved incidents with the person involved, over the number where
+    they were a witness or not involved.
+    """
+    day = F.to_date("incident_date")
+    for bound, keep in ((start, lambda b: day >= b), (end, lambda b: day <= b)):
+        if bound is not None:
+            incidents = incidents.where(keep(F.lit(bound).cast("date")))
+    people = incidents.where("staff IS NOT NULL").select("staff").distinct()
+    by_youth = subject_peer_score(incidents).groupBy("staff").agg(F.avg("score").alias("youth_score"), F.count("*").alias("youths"))
+    by_incident = incident_peer_score(incidents).groupBy("staff").agg(F.avg("score").alias("incident_score"), F.count("*").alias("incidents"))
+    engaged = engagement_score(incidents).groupBy("staff").agg(F.try_divide(
+        F.count_if(F.col("involved") > 0), F.count_if((F.col("witness") > 0) | (F.col("not_involved") > 0))).alias("engagement"), F.lit(True).alias("any"))
+    out = people.join(by_youth, "staff", "left").join(by_incident, "staff", "left").join(engaged, "staff", "left")
+    return out.where("youths IS NOT NULL OR incidents IS NOT NULL OR any").select(
+        "staff", "youth_score", F.coalesce("youths", F.lit(0)).alias("youths"), "incident_score", F.coalesce("incidents", F.lit(0)).alias("incidents"), "engagement")
+
+
+def pattern_watch(incidents: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Per staff member and month: mean incident score, and for how many months in a row it has been above 0.
+
+    An incident belongs to the month of its earliest row. A month without a score breaks the row.
+    """
+    months = incidents.groupBy("scm_incident_number").agg(F.trunc(F.min("incident_date"), "month").alias("month"))
+    scores = (incident_peer_score(incidents).join(months, "scm_incident_number").groupBy("staff", "month")
+              .agg(F.count("*").alias("incidents"), F.avg("score").alias("score")))
+    scores = scores.withColumn("score", F.when(F.abs("score") < tolerance, 0.0).otherwise(F.col("score"))).withColumn("high", F.col("score") > 0)
+    # Months in a row keep the same distance to their number among the staff member's high months.
+    number = F.row_number().over(Window.partitionBy("staff", "high").orderBy("month"))
+    run = scores.withColumn("run", F.year("month") * 12 + F.month("month") - number)
+    streak = F.row_number().over(Window.partitionBy("staff", "high", "run").orderBy("month"))
+    return run.select("staff", "month", "incidents", "score", F.when(F.col("high"), streak).otherwise(0).alias("streak"))

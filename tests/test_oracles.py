@@ -2,7 +2,7 @@
 
 import pytest
 
-from casebook.jobs import employees, incidents, linkage, retention, warehouse
+from casebook.jobs import court, employees, incidents, linkage, retention, warehouse
 from tests.compare import duck, same_rows
 
 WAREHOUSE = ["care_snapshots", "care_archive"]
@@ -24,6 +24,15 @@ CASES = [
     (warehouse.validation_run_history, warehouse.VALIDATION_RUN_HISTORY_SQL, ["validation_results"]),
     (linkage.locate_turnaround, linkage.LOCATE_TURNAROUND_SQL, ["match_extracts", "match_replies"]),
     (employees.employee_density, employees.EMPLOYEE_DENSITY_SQL, ["employees"]),
+    (warehouse.county_payment_report, warehouse.COUNTY_PAYMENT_REPORT_SQL, ["care_snapshots"]),
+    (court.supervision_study_file, court.SUPERVISION_STUDY_FILE_SQL, ["court_lines"]),
+    (court.return_to_supervision, court.RETURN_TO_SUPERVISION_SQL, ["court_lines"]),
+    (court.revocation_survival, court.REVOCATION_SURVIVAL_SQL, ["court_lines"]),
+    (court.risk_score_validity, court.RISK_SCORE_VALIDITY_SQL, ["court_lines"]),
+    (linkage.care_census_by_month, linkage.CARE_CENSUS_BY_MONTH_SQL, ["episodes", "time_loads", "county_regions"]),
+    (retention.retention_gap_causes, retention.RETENTION_GAP_CAUSES_SQL, WAREHOUSE + ["purge_list"]),
+    (incidents.staff_pattern_watch, incidents.STAFF_PATTERN_WATCH_SQL, ["incidents"]),
+    (incidents.staff_intervention_scorecard, incidents.STAFF_INTERVENTION_SCORECARD_SQL, ["incidents"]),
     (linkage.first_exit_per_entry, linkage.FIRST_EXIT_PER_ENTRY_SQL, ["episodes"]),
     (linkage.open_in_period_filter, linkage.OPEN_IN_PERIOD_FILTER_SQL, ["episodes"]),
     (linkage.county_region_enrich, linkage.COUNTY_REGION_ENRICH_SQL, ["episodes", "county_regions"]),
