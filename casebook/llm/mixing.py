@@ -5,73 +5,79 @@ cumulative target shares, so each source comes up evenly all along the mix, at i
 are ranked within their source, the source's shuffled documents form one stream of words cut
 into as many equal blocks as it has slots, and slot and block meet by rank. A source whose target is
 above its size repeats its stream.
+
+Sources are planned in a table with one row for each, so there may be any number of them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.llm.components import keep
+from casebook.operators.sizing import broadcast_if_small
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 #: Words in a slot's block, on average.
 BLOCK_WORDS = 1000
-#: Source names and sizes are planned on the driver; more sources than this are refused.
-MAX_SOURCES = 100_000
 GOLDEN = (math.sqrt(5) - 1) / 2
-_CHUNK = 1 << 16
+#: Slots that are ranked together: 2 to the power of this.
+_CHUNK_BITS = 16
 #: Documents whose running totals are taken together.
 _ROWS_PER_PART = 4000
+#: Sources up to this many are broadcast to joins, about 100 bytes each.
+MAX_BROADCAST_SOURCES = 500_000
 
 
-def plan_targets(sizes: Sequence[int], weights: Sequence[float], max_repeats: int = MAX_REPEATS) -> list[float]:
-    """Words each source should give: by weight, at most ``max_repeats`` times its size.
+def plan_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """``source``, ``source_no``, ``source_size`` and ``target``: the words each source should give.
 
-    What a full source cannot take is shared by weight among the others, until none is above its limit.
+    ``sources`` has ``source`` and ``size``. By name in code-point order, null last, they take the weights in
+    turn. Targets share the size of all sources by weight, at most ``max_repeats`` times a source's own.
+    What a full source cannot take is shared among the others, until none is above its limit.
     """
-    targets, open_, left = [0.0] * len(sizes), set(range(len(sizes))), float(sum(sizes))
-    while open_:
-        share = left / sum(weights[i] for i in open_)
-        full = {i for i in open_ if share * weights[i] > max_repeats * sizes[i]}
-        for i in full or open_:
-            targets[i] = float(max_repeats * sizes[i]) if full else share * weights[i]
-        if not full:
+    order = Window.orderBy(F.col("source").isNull(), "source")  # one row for each source
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("source_no") % len(weights) + 1).cast("int"))
+    planned = keep(sources.select("source", F.col("size").alias("source_size"), (F.row_number().over(order) - 1).alias("source_no"))
+                   .withColumn("weight", weight), "sources")
+    limit = F.col("source_size") * float(max_repeats)
+    share, full = 0.0, -1
+    while True:  # the share of a unit of weight only grows, so a full source stays full
+        above = F.lit(share) * F.col("weight") > limit
+        size, taken, open_, now = planned.agg(F.sum("source_size"), F.sum(F.when(above, limit).otherwise(0.0)),
+                                              F.sum(F.when(above, 0.0).otherwise(F.col("weight"))), F.count_if(above)).first()
+        if now == full or not open_:
             break
-        left -= sum(targets[i] for i in full)
-        open_ -= full
-    return targets
+        share, full = (size - taken) / open_, now
+    return planned.select("source", "source_no", "source_size", F.least(F.lit(share) * F.col("weight"), limit).alias("target"))
 
 
-def schedule(spark, shares: Sequence[float], slots: int) -> DataFrame:
+def schedule(plan: DataFrame, slots: int) -> DataFrame:
     """``slot``, ``source_no`` and ``slot_rank`` (within the source, from 0) of every slot."""
-    bounds = np.cumsum(shares) / max(sum(shares), 1e-300)
-    # The last source with a share also takes the point that rounding leaves above the sum.
-    last = max((i for i, x in enumerate(shares) if x > 0), default=0)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in batch.column(0).to_pylist():
-                slot = np.arange(chunk * _CHUNK, min((chunk + 1) * _CHUNK, slots), dtype=np.int64)
-                source = np.minimum(np.searchsorted(bounds, slot * GOLDEN % 1, "right"), last)
-                order = np.argsort(source, kind="stable")
-                rank = np.empty_like(slot)
-                counts = np.bincount(source)
-                rank[order] = np.arange(len(slot)) - np.repeat(np.cumsum(counts) - counts, counts)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(slot), chunk)), pa.array(slot), pa.array(source.astype(np.int32)),
-                                                  pa.array(rank)], ["chunk", "slot", "source_no", "near_rank"])
-
-    points = keep(spark.range(-(-slots // _CHUNK)).mapInArrow(run, "chunk long, slot long, source_no int, near_rank long"), "slots")
+    order = Window.orderBy("source_no")
+    upto = lambda last: F.coalesce(F.sum("target").over(order.rowsBetween(Window.unboundedPreceding, last)), F.lit(0.0))
+    shares = keep(plan.where("target > 0").select("source_no", "target", upto(-1).alias("low"), upto(0).alias("high")), "shares")
+    count, total = shares.agg(F.count("*"), F.max("high")).first()
+    if not count:
+        return shares.select(F.lit(0).cast("long").alias("slot"), "source_no", F.lit(0).cast("long").alias("slot_rank"))
+    # The last source also takes the point that rounding leaves above the sum.
+    high = F.when(F.col("high") == total, 2 * total).otherwise(F.col("high"))
+    # Points and shares meet in as many equal bins as there are sources.
+    cell = lambda x: F.least(F.floor(x / total * count), F.lit(count - 1))
+    ranges = shares.select("source_no", "low", high.alias("high"), F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))).alias("bin"))
+    points = plan.sparkSession.range(slots).select(F.col("id").alias("slot"), (F.col("id") * GOLDEN % 1 * total).alias("point"))
+    met = (points.withColumn("bin", cell(F.col("point"))).join(broadcast_if_small(ranges, 2 * MAX_BROADCAST_SOURCES), "bin")
+           .where("point >= low AND point < high").select("slot", "source_no", F.shiftright("slot", _CHUNK_BITS).alias("chunk")))
+    near = F.row_number().over(Window.partitionBy("source_no", "chunk").orderBy("slot")) - 1
+    met = keep(met.withColumn("near_rank", near), "slots")
     before = Window.partitionBy("source_no").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    counts = points.groupBy("chunk", "source_no").agg(F.count("*").alias("n"))
+    counts = met.groupBy("chunk", "source_no").agg(F.count("*").alias("n"))
     counts = counts.select("chunk", "source_no", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    return points.join(counts, ["chunk", "source_no"]).select("slot", "source_no", (F.col("base") + F.col("near_rank")).alias("slot_rank"))
+    return met.join(counts, ["chunk", "source_no"]).select("slot", "source_no", (F.col("base") + F.col("near_rank")).alias("slot_rank"))
 
 
 def _streams(sized: DataFrame, seed: int, rows: int) -> DataFrame:
@@ -118,27 +124,23 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int =
     no words. Rows with a null id are left out; of rows that repeat an id, the longest counts, and
     of equals the last source by name. Reruns give the same mix.
     """
-    spark = docs.sparkSession
     size = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     rows = docs.select(F.col(id_col).alias("id"), F.struct(size.alias("size"), F.col(source_col).alias("source")).alias("x")).where("id IS NOT NULL")
     counted = keep(rows.groupBy("id").agg(F.max("x").alias("x")).select("id", "x.size", "x.source"), "sizes")
-    totals = counted.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
-    targets = plan_targets([r["size"] for r in totals], [weights[i % len(weights)] for i in range(len(totals))])
-    slots = -(-sum(r["size"] for r in totals) // BLOCK_WORDS)
-    planned = schedule(spark, targets or [0.0], slots)
-    found = {r["source_no"]: r["n"] for r in planned.groupBy("source_no").agg(F.count("*").alias("n")).collect()}
-    # A source too small to be met by any point gets one slot at the end.
-    missed = [i for i, t in enumerate(targets) if t >= 1 and i not in found]
-    planned = planned.union(spark.createDataFrame([(slots + k, i, 0) for k, i in enumerate(missed)], "slot long, source_no int, slot_rank long"))
-    plan = F.broadcast(spark.createDataFrame(
-        [(r["source"], i, r["size"], t, int(t), found.get(i, 1)) for i, (r, t) in enumerate(zip(totals, targets, strict=True))],
-        "name string, source_no int, source_size long, target double, length long, n_slots long"))
+    documents, words = counted.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    plan = plan_targets(counted.groupBy("source").agg(F.sum("size").alias("size")), weights)
+    slots = -(-words // BLOCK_WORDS)
+    planned = keep(schedule(plan, slots), "schedule")
+    found = planned.groupBy("source_no").agg(F.count("*").alias("n_slots"))
+    plan = keep(plan.join(found, "source_no", "left").select(
+        F.col("source").alias("name"), "source_no", "source_size", "target", F.floor("target").alias("length"), "n_slots"), "plan")
+    # A source too small to be met by any point gets one slot after all others.
+    missed = plan.where("n_slots IS NULL AND length > 0").select((F.col("source_no") + slots).alias("slot"), "source_no", F.lit(0).alias("slot_rank"))
+    planned = planned.union(missed)
+    plan = broadcast_if_small(plan.fillna(1, ["n_slots"]), MAX_BROADCAST_SOURCES)
     sized = keep(counted.join(plan, F.col("source").eqNullSafe(F.col("name")))
                  .select("id", "size", "source_no", "source_size", "target"), "sized")
-    streams = _streams(sized, seed, sum(r["rows"] for r in totals)).where("size > 0").join(plan.select("source_no", "source_size", "length", "n_slots"), "source_no")
+    streams = _streams(sized, seed, documents).where("size > 0").join(plan.select("source_no", "source_size", "length", "n_slots"), "source_no")
     # The stream runs on from its start until the source has given its target. Block k of n is
     # [k * length / n, (k + 1) * length / n) in whole words.
     turns = streams.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1))))
@@ -156,11 +158,14 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: i
                     text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix as whole documents: each row comes as often as the mix takes its words.
 
-    What is left of a share is rounded by a hash of the id, up as often as the share says, so each
-    source keeps its target. Rows without words or without an id are not in the mix.
+    What is left of a share is rounded by a hash, up as often as the share says, so each source
+    keeps its target. A document is an id with its text and source: rows that share an id, or have none,
+    are mixed apart, and rows equal in all three are one document. Rows without words are not in the mix.
     """
-    _, summary = mix_sources(docs, weights, seed, id_col, text_col, source_col)
-    chance = F.pmod(F.xxhash64(id_col, F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
-    copies = summary.where("taken > 0").select(F.col(id_col).alias("_id"), F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("_copies"))
-    return (docs.join(copies.where("_copies > 0"), F.col(id_col) == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+    key = F.concat_ws(":", F.coalesce(F.col(id_col).cast("string"), F.lit("-")), F.xxhash64(text_col, F.col(source_col).isNull(), source_col))
+    rows = docs.select(key.alias("key"), F.col(text_col).alias("text"), F.col(source_col).alias("source"), F.struct(*docs.columns).alias("row"))
+    _, summary = mix_sources(rows, weights, seed, "key", "text", "source")
+    chance = F.pmod(F.xxhash64("key", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
+    copies = summary.where("taken > 0").select("key", F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("copies")).where("copies > 0")
+    return (rows.select("key", "row").dropDuplicates(["key"]).join(copies, "key")
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))

@@ -204,13 +204,15 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     Overlapping spans are replaced together, under the kind of the first. All columns and rows stay;
     a null text stays null.
     """
-    spans = (find_personal_data(docs, id_col, text_col).select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"),
-             F.array_sort(F.concat("strict", "added")).alias("_spans")).where("size(_spans) > 0").distinct())
-    text = F.col(text_col)
-    joined = docs.join(spans, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_hash")), "left")
-    clean = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), lambda done, x: F.struct(
+    spans = (find_personal_data(docs, id_col, text_col).select(F.col(id_col).alias("span_id"), F.col("text_hash").alias("span_hash"),
+             F.array_sort(F.concat("strict", "added")).alias("spans")).where("size(spans) > 0").distinct())
+    text = F.col("text")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    joined = rows.join(spans, F.col("id").eqNullSafe(F.col("span_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("span_hash")), "left")
+    clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), lambda done, x: F.struct(
         F.greatest(done["at"], x["end"]).alias("at"),
         F.when(x["start"] < done["at"], done["out"]).otherwise(F.concat(
             done["out"], F.substring(text, done["at"] + 1, x["start"] - done["at"]), F.lit("["), x["kind"], F.lit("]"))).alias("out")),
         lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text))))
-    return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*docs.columns)
+    clean = F.when(F.col("spans").isNull(), text).otherwise(clean)
+    return joined.select(*[clean.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from casebook.llm.features import feature_shares, mean_weights
 from casebook.llm.hashing import slices
-from casebook.llm.samples import labelled_texts
+from casebook.llm.samples import fit_in_task, labelled_sample
 
 BITS = 18
 #: Labelled rows the model is fitted on at most; a seeded hash of the id chooses them.
@@ -75,8 +75,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str
 
     Rows with a null id or label are left out; of an id labelled twice, the larger label counts.
     """
-    sample = labelled_texts(docs, labels.select(F.col(id_col), F.col(label).alias("label")), max_rows, id_col, text_col)
-    return train(sample.column("text"), sample.column("label").to_numpy())
+    sample = labelled_sample(docs, labels.select(F.col(id_col), F.col(label).alias("label")), max_rows, id_col, text_col)
+    return fit_in_task(sample, lambda rows: train(rows.column("text"), rows.column("label").to_numpy()))
 
 
 def scorer(spark: SparkSession, model: QualityModel) -> Callable[[Column], Column]:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 
 def id_remainder(id_col: str, divisor: int) -> Column:
     """crc32 of the id as text, modulo ``divisor``: a split that needs no stored state."""
@@ -16,6 +22,34 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int, id_col: st
                    text_col: str = "text", max_per_label: int | None = None) -> pa.Table:
     """At most ``max_rows`` labelled texts as an Arrow table (id, text, label), sorted by id.
 
+    See :func:`labelled_sample`.
+    """
+    return _sorted(labelled_sample(docs, labels, max_rows, id_col, text_col, max_per_label).toArrow())
+
+
+def _sorted(sample: pa.Table) -> pa.Table:
+    return sample.sort_by([("id", "ascending"), ("text", "ascending")])
+
+
+def fit_in_task(sample: DataFrame, train: Callable[[pa.Table], T]) -> T:
+    """Train on a bounded sample in one task, so that only the model comes to the driver.
+
+    ``train`` gets the rows sorted by id, an empty table included.
+    """
+    schema = sample.limit(0).toArrow().schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches), schema)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(_sorted(rows)))], pa.binary())], ["model"])
+
+    found = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(bytes(found["model"])) if found else train(schema.empty_table())
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, id_col: str = "doc_id",
+                    text_col: str = "text", max_per_label: int | None = None) -> DataFrame:
+    """At most ``max_rows`` labelled texts (id, text, label).
+
     ``labels`` has the id and ``label``. A hash of the id chooses the rows, so reruns agree and no
     source or label is preferred. Only the chosen ids, bounded by ``max_rows``, are broadcast to
     the scan of the texts.
@@ -31,4 +65,4 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int, id_col: st
         order = [F.col("turn"), *order]
     chosen = known.orderBy(*order).limit(max_rows).select("id", "label")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.join(F.broadcast(chosen), "id").toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
+    return texts.join(F.broadcast(chosen), "id")

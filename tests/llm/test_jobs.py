@@ -44,7 +44,7 @@ def test_near_duplicate_stage_judges_rows_not_ids(spark, tmp_path):
     # Made-up texts: each letter stands for words that no other text has.
     text = lambda letter: " ".join(f"{letter}{i}" for i in range(30))
     rows = [(1, text("a")), (1, text("a")), (2, text("b")), (3, text("b")), (3, text("c")), (None, text("c")), (None, text("d")), (4, None), (5, "")]
-    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(i, t, "en", "x", 1) for i, t in rows], "doc_id long, text string, lang string, digest string, row_no int")
     got = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
     assert got.columns == docs.columns
     want = [(1, text("a")), (2, text("b")), (3, text("c")), (None, text("d")), (4, None), (5, "")]
@@ -60,3 +60,11 @@ def test_pipeline_stages_keep_clean_documents_once(spark, sf01):
     assert kept.join(clean, "doc_id").count() >= 0.99 * docs.join(clean, "doc_id").count()
     result = corpus_pipeline.run(spark, sf01)
     assert set(result.columns) == {"doc_id", "ids", "decoded"} and result.count() > 0
+
+
+def test_pipeline_stages_take_an_empty_table_and_extra_columns(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").selectExpr("*", "1 AS row", "'x' AS _id", "2 AS spans", "3 AS digest").where("false")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, sf01)
+        assert got.columns == docs.columns and got.isEmpty()
+    assert corpus_pipeline.encode_tokens(spark, docs, sf01).isEmpty()

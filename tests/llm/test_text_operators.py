@@ -220,7 +220,8 @@ def test_mix_meets_targets_and_repeats(docs, empty):
     assert again == got
     assert mix_rows.groupBy().sum("words").first()[0] == sum(taken.values())
     assert mixing.mix_sources(empty)[1].count() == 0
-    assert mixing.plan_targets([100, 10, 0], [1, 1, 1]) == [80.0, 30.0, 0.0]
+    sizes = docs.sparkSession.createDataFrame([("a", 100), ("b", 10), (None, 0)], "source string, size long")
+    assert [r["target"] for r in mixing.plan_targets(sizes, [1, 1, 1]).orderBy("source_no").collect()] == [80.0, 30.0, 0.0]
 
 
 def test_blocks_of_very_large_sources(spark):
@@ -307,3 +308,27 @@ def test_held_out_split_is_crc32(spark):
     from casebook.llm.samples import id_remainder
     got = spark.range(50).select("id", id_remainder("id", 4).alias("r")).collect()
     assert [r["r"] for r in got] == [zlib.crc32(str(r["id"]).encode()) % 4 for r in got]
+
+
+def test_rows_without_an_id_or_with_a_shared_one_are_mixed_apart(spark):
+    ship_package(spark)
+    text = lambda letter, n: " ".join(f"{letter}{i}" for i in range(n))
+    # Source a weighs 5 and b 2: b gives less than it has. Row 1 of b shares its id with a long one.
+    rows = [(None, text("a", 400), "a"), (None, text("b", 300), "a"), (1, text("c", 5000), "b"), (1, text("d", 10), "b"), (2, None, "b"), (3, "", None)]
+    rows += [(3, text("e", 600), "a")] * 2
+    df = spark.createDataFrame([(*r, "k", 1, "t") for r in rows], "doc_id long, text string, source string, key string, copies int, row string")
+    got = mixing.mixed_documents(df)
+    assert got.columns == df.columns
+    texts = [r["text"] for r in got.collect()]
+    # 3 times the size of a is below its share, so every text of a comes 3 times, whatever its id.
+    assert all(texts.count(t) == 3 for t in (text("a", 400), text("b", 300), text("e", 600)))
+    assert texts.count(text("c", 5000)) <= 1
+
+
+def test_any_number_of_sources(spark):
+    ship_package(spark)
+    df = spark.range(120_000).selectExpr("id AS doc_id", "repeat('w ', 1 + int(id % 3)) AS text", "concat('s', id) AS source")
+    summary = mixing.mix_sources(df)[1]
+    rows, size, target, taken, worst = summary.selectExpr("count(*)", "sum(size)", "sum(target)", "sum(taken)", "max(taken / size)").first()
+    assert rows == 120_000 and abs(target - size) < 1 and worst <= 3
+    assert abs(taken - summary.selectExpr("sum(floor(target))").first()[0]) < 0.001 * size
