@@ -33,13 +33,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     ship_package(spark)
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    single = docs.groupBy("doc_id", digest.alias("digest")).agg(F.min(F.struct(*docs.columns)).alias("row"))
+    single = docs.select("doc_id", digest.alias("digest"), F.struct(*docs.columns).alias("row")).groupBy("doc_id", "digest").agg(F.min("row").alias("row"))
     # Written at once, so that the numbers stay the same for all later reads.
-    rows = keep(single.select("row.*", "digest", F.monotonically_increasing_id().alias("row_no")), "single-rows")
-    found = near_duplicates.near_duplicates(rows, "row_no").select("row_no", "component_id")
+    rows = keep(single.withColumn("row_no", F.monotonically_increasing_id()), "single-rows")
+    found = near_duplicates.near_duplicates(rows.select("row_no", "row.text"), "row_no").select("row_no", "component_id")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest", "row_no")
     first = rows.select("row_no", place.alias("place")).join(found, "row_no").groupBy("component_id").agg(F.min("place").alias("first"))
-    return rows.join(first.select(F.col("first.row_no").alias("row_no")), "row_no", "left_semi").select(*docs.columns)
+    return rows.join(first.select(F.col("first.row_no").alias("row_no")), "row_no", "left_semi").select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
