@@ -1,14 +1,12 @@
 """An interpolated modified Kneser-Ney model of word pairs, in memory-mapped sorted hash arrays.
 
-Counting: tasks count words, then word pairs, in their own texts, and send each range of hashes as
-one compressed block. One task merges the blocks of a range into a sorted array of hashes beside
-their counts and writes both to the model's folder. Ranges of mixed hashes hold equally many
-entries, however often single words occur, and their number grows with the corpus, so memory stays
-bounded.
+Counting: the hashes of all words, then of all word pairs, are counted over the corpus and stored in
+the model's folder as sorted arrays beside their counts (see ``hash_arrays``). Each word also has a row
+that says how many followers and predecessors it has.
 
-Scoring: workers map the files into memory and look up the hashes of their texts in sorted order. The
-operating system shares the mapped pages and loads only those that are read. The folder must
-therefore be a file system that every worker mounts.
+Scoring: workers map the files into memory and look up the hashes of their texts in sorted order,
+touching only the ranges that hold one. The operating system shares the mapped pages and loads only
+those that are read. The folder must therefore be a file system that every worker mounts.
 
 Every text ends with an end token, and its first token follows a start mark.
 """
@@ -16,72 +14,18 @@ Every text ends with an end token, and its first token follows a start mark.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from casebook.llm.components import keep
+from casebook.llm.hash_arrays import BLOCK_SCHEMA, OPEN_PARTS, StoredCounts, counted, merged, new_folder, pack, part_count, store, store_counts
 from casebook.llm.hashing import TextSlice, mix, slices, unmix
-from casebook.session import checkpoint_dir
 
-#: Tokens that a task counts before it sends a block, and about as many entries a range holds.
-TOKENS_PER_BLOCK = 1 << 21
 END = np.uint64(0xE7037ED1A0B428DB)
-_BLOCK = "part int, keys binary, counts binary"
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane; the planes of small values are all zeros."""
-    values = np.ascontiguousarray(values)
-    planes = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(block: bytes, kind: type) -> np.ndarray:
-    size = int.from_bytes(block[:8], "little")
-    planes = np.frombuffer(pa.decompress(block[8:], size, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-
-
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
-
-
-def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Equal ranges of the hash space, in order."""
-    return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-
-
-def _blocks(keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Sorted keys and their counts as one compressed row for each range."""
-    edges = np.searchsorted(_part_of(keys, parts), np.arange(parts + 1))
-    some = [p for p in range(parts) if edges[p] < edges[p + 1]]
-    cut = lambda x, p: x[edges[p]:edges[p + 1]]
-    return pa.RecordBatch.from_arrays([
-        pa.array(some, pa.int32()), pa.array([_pack(np.diff(cut(keys, p), prepend=np.uint64(0))) for p in some], pa.binary()),
-        pa.array([_pack(cut(counts, p).astype(np.uint32)) for p in some], pa.binary())], ["part", "keys", "counts"])
-
-
-def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in table.column("keys").to_pylist()]
-    counts = [_unpack(x, np.uint32).astype(np.int64) for x in table.column("counts").to_pylist()]
-    return _summed(np.concatenate(keys), np.concatenate(counts))
-
-
-def _store(folder: str, name: str, values: np.ndarray) -> None:
-    """Write an array so that a repeated or parallel attempt leaves the same whole file."""
-    draft = os.path.join(folder, f"{name}.{uuid.uuid4().hex}")
-    with open(draft, "wb") as out:
-        np.save(out, values)
-    os.replace(draft, os.path.join(folder, f"{name}.npy"))
 
 
 def _with_ends(s: TextSlice, words: np.ndarray, end: np.uint64) -> tuple[np.ndarray, np.ndarray]:
@@ -89,41 +33,14 @@ def _with_ends(s: TextSlice, words: np.ndarray, end: np.uint64) -> tuple[np.ndar
     return np.insert(words, s.word_offsets[1:], end), s.word_offsets + np.arange(s.count + 1)
 
 
-class _Arrays:
-    """The mapped files of one sorted array, searched range by range."""
-
-    def __init__(self, folder: str, name: str, parts: int):
-        empty = np.zeros(0, np.uint64)
-        path = lambda kind, p: os.path.join(folder, f"{name}-{kind}-{p}.npy")
-        known = [os.path.exists(path("keys", p)) for p in range(parts)]
-        self.keys = [np.load(path("keys", p), mmap_mode="r") if known[p] else empty for p in range(parts)]
-        self.counts = [np.load(path("counts", p), mmap_mode="r") if known[p] else empty for p in range(parts)]
-        self.starts = np.concatenate([[0], np.cumsum([len(k) for k in self.keys])])
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place in the whole array (-1 where absent) and count (0 where absent) of each key."""
-        order = np.argsort(keys)
-        wanted = keys[order]
-        place, count = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
-        edges = np.searchsorted(_part_of(wanted, len(self.keys)), np.arange(len(self.keys) + 1))
-        for p, own in enumerate(self.keys):
-            some = wanted[edges[p]:edges[p + 1]]
-            if len(some) and len(own):
-                at = np.minimum(np.searchsorted(own, some), len(own) - 1)
-                hit = np.flatnonzero(own[at] == some)
-                to = order[edges[p]:edges[p + 1]][hit]
-                place[to], count[to] = at[hit] + self.starts[p], self.counts[p][at[hit]]
-        return place, count
-
-
 @dataclass
 class PairModel:
     """Where the model's files are, and the few numbers that hold for all of it."""
 
     folder: str
-    parts: int                 # ranges of word hashes
-    pair_parts: int            # ranges of pair hashes
     texts: int
+    word_sizes: list[int]      # entries in each range of word hashes
+    pair_sizes: list[int]      # and of pair hashes
     tokens: int = 0
     words: int = 0             # distinct
     pairs: int = 0             # distinct
@@ -131,6 +48,11 @@ class PairModel:
     word_discounts: list[float] = field(default_factory=list)   # of words with one, two, more distinct predecessors
     word_backoff: float = 1.0
 
+    @property
+    def row_width(self) -> int:
+        """Words whose rows are stored together."""
+        return max(1, -(-(self.words + 1) // len(self.word_sizes)))
+
 
 def _discounts(n: np.ndarray) -> list[float]:
     """Modified Kneser-Ney discounts from how many entries are counted 1, 2, 3 and 4 times.
@@ -146,103 +68,75 @@ def _discounts(n: np.ndarray) -> list[float]:
     return [min(max(d, 0.05), k - 0.05) for k, d in enumerate(raw, 1)]
 
 
-def _mounted(spark: SparkSession) -> str:
-    path = checkpoint_dir(spark)
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    if "://" in path:
-        raise ValueError(f"the model needs a mounted folder in spark.checkpoint.dir, not {path}")
-    return path
-
-
 def train(docs: DataFrame, text_col: str = "text") -> PairModel:
     """Count all texts (null: empty) and write the model to a new folder of ``spark.checkpoint.dir``."""
-    spark = docs.sparkSession
-    folder = os.path.join(_mounted(spark), f"pairs-{uuid.uuid4().hex}")
-    os.makedirs(folder)
+    folder = new_folder(docs.sparkSession, "pairs")
     texts = docs.select(text_col)
-    size = texts.agg(F.count("*").alias("texts"), F.sum(F.octet_length(text_col)).alias("bytes")).first()
-    # Words take five bytes or more on average; shorter ones only make the ranges larger.
-    parts = max(1, (size["bytes"] or 0) // 5 // TOKENS_PER_BLOCK)
-    model = PairModel(folder, max(1, parts // 4), parts, size["texts"])
-
-    def blocks(batches: Iterator[pa.RecordBatch], keys_of, parts: int) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-        for batch in batches:
-            for s in slices(batch.column(0), lower=True):
-                held.append(keys_of(s))
-                n += len(held[-1])
-                if n >= TOKENS_PER_BLOCK:
-                    yield _blocks(*np.unique(np.concatenate(held), return_counts=True), parts)
-                    held, n = [], 0
-        if n:
-            yield _blocks(*np.unique(np.concatenate(held), return_counts=True), parts)
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return blocks(batches, lambda s: _with_ends(s, s.words(), END)[0], model.parts)
-
-    def merge(name: str, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = _merged(table)
-        part = table.column("part")[0].as_py()
-        _store(folder, f"{name}-keys-{part}", keys)
-        _store(folder, f"{name}-counts-{part}", counts.astype(np.uint32) if counts.max(initial=0) < 1 << 32 else counts)
-        return keys, counts
+    pair_parts = part_count(texts, text_col)
+    parts = max(1, pair_parts // 4)
+    model = PairModel(folder, texts.count(), [0] * parts, [0] * pair_parts)
 
     def merge_words(key: tuple, table: pa.Table) -> pa.Table:
-        keys, counts = merge("words", table)
-        return pa.table({"entries": [len(keys)], "total": [int(counts.sum())]})
+        part, keys, counts = store_counts(folder, "words", table)
+        return pa.table({"part": pa.array([part], pa.int32()), "entries": [len(keys)], "total": [int(counts.sum())]})
 
-    merged = keep(texts.mapInArrow(count_words, _BLOCK).groupBy("part").applyInArrow(merge_words, "entries long, total long"), "words")
-    model.words, model.tokens = (int(x or 0) for x in merged.agg(F.sum("entries"), F.sum("total")).first())
+    with_ends = lambda: lambda s: _with_ends(s, s.words(), END)[0]
+    for row in keep(counted(texts, with_ends, parts, lower=True).groupBy("part").applyInArrow(merge_words, "part int, entries long, total long"), "words").collect():
+        model.word_sizes[row["part"]] = row["entries"]
+        model.tokens += row["total"]
+    model.words = sum(model.word_sizes)
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Arrays(folder, "words", model.parts)
-        return blocks(batches, lambda s: _pair_keys(model, words, s)[0], model.pair_parts)
+    def pair_hashes():
+        words = StoredCounts(folder, "words", model.word_sizes)
+        return lambda s: _pair_keys(model, words, s)[0]
 
-    width = max(1, -(-(model.words + 1) // model.parts))
+    width = model.row_width
 
     def merge_pairs(key: tuple, table: pa.Table) -> pa.Table:
         """Store the pairs; pass on, by range of words, what each word's row gains from them."""
-        keys, counts = merge("pairs", table)
+        part, keys, counts = store_counts(folder, "pairs", table)
         pairs = unmix(keys)
         out = {"part": [], "keys": [], "counts": []}
         # Kinds 0 to 2: followers seen once, twice, more often; kind 3: distinct predecessors.
         kinds = [((pairs >> np.uint64(32)).astype(np.int64), np.minimum(counts, 3) - 1), ((pairs & np.uint64(0xFFFFFFFF)).astype(np.int64), 3)]
         cells, n = np.unique(np.concatenate([w * 4 + kind for w, kind in kinds]), return_counts=True)
         owner = cells // 4 // width
-        for part in np.unique(owner):
-            own = owner == part
-            out["part"].append(int(part))
-            out["keys"].append(_pack(np.diff(cells[own].astype(np.uint64), prepend=np.uint64(0))))
-            out["counts"].append(_pack(n[own].astype(np.uint32)))
+        for rows in np.unique(owner):
+            own = owner == rows
+            out["part"].append(int(rows))
+            out["keys"].append(pack(np.diff(cells[own].astype(np.uint64), prepend=np.uint64(0))))
+            out["counts"].append(pack(n[own].astype(np.uint32)))
         out["part"].append(-1)
         out["keys"].append(b"")
-        out["counts"].append(np.array([*np.bincount(np.minimum(counts, 5), minlength=6)[1:5], len(keys)], np.int64).tobytes())
+        out["counts"].append(np.array([*np.bincount(np.minimum(counts, 5), minlength=6)[1:5], len(keys), part], np.int64).tobytes())
         return pa.table([pa.array(out["part"], pa.int32()), pa.array(out["keys"], pa.binary()), pa.array(out["counts"], pa.binary())], ["part", "keys", "counts"])
 
-    gains = keep(texts.mapInArrow(count_pairs, _BLOCK).groupBy("part").applyInArrow(merge_pairs, _BLOCK), "gains")
-    found = [np.frombuffer(bytes(r["counts"]), np.int64) for r in gains.where("part = -1").select("counts").collect()]
-    total = np.sum(found, axis=0) if found else np.zeros(5, np.int64)
-    model.pairs, model.discounts = int(total[4]), _discounts(total[:4])
+    gains = keep(counted(texts, pair_hashes, pair_parts, lower=True).groupBy("part").applyInArrow(merge_pairs, BLOCK_SCHEMA), "gains")
+    total = np.zeros(4, np.int64)
+    for row in gains.where("part = -1").select("counts").collect():
+        *singles, entries, part = np.frombuffer(bytes(row["counts"]), np.int64).tolist()
+        model.pair_sizes[part] = entries
+        total += singles
+    model.pairs, model.discounts = sum(model.pair_sizes), _discounts(total)
 
     def merge_gains(key: tuple, table: pa.Table) -> pa.Table:
-        cells, n = _merged(table)
+        cells, n = merged(table)
         part = table.column("part")[0].as_py()
         rows = np.zeros((width, 4), np.uint32)
         rows.reshape(-1)[cells.astype(np.int64) - part * width * 4] = n
-        _store(folder, f"rows-{part}", rows)
+        store(folder, f"rows-{part}", rows)
         before = np.bincount(np.minimum(rows[:, 3], 5), minlength=6)
         return pa.table({"n": [[*before[1:5].tolist(), int((rows[:, 3] > 2).sum())]]}, schema=pa.schema([("n", pa.list_(pa.int64()))]))
 
-    merged = keep(gains.where("part >= 0").groupBy("part").applyInArrow(merge_gains, "n array<long>"), "rows")
-    found = [r["n"] for r in merged.collect()]
+    stored = keep(gains.where("part >= 0").groupBy("part").applyInArrow(merge_gains, "n array<long>"), "rows")
+    found = [r["n"] for r in stored.collect()]
     n = np.sum(found, axis=0) if found else np.zeros(5, np.int64)
     model.word_discounts = _discounts(n[:4])
     model.word_backoff = float(np.dot(model.word_discounts, [n[0], n[1], n[4]])) / model.pairs if model.pairs else 1.0
     return model
 
 
-def _pair_keys(model: PairModel, words: _Arrays, s: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _pair_keys(model: PairModel, words: StoredCounts, s: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Pair hashes of all tokens with their predecessors, then word number, count, predecessor and text offsets.
 
     A pair's hash mixes the two word numbers and can be undone. The start mark is the number after the last word.
@@ -258,17 +152,27 @@ def _pair_keys(model: PairModel, words: _Arrays, s: TextSlice) -> tuple[np.ndarr
 class _Scorer:
     def __init__(self, model: PairModel):
         self.model = model
-        self.words, self.pairs = _Arrays(model.folder, "words", model.parts), _Arrays(model.folder, "pairs", model.pair_parts)
-        self.width = max(1, -(-(model.words + 1) // model.parts))
-        path = lambda p: os.path.join(model.folder, f"rows-{p}.npy")
-        self.rows = [np.load(path(p), mmap_mode="r") if os.path.exists(path(p)) else np.zeros((self.width, 4), np.uint32) for p in range(model.parts)]
+        self.words, self.pairs = (StoredCounts(model.folder, name, sizes) for name, sizes in (("words", model.word_sizes), ("pairs", model.pair_sizes)))
+        self._open: dict[int, np.ndarray] = {}
+
+    def _part(self, part: int) -> np.ndarray:
+        if part not in self._open:
+            if len(self._open) >= OPEN_PARTS:
+                self._open.clear()
+            path = os.path.join(self.model.folder, f"rows-{part}.npy")
+            self._open[part] = np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros((self.model.row_width, 4), np.uint32)
+        return self._open[part]
 
     def _rows(self, numbers: np.ndarray) -> np.ndarray:
+        """What is stored for each word; zeros for unknown ones. Only ranges that hold one are touched."""
         out = np.zeros((len(numbers), 4))
-        part = np.where(numbers < 0, -1, numbers // self.width)
-        for p in range(self.model.parts):
-            own = np.flatnonzero(part == p) if self.model.parts > 1 else np.flatnonzero(part >= 0)
-            out[own] = self.rows[p][numbers[own] - p * self.width]
+        order = np.argsort(numbers)
+        order = order[np.searchsorted(numbers[order], 0):]
+        part = numbers[order] // self.model.row_width
+        for own in np.split(order, np.flatnonzero(np.diff(part)) + 1):
+            if len(own):
+                first = int(numbers[own[0]]) // self.model.row_width
+                out[own] = self._part(first)[numbers[own] - first * self.model.row_width]
         return out
 
     def score(self, s: TextSlice) -> list[np.ndarray]:
