@@ -23,6 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.operators.sizing import partition_by
 from casebook.session import checkpoint_dir
 
 RESIDUAL_VARIANCE = math.pi ** 2 / 3
@@ -107,8 +108,8 @@ def fit_random_intercept(df: DataFrame, label: str, features: Sequence[str], gro
                      F.lit(1.0).alias("_x0"),
                      *[F.col(f).cast("double").alias(xs[i + 1]) for i, f in enumerate(features)])
     base = base.dropna(subset=["_g", "_y", *xs[1:]])
-    from casebook.operators.sizing import right_size
-    rows = right_size(base.groupBy(*by, "_g", "_y", *xs).agg(F.count(F.lit(1)).cast("double").alias("_n"))).checkpoint()
+    # Partitioned by group once, as the intercepts are, so that no pass moves a row.
+    rows = partition_by(base.groupBy(*by, "_g", "_y", *xs).agg(F.count(F.lit(1)).cast("double").alias("_n")), [*by, "_g"]).checkpoint()
 
     def params_frame(values: dict, prefix: str, with_var: bool):
         data = [(*k, *[float(b) for b in v], *([float(var[k])] if with_var else [])) for k, v in values.items()]

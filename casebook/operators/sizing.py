@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +29,8 @@ def right_size(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
     n = df.count()
     parts = max(1, -(-n // rows_per_partition))
     return df.repartition(parts)
+
+
+def partition_by(df: DataFrame, keys: Sequence[str], rows_per_partition: int = 200_000) -> DataFrame:
+    """Like :func:`right_size`, with all rows of a key in one partition."""
+    return df.repartition(max(1, -(-df.count() // rows_per_partition)), *keys)
