@@ -68,7 +68,7 @@ def read_delimited(spark: SparkSession, path: str, fields: Sequence[Field], sep:
     Files are read whole (``wholetext``) so line numbers are exact and a
     file is never split across tasks; feeds are file drops of modest size.
     """
-    raw = (spark.read.option("wholetext", True).text(path)
+    raw = (spark.read.text(path, wholetext=True)
            .select(F.col("_metadata.file_path").alias("file_name"), F.col("value")))
     lines = raw.select("file_name", F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n"))
                        .alias("pos", "line"))
