@@ -16,16 +16,16 @@ from collections.abc import Iterator
 from hashlib import blake2b, sha256
 
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from casebook.operators.sizing import broadcast_if_small
-
 _PIECE = re.compile(r"[^.!?]{1,80}[.!?]*|[.!?]+")
 _BRIEF = 8
-#: Neighbouring whole-number ids that are worked on together.
-IDS_PER_RANGE = 1024
+#: Rows with neighbouring ids that are worked on together, until there are ``MAX_RANGES`` ranges.
+ROWS_PER_RANGE = 1024
+MAX_RANGES = 1 << 15
 
 
 def _node(parts: bytes) -> bytes:
@@ -94,6 +94,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2], strict=True)], names)
 
 
+def _with_ranges(rows: DataFrame) -> DataFrame:
+    """Add ``range``, which parts the rows by id into ranges of about equal size, however the ids lie."""
+    count = min(max(rows.count() // ROWS_PER_RANGE, 2), MAX_RANGES)
+    bounds = rows.approxQuantile("id", [k / count for k in range(1, count)], 0.25 / count)
+    splits = [float("-inf"), *sorted(set(bounds or [0.0])), float("inf")]
+    return Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(
+        rows.withColumn("place", F.col("id").cast("double"))).drop("place")
+
+
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint of every text, and of an edited text whose last half comes from the next row.
 
@@ -106,16 +115,15 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows move once, to ranges of ids; each range also gets the first row of the one that follows.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    number = F.floor(F.col("id") / IDS_PER_RANGE)
-    firsts = rows.select("id", number.alias("range")).groupBy("range").agg(F.min("id").alias("first"))
-    # One row for each range, so the window over all of them holds a small part of the ids.
+    rows = _with_ranges(rows)
+    # One row for each range, of which there are at most MAX_RANGES.
     everywhere = Window.orderBy("range")
-    firsts = firsts.select(F.col("first").alias("id"), F.coalesce(
+    firsts = rows.groupBy("range").agg(F.min("id").alias("id")).select("id", F.coalesce(
         F.lag("range").over(everywhere), F.max("range").over(Window.partitionBy())).alias("lent_to"))
-    dealt = (rows.join(broadcast_if_small(firsts, 1_000_000), "id", "left")
-             .select("id", "text", F.explode(F.when(F.col("lent_to").isNull(), F.array(F.struct(number.alias("range"), F.lit(False).alias("borrowed"))))
-                     .otherwise(F.array(F.struct(number.alias("range"), F.lit(False).alias("borrowed")),
-                                        F.struct(F.col("lent_to").alias("range"), F.lit(True).alias("borrowed"))))).alias("to"))
+    own = F.struct("range", F.lit(False).alias("borrowed"))
+    lent = F.struct(F.col("lent_to").alias("range"), F.lit(True).alias("borrowed"))
+    dealt = (rows.join(F.broadcast(firsts), "id", "left")
+             .select("id", "text", F.explode(F.when(F.col("lent_to").isNull(), F.array(own)).otherwise(F.array(own, lent))).alias("to"))
              .select("id", "text", "to.*"))
     ordered = dealt.repartition("range").sortWithinPartitions("range", "borrowed", "id", "text").select("id", "text", "borrowed")
     return ordered.mapInArrow(_compare, "id long, n_chars long, fingerprint string, edited_sha256 string, "
