@@ -53,6 +53,7 @@ class WordTrieEncoder:
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self._letters = _byte_letters()
         self._merged: dict[tuple[int, int], int] = {}
+        self._longest = max(map(len, self.ids))
         self._made: dict[int, tuple[int, int, int]] = {}  # token: its rank and the two it was merged from
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
@@ -89,22 +90,22 @@ class WordTrieEncoder:
         self._apart[left << 20 | right] = apart
         return apart
 
-    def _last_token(self, text: str, last: list[int], guess: int) -> tuple[int, int]:
-        """The last token of ``text`` and where it starts, from the last tokens of its prefixes.
+    def _last_token(self, text: str, end: int, last: list[int], guess: int) -> tuple[int, int]:
+        """The last token of ``text[:end]`` and where it starts, from the last tokens of its prefixes.
 
         Only one start is right, so the order of trial is free: first ``guess``, where the last
         token of the text without its last letter starts.
         """
         ids, apart = self.ids, self._apart
-        for start in chain((guess,), range(len(text) - 1, guess, -1), range(guess - 1, -1, -1)):
-            token = ids.get(text[start:])
+        for start in chain((guess,), range(end - 1, guess, -1), range(guess - 1, max(end - self._longest, 0) - 1, -1)):
+            token = ids.get(text[start:end])
             if token is not None:
                 if not start:
                     return token, start
                 known = apart.get(last[start] << 20 | token)
                 if known or known is None and self._stay_apart(last[start], token):
                     return token, start
-        raise ValueError(f"the vocabulary cannot spell {text!r}")
+        raise ValueError(f"the vocabulary cannot spell {text[:end]!r}")
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each distinct word with its token ids, in depth-first order of the trie."""
@@ -116,11 +117,11 @@ class WordTrieEncoder:
                 shared += 1
             del last[shared + 1:], starts[shared + 1:]
             for depth in range(shared + 1, len(text)):
-                token, start = self._last_token(text[:depth], last, starts[depth - 1])
+                token, start = self._last_token(text, depth, last, starts[depth - 1])
                 last.append(token)
                 starts.append(start)
             path = text[:-1]
-            token, at = self._last_token(text + _END, last, starts[-1])
+            token, at = self._last_token(text + _END, len(text) + 1, last, starts[-1])
             tokens = [token]
             while at:
                 tokens.append(last[at])
