@@ -133,8 +133,8 @@ def totals(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums[offsets[1:]] - sums[offsets[:-1]]
 
 
-def slices(texts: pa.Array, lower: bool = False, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """Cut an Arrow string column into slices of whole texts; null counts as the empty text."""
+def slices(texts: pa.Array, lower: bool = False, slice_bytes: int = SLICE_BYTES, max_texts: int | None = None) -> Iterator[TextSlice]:
+    """Cut an Arrow string column into slices of whole texts, at most ``max_texts`` each; null counts as the empty text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -146,6 +146,6 @@ def slices(texts: pa.Array, lower: bool = False, slice_bytes: int = SLICE_BYTES)
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + slice_bytes, "right")) - 1
-        last = min(max(last, first + 1), len(texts))
+        last = min(max(last, first + 1), first + (max_texts or len(texts)), len(texts))
         yield TextSlice(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], first, lower)
         first = last

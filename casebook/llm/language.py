@@ -24,6 +24,8 @@ from casebook.llm.samples import labelled_texts
 #: N-grams are hashed into this many presence columns.
 COLUMNS = 1 << 13
 MAX_SIZE = 3
+#: Texts in one presence matrix, however short they are.
+MATRIX_TEXTS = 256
 #: Training rows in all, which is also the most languages that can be told apart, and of one language.
 MAX_TRAINING_ROWS = 3000
 MAX_LANGUAGE_ROWS = 1000
@@ -59,7 +61,7 @@ def kernel(found: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
 
 
 def _rows(texts: pa.Array) -> np.ndarray:
-    return np.concatenate([presence(s) for s in slices(texts, lower=True)] or [np.zeros((0, COLUMNS), np.float32)])
+    return np.concatenate([presence(s) for s in slices(texts, lower=True, max_texts=MATRIX_TEXTS)] or [np.zeros((0, COLUMNS), np.float32)])
 
 
 def train(texts: pa.Array, languages: list[str], seed: int = 5) -> LanguageModel:
@@ -106,7 +108,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         names = np.array([*fitted.languages, UNKNOWN], object)
         for batch in batches:
             lettered = pc.fill_null(pc.match_substring_regex(batch.column(1), r"\p{L}"), False).to_numpy(False)
-            for s in slices(batch.column(1), lower=True):
+            for s in slices(batch.column(1), lower=True, max_texts=MATRIX_TEXTS):
                 own = lettered[s.first:s.first + s.count] & (len(names) > 1)
                 values = fitted.values(s) if len(names) > 1 else np.zeros((s.count, 1))
                 best = np.where(own, values.argmax(1), len(names) - 1)

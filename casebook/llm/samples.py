@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
+#: Parts in which each label's first rows are found before they are put together.
+PARTS_PER_LABEL = 256
 
 
 def id_remainder(id_col: str, divisor: int) -> Column:
@@ -60,8 +62,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, id_col: s
     known = labels.select(F.col(id_col).alias("id"), "label").dropna().groupBy("id").agg(F.max("label").alias("label"))
     order = [F.xxhash64("id"), F.col("id")]
     if max_per_label is not None:
-        turn = F.row_number().over(Window.partitionBy("label").orderBy(*order))
-        known = known.withColumn("turn", turn).where(F.col("turn") <= max_per_label)
+        # No task gets all rows of a frequent label: its parts are cut to the limit first.
+        known = known.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS_PER_LABEL)))
+        for group in (["label", "part"], ["label"]):
+            turn = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+            known = known.withColumn("turn", turn).where(F.col("turn") <= max_per_label)
         order = [F.col("turn"), *order]
     chosen = known.orderBy(*order).limit(max_rows).select("id", "label")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -26,6 +26,14 @@ def test_trie_encoder_equals_the_library(sf01, vocabulary):
         assert decoded == library.decode(want.ids, skip_special_tokens=False)
 
 
+def test_trie_encoder_takes_very_long_words(vocabulary):
+    letters = np.random.default_rng(1).choice(list("etaoinshrdlu"), 200_000)
+    texts = ["".join(letters), "a" * 100_001, "ab" * 3 + "".join(letters[:50_000])]
+    library, own = Tokenizer.from_file(vocabulary), WordTrieEncoder(open(vocabulary).read())
+    for (ids, _), want in zip(own.encode_batch(texts), library.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == want.ids
+
+
 @pytest.mark.parametrize(("job", "label", "column", "least"), [
     ("document_quality", "quality", "predicted", 0.95), ("document_languages", "lang", "lang_pred", 0.97)])
 def test_held_out_accuracy(spark, sf01, job, label, column, least):

@@ -137,6 +137,19 @@ def test_fingerprints_cross_ranges_and_locate_edits(docs, spark):
     assert fingerprints.differing_paragraphs(left, right) == [(0, 1), (1, 1)]
 
 
+def test_fingerprint_ranges_are_even_however_the_ids_lie(spark):
+    ids = [int(x) for x in np.unique(np.random.default_rng(3).integers(-2**63, 2**63 - 1, 3000))] + list(range(7000, 10_000))
+    df = spark.createDataFrame([(i, f"text of {i}") for i in ids], "doc_id long, text string")
+    sizes = [r["count"] for r in fingerprints._with_ranges(df.withColumnRenamed("doc_id", "id")).groupBy("range").count().collect()]
+    assert len(sizes) >= 4 and max(sizes) <= 3 * fingerprints.ROWS_PER_RANGE
+    got, order = by_id(fingerprints.compare_with_edits(df)), sorted(ids)
+    assert len(got) == len(ids)
+    for a, b in zip(order, order[1:] + order[:1], strict=True):
+        text, following = f"text of {a}", f"text of {b}"
+        half = len(text) // 2
+        assert got[a]["edited_sha256"] == sha256((text[:len(text) - half] + following[:half]).encode()).hexdigest()
+
+
 def test_rule_measures_match_plain_counts(docs, empty):
     texts, labels = pa.array([sentence(i) for i in range(20)] + [sentence(i) + " ### $$$" for i in range(20)]), [1] * 20 + [0] * 20
     model = quality_rules.train(texts, np.array(labels))
@@ -176,6 +189,16 @@ def test_language_of_texts_without_letters_is_unknown(docs, empty, spark):
     assert {r["lang_pred"] for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_thousands_of_tiny_texts_make_small_matrices(spark):
+    texts = pa.array(["ab", "é", None, ""] * 2500)
+    parts = list(slices(texts, lower=True, max_texts=language.MATRIX_TEXTS))
+    assert sum(s.count for s in parts) == len(texts) and max(s.count for s in parts) == language.MATRIX_TEXTS
+    model = language.train(pa.array(["abab", "éé"]), ["x", "y"])
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts.to_pylist())], "doc_id long, text string")
+    counts = {r["lang_pred"]: r["count"] for r in language.identify(df, model).groupBy("lang_pred").count().collect()}
+    assert counts == {"x": 2500, "y": 2500, "und": 5000}
+
+
 def test_rare_language_is_learned(spark):
     rows = [(i, "the cat and the dog", "en") for i in range(400)] + [(i, "der hund und die katze", "de") for i in range(400, 403)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
