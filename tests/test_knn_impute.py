@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 
 from casebook.jobs import employees
-from casebook.operators.neighbours import knn_fill
+from casebook.operators.neighbours import knn_fill, search_radii
 
 COLS = employees.KNN_COLUMNS
 
@@ -72,3 +72,25 @@ def test_matches_brute_force_on_table(spark, data_root):
     got = employees.knn_impute(spark, data).toPandas()
     pdf = employees._emp(spark, data).select("empid", *[employees.F.col(c).cast("double") for c in COLS]).toPandas()
     _check(got, brute_force(pdf, COLS), COLS)
+
+
+def test_clusters_and_far_rows_with_several_gaps(spark):
+    # Made-up rows: dense clusters, some rows far from all others, and up to three gaps a row.
+    rng = np.random.default_rng(11)
+    x = np.column_stack([rng.random(400).round(2), rng.random(400).round(2), rng.choice([150, 151, 152, 260, 9000], 400),
+                         rng.integers(2, 5, 400), rng.choice([2, 3, 40], 400)]).astype(float)
+    for gaps in range(3):
+        x[np.arange(gaps, 400, 7), rng.integers(0, 5, len(range(gaps, 400, 7)))] = np.nan
+        x[np.arange(0, 400, 9), gaps] = np.nan
+    pdf = pd.DataFrame(x, columns=COLS).assign(empid=range(400))
+    df = spark.createDataFrame([(int(i), *map(float, r)) for i, r in enumerate(x)],
+                               "empid long, " + ", ".join(f"{c} double" for c in COLS))
+    _check(knn_fill(df, "empid", COLS).toPandas(), brute_force(pdf, COLS), COLS)
+
+
+def test_rows_without_the_widest_column_are_searched_in_a_small_radius():
+    def donors(radius):  # scores in steps of 0.01 within the radius, of the rows with the same whole numbers
+        return 500_000 / (6 * 9) * ((1 + 2 * int(radius * 100 + 1e-6)) / 101) ** 2
+
+    radii = search_radii([1.0, 1.0, 5.0, 8.0], 500_000, 15, 480.0, 16, 4.0, [101, 101, 6, 9])
+    assert 15 <= donors(radii[0]) < 60 and radii[-1] == 480.0 and radii == sorted(radii)
